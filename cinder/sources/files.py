@@ -106,11 +106,13 @@ def avro_scan(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format(AVRO_FORMAT).load(path)
 
 
-def as_json_lines(df: DataFrame) -> DataFrame:
-    """Each row rendered as one JSON object; null fields are omitted."""
-    return df.select(F.to_json(F.struct(*df.columns),
-                               {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
-                     .alias("json"))
+# ISO-8601 instant with microseconds and the UTC offset written as Z.
+JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
+def json_line(columns: Iterable[str]):
+    """The named columns rendered as one JSON object; null fields are omitted."""
+    return F.to_json(F.struct(*columns), {"timestampFormat": JSON_TIMESTAMP_FORMAT})
 
 
 def vector_lines_scan(spark: SparkSession, path: str) -> DataFrame:

@@ -21,13 +21,18 @@ def stream_table(spark: SparkSession, base_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """The same table read as a stream of files.
 
-    Spark's file source watches a folder, so the folder is streamed and
-    only files named like the table are taken; new files that appear
-    later become new micro-batches.
+    A table stored as a folder is streamed as it is; a table stored as a
+    single file is streamed through its parent folder, taking only files
+    of that name.  Files that appear later become new micro-batches.
     """
-    schema = read_table(spark, base_dir, name).schema
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}.parquet"))
+    batch = read_table(spark, base_dir, name)
+    path = table_path(base_dir, name)
+    files = batch.inputFiles()
+    single_file = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
+    reader = spark.readStream.schema(batch.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(base_dir)
+    if single_file:
+        # A lone file cannot be watched; watch its folder for that name.
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
+    return reader.parquet(path)

@@ -17,13 +17,16 @@ from cinder.operators.relational import checked_broadcast
 POSITION = ["topic", "partition", "offset"]
 
 
-def distinct_stream(records: DataFrame, dedup_delay: str | None = "1 day") -> DataFrame:
+def distinct_stream(records: DataFrame, dedup_delay: str | None = None) -> DataFrame:
     """Collapse re-captured copies of a topic position in a stream.
 
-    Copies carry the broker time of the original, so de-duplication only
-    needs to remember positions within ``dedup_delay`` of the newest
-    broker time seen; older state is purged and the state store stays
-    bounded.  ``None`` keeps every position forever (exact but unbounded).
+    By default every position seen is remembered, which is exact whatever
+    the arrival order.  When the source's disorder is known to be bounded,
+    ``dedup_delay`` keeps only positions within that delay of the newest
+    broker time seen (copies carry the original's broker time) and purges
+    older state; records arriving later than that are dropped, so only use
+    it when no record can be that late.  A live topic never repeats a
+    position within one query, so its stream needs no de-duplication.
     """
     if dedup_delay is None:
         return records.dropDuplicates(POSITION)
@@ -32,7 +35,7 @@ def distinct_stream(records: DataFrame, dedup_delay: str | None = "1 day") -> Da
 
 
 def running_average_by_name(records: DataFrame, users: DataFrame, min_qty: int | None = 40,
-                            dedup_delay: str | None = "1 day") -> DataFrame:
+                            dedup_delay: str | None = None) -> DataFrame:
     """Running sum and count of quantity per user name (streaming or batch).
 
     Columns: ``name, sum_qty, n_records``; divide for the mean when
