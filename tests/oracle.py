@@ -28,7 +28,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return float(f"{v:.9g}")
+        return float(v)
     if isinstance(v, (np.floating,)):
         return _norm(float(v))
     if isinstance(v, (np.integer,)):
@@ -50,8 +50,26 @@ def _norm(v):
     return v
 
 
+def _coarse(x):
+    if isinstance(x, float):
+        return f"{x:.6g}"
+    if isinstance(x, tuple):
+        return tuple(_coarse(y) for y in x)
+    return repr(x)
+
+
 def _key(row):
-    return tuple((x is None, repr(x)) for x in row)
+    return tuple((x is None, _coarse(x)) for x in row)
+
+
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, (float, int)) and not isinstance(y, bool):
+        return math.isclose(x, float(y), rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(y, float) and isinstance(x, int) and not isinstance(x, bool):
+        return math.isclose(float(x), y, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b) for a, b in zip(x, y))
+    return x == y
 
 
 def normalized(rows):
@@ -66,4 +84,4 @@ def assert_matches_sql(df, sql: str, tables_dir: str, check_names: bool = True):
     a, b = normalized(got), normalized(expected)
     assert len(a) == len(b), f"row count {len(a)} != {len(b)}"
     for x, y in zip(a, b):
-        assert x == y, f"{x} != {y}"
+        assert _close(x, y), f"{x} != {y}"
