@@ -78,7 +78,8 @@ def fit_features(train: DataFrame, categorical: Sequence[str], numeric: Sequence
     """Encode, optionally standardise numbers and mark low-cardinality slots.
 
     Returns one fitted pipeline: one-hot blocks first (in column order),
-    then the numeric columns; helper columns are dropped at the end.
+    then the numeric columns.  Helper columns (``*__idx``, ``*__vec``)
+    stay in the output; callers select what they need.
     """
     stages: list[Transformer] = []
     current = train
@@ -102,11 +103,6 @@ def fit_features(train: DataFrame, categorical: Sequence[str], numeric: Sequence
         vidx = VectorIndexer(inputCol=target, outputCol=output, maxCategories=max_categories,
                              handleInvalid="keep").fit(current)
         stages.append(vidx)
-    helpers = {*index_names(categorical), *[f"{i}__cap" for i in index_names(categorical)],
-               *vector_names(categorical), "__num", "__num_z", "__assembled"}
-    final = [*(c for c in current.columns if c not in helpers), output]
-    keep = ", ".join(f"`{c}`" for c in dict.fromkeys(final))
-    stages.append(SQLTransformer(statement=f"SELECT {keep} FROM __THIS__"))
     return PipelineModel(stages=stages)
 
 

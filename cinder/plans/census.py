@@ -103,3 +103,4 @@ SELECT (age - min(age) OVER ()) / (max(age) OVER () - min(age) OVER ()) AS age_s
          / (max(hours_per_week) OVER () - min(hours_per_week) OVER ()) AS hours_per_week_scaled
 FROM census_people
 """
+
