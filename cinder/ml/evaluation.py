@@ -36,6 +36,10 @@ def roc_evaluator(label: str = "label") -> BinaryClassificationEvaluator:
     return BinaryClassificationEvaluator(labelCol=label, metricName="areaUnderROC", numBins=0)
 
 
+def rmse_evaluator(label: str = "label") -> RegressionEvaluator:
+    return RegressionEvaluator(labelCol=label, metricName="rmse")
+
+
 def accuracy(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> float:
     return MulticlassClassificationEvaluator(labelCol=label, predictionCol=prediction,
                                              metricName="accuracy").evaluate(scored)

@@ -62,6 +62,21 @@ def fit_encoder(train: DataFrame, cols: Sequence[str]) -> PipelineModel:
     return PipelineModel(stages=[indexer, capper, encoder.fit(staged)])
 
 
+def ordinal_names(cols: Sequence[str]) -> list[str]:
+    return [f"{c}__ord" for c in cols]
+
+
+def as_ordinal(cols: Sequence[str]) -> SQLTransformer:
+    """Frequency ranks as plain numbers rather than nominal categories.
+
+    Trees then split ranks by thresholds (frequent levels against rare
+    ones) instead of searching subsets of hundreds of levels, which
+    overfits levels seen a handful of times.
+    """
+    ranks = ", ".join(f"`{i}` + 0.0 AS `{o}`" for i, o in zip(index_names(cols), ordinal_names(cols)))
+    return SQLTransformer(statement=f"SELECT *, {ranks} FROM __THIS__")
+
+
 def label_indexer(col: str, output: str = "label") -> StringIndexer:
     """String target to a numeric label; the majority class is 0."""
     return StringIndexer(inputCol=col, outputCol=output, stringOrderType="frequencyDesc")
