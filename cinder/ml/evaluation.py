@@ -81,3 +81,10 @@ def metric_rows(spark, values: dict[str, float]) -> DataFrame:
     """A (metric, value) table from named numbers."""
     return spark.createDataFrame([(k, float(v)) for k, v in values.items()],
                                  "metric string, value double")
+
+
+def training_summary(model) -> tuple[float, DataFrame]:
+    """ROC area on the training rows and the ROC curve, from a fitted
+    binary logistic model's summary."""
+    summary = model.summary
+    return summary.areaUnderROC, summary.roc

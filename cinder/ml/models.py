@@ -124,3 +124,31 @@ def tree_leaves(debug_string: str) -> list[tuple[list[tuple[int, str, str]], flo
                 path.pop()
             leaves.append((list(path), float(m.group(1))))
     return leaves
+
+
+def describe_model(model) -> dict:
+    """Parameter values and, for tree models, the rules as text."""
+    out = {p.name: v for p, v in model.extractParamMap().items()}
+    if hasattr(model, "toDebugString"):
+        out["rules"] = model.toDebugString
+    return out
+
+
+def inspect_pipeline(model, df: DataFrame, upto: int):
+    """Apply the first ``upto`` stages of a fitted pipeline, and report what
+    each of them learned (labels of indexers, sizes of encoders, statistics
+    of scalers)."""
+    from pyspark.ml import PipelineModel
+    partial = PipelineModel(stages=model.stages[:upto])
+    learned = []
+    for stage in partial.stages:
+        info = {"stage": type(stage).__name__}
+        for attr in ("labelsArray", "categorySizes", "mean", "std", "categoryMaps",
+                     "explainedVariance"):
+            if hasattr(stage, attr):
+                try:
+                    info[attr] = getattr(stage, attr)
+                except Exception:
+                    info[attr] = None
+        learned.append(info)
+    return partial.transform(df), learned
