@@ -53,14 +53,16 @@ def invoice_average_over_40(spark: SparkSession, sf_dir: str) -> DataFrame:
                                _shoppers(spark, sf_dir), min_qty=40).drop("n_records")
 
 
-def invoice_stream_average(spark: SparkSession, sf_dir: str) -> DataFrame:
+def invoice_stream_average(spark: SparkSession, sf_dir: str,
+                           checkpoint_dir: str | None = None) -> DataFrame:
     """Running mean quantity above 40 per shopper name, as a stream.
 
     Captured records are streamed from the table's folder; payloads that do
     not parse go to a quarantine table by a second query on the same source.
     The complete result is stored per batch id; the latest batch is returned.
+    Passing the same ``checkpoint_dir`` again resumes after a stop.
     """
-    run = run_folder(spark, "invoice_stream_average")
+    run = checkpoint_dir or run_folder(spark, "invoice_stream_average")
     records = stream_table(spark, sf_dir, "invoice_feed")
     totals = running_average_by_name(records, _shoppers(spark, sf_dir), min_qty=40)
     result = runner.start_batches(totals, f"{run}/result", f"{run}/checkpoint/result")

@@ -1,3 +1,5 @@
+import math
+
 import pytest
 
 from cinder.plans import invoices as plans
@@ -28,3 +30,42 @@ CASES = [
 def test_matches_sql(spark, job, sql, folder):
     d = data_dir(folder)
     assert_matches_sql(job(spark, d), sql, d)
+
+
+def test_stream_resumes_without_double_counting(spark, scratch_dir):
+    d = data_dir("sf0.001")
+    src = spark.read.parquet(f"{d}/invoice_feed.parquet")
+    feed = f"{scratch_dir}/feed"
+    src.where("offset % 3 = 0").write.parquet(f"{feed}/invoice_feed.parquet")
+    spark.read.parquet(f"{d}/shoppers.parquet").write.parquet(f"{feed}/shoppers.parquet")
+    run = f"{scratch_dir}/run"
+    plans.invoice_stream_average(spark, feed, run)
+    # More records arrive, including copies of positions already counted.
+    src.where("offset % 3 <> 0").write.mode("append").parquet(f"{feed}/invoice_feed.parquet")
+    src.where("offset % 3 = 0").limit(50).write.mode("append").parquet(f"{feed}/invoice_feed.parquet")
+    final = plans.invoice_stream_average(spark, feed, run)
+    assert_matches_sql(final, plans.INVOICE_STREAM_AVERAGE_SQL, d)
+
+
+def test_approx_quartiles_rank_error(spark):
+    from pyspark.sql import functions as F
+    d = data_dir("sf0.01")
+    approx = {r["hour_start"]: r for r in plans.invoice_quantity_quartiles_approx(spark, d).collect()}
+    valid = plans.inv.valid_invoices(plans._records(spark, d)).select(
+        F.date_trunc("hour", "broker_time").alias("h"), "qty").collect()
+    by_hour = {}
+    for r in valid:
+        by_hour.setdefault(r["h"], []).append(r["qty"])
+    assert set(by_hour) == set(approx)
+    for h, values in by_hour.items():
+        values.sort()
+        n = len(values)
+        row = approx[h]
+        assert row["n"] == n
+        for p, name in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75")):
+            target = math.ceil(p * n)
+            v = row[name]
+            assert v in values
+            lo = values.index(v) + 1
+            hi = n - values[::-1].index(v)
+            assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
