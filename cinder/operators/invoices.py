@@ -175,6 +175,21 @@ def route_by_validity(records: DataFrame) -> DataFrame:
         "key", "value")
 
 
+def producer_retries(records: DataFrame) -> DataFrame:
+    """Per topic partition: records, and records repeating the key and value
+    of an earlier offset (a producer retry after a lost acknowledgement).
+
+    Counting is per distinct (partition, key, value) text, so no ordering
+    of records is needed; tombstones are not counted.
+    """
+    rows = distinct_records(records.where(F.col("value").isNotNull())
+                            .select("topic", "partition", "offset", "key", "value"))
+    per_payload = rows.groupBy("topic", "partition", "key", "value").agg(
+        F.count(F.lit(1)).alias("n"))
+    return per_payload.groupBy("topic", "partition").agg(
+        F.sum("n").alias("n_records"), F.sum(F.col("n") - 1).alias("n_retries"))
+
+
 def bounded_read(records: DataFrame, starting: dict[int, int] | None = None,
                  ending: dict[int, int] | None = None) -> DataFrame:
     """Records between pinned offsets per partition, key and value as text.

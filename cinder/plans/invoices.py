@@ -124,6 +124,11 @@ def topic_bounded_read(spark: SparkSession, sf_dir: str,
     return inv.bounded_read(_records(spark, sf_dir), starting, ending)
 
 
+def invoice_producer_retries(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Records per topic partition and how many are producer retries."""
+    return inv.producer_retries(_records(spark, sf_dir))
+
+
 def topic_route_by_validity(spark: SparkSession, sf_dir: str) -> DataFrame:
     return inv.route_by_validity(_records(spark, sf_dir))
 
@@ -282,3 +287,13 @@ SELECT 'like' AS kind, userid, name FROM shoppers WHERE name LIKE 'Ka%'
 UNION ALL
 SELECT 'regex' AS kind, userid, name FROM shoppers WHERE regexp_matches(name, ' $')
 """
+
+INVOICE_PRODUCER_RETRIES_SQL = """
+WITH r AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") * FROM invoice_feed WHERE value IS NOT NULL
+), g AS (
+  SELECT topic, "partition", key, value, count(*) AS n FROM r GROUP BY ALL
+)
+SELECT topic, "partition", sum(n)::BIGINT AS n_records, sum(n - 1)::BIGINT AS n_retries
+FROM g GROUP BY topic, "partition"
+"""

@@ -22,6 +22,7 @@ CASES = [
     (plans.topic_route_by_validity, plans.TOPIC_ROUTE_BY_VALIDITY_SQL),
     (plans.shopper_dedup, plans.SHOPPER_DEDUP_SQL),
     (plans.shopper_name_search, plans.SHOPPER_NAME_SEARCH_SQL),
+    (plans.invoice_producer_retries, plans.INVOICE_PRODUCER_RETRIES_SQL),
 ]
 
 
