@@ -66,12 +66,17 @@ def late_aware_word_count(spark: SparkSession, sf_dir: str, size: str = "10 seco
 
 
 def word_count_per_batch(spark: SparkSession, sf_dir: str, seconds: int = 5) -> DataFrame:
-    """Counts reset every five-second batch of arrival time (word-count topic)."""
+    """Counts reset every five-second batch of arrival time (word-count topic).
+
+    The query triggers every ``seconds``; each micro-batch is counted on its
+    own and stored under its batch id.
+    """
     run = run_folder(spark, "word_count_per_batch")
     lines = _lines(spark, sf_dir, "wordcount", stream=True)
     q = sw.start_per_batch(lines, f"{run}/batches", f"{run}/checkpoint",
-                           lambda b: ops.interval_word_count(b, "arrived", seconds))
-    runner.drain(q)
+                           lambda b: ops.interval_word_count(b, "arrived", seconds),
+                           trigger={"processingTime": f"{seconds} seconds"})
+    runner.run_to_end(q)
     return sw.merged_interval_counts(spark, f"{run}/batches")
 
 
@@ -89,8 +94,9 @@ def _sentiment_rows(spark: SparkSession, sf_dir: str, job: str) -> DataFrame:
     lexicon = read_table(spark, sf_dir, "sentiment_lexicon")
     lines = _lines(spark, sf_dir, "happy_sad", stream=True)
     q = sw.start_per_batch(lines, f"{run}/batches", f"{run}/checkpoint",
-                           sw.sentiment_transform(lexicon))
-    runner.drain(q)
+                           sw.sentiment_transform(lexicon),
+                           trigger={"processingTime": "5 seconds"})
+    runner.run_to_end(q)
     return sw.merged_sentiment(spark, f"{run}/batches")
 
 

@@ -57,9 +57,12 @@ def drain(*queries: StreamingQuery) -> None:
 
 
 def run_to_end(query: StreamingQuery) -> None:
-    """Process everything available, then stop (for continuous triggers)."""
+    """Process everything available, then stop (for processing-time and
+    continuous triggers, which otherwise run until stopped)."""
     query.processAllAvailable()
     query.stop()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
 
 
 def latest_batch(spark: SparkSession, out_dir: str) -> DataFrame:
