@@ -21,6 +21,7 @@ INCOME_FRACTIONS = {"<=50K": 0.1, ">50K": 0.5}
 
 
 def census(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The census-people table."""
     return read_table(spark, sf_dir, "census_people")
 
 
@@ -30,16 +31,19 @@ def income_class(col: str = "income") -> Column:
 
 
 def census_describe(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Count, mean, sample deviation, min and max of every column."""
     return profile.describe(census(spark, sf_dir))
 
 
 def census_missing_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Missing values per column, counting '?' categories as missing."""
     counts = profile.null_counts(census(spark, sf_dir), markers=("?",))
     return counts.select("column", "n_missing",
                          (F.col("n_missing") / F.col("n_rows")).alias("share"))
 
 
 def census_group_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hours and gains per trimmed workclass and sex."""
     df = census(spark, sf_dir)
     return (df.groupBy(F.trim("workclass").alias("workclass"), F.trim("sex").alias("sex"))
             .agg(F.count(F.lit(1)).alias("n"), F.avg("hours_per_week").alias("avg_hours"),
@@ -48,10 +52,12 @@ def census_group_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def census_correlation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pearson correlation of every pair of numeric columns."""
     return profile.correlations(census(spark, sf_dir), list(NUMERIC))
 
 
 def census_min_max_scale(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Age, capital gain and weekly hours rescaled to the unit interval."""
     return profile.min_max_scale(census(spark, sf_dir), ["age", "capital_gain", "hours_per_week"])
 
 

@@ -76,6 +76,7 @@ def train_income_model(spark: SparkSession, df: DataFrame, run: str, folds: int
 
 
 def census_income_logistic_tuned(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Held-out ROC area, split sizes and the chosen penalty of the tuned income model."""
     run = run_folder(spark, "census_income_logistic_tuned")
     metrics, _ = train_income_model(spark, census(spark, sf_dir), run)
     return ev.metric_rows(spark, metrics)

@@ -22,14 +22,17 @@ SPLIT_SEED = 42
 
 
 def claims(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The insurance-claims table."""
     return read_table(spark, sf_dir, "insurance_claims")
 
 
 def categorical_columns(df: DataFrame) -> list[str]:
+    """The categorical columns, in table order."""
     return [c for c in df.columns if c.startswith("cat")]
 
 
 def continuous_columns(df: DataFrame) -> list[str]:
+    """The continuous columns, in table order."""
     return [c for c in df.columns if c.startswith("cont")]
 
 

@@ -73,33 +73,40 @@ def invoice_stream_average(spark: SparkSession, sf_dir: str,
 
 
 def invoice_customer_reconcile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Invoiced customer ids matched in full against the shoppers table."""
     return inv.reconcile_customers(inv.valid_invoices(_records(spark, sf_dir)),
                                    _shoppers(spark, sf_dir))
 
 
 def shopper_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every shopper with its valid record count and quantity total."""
     return inv.activity_by_user(inv.valid_invoices(_records(spark, sf_dir)),
                                 _shoppers(spark, sf_dir))
 
 
 def invoice_distinct_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Exact number of distinct (customer, product) text pairs in the topic."""
     return inv.distinct_pairs(_records(spark, sf_dir))
 
 
 def invoice_hourly_top_products(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five products with the largest quantity in each event hour."""
     return inv.top_products_per_hour(
         inv.valid_invoices(_records(spark, sf_dir), require_time=True), k=5)
 
 
 def invoice_quantity_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Count, mean, deviation, range and exact quartiles of valid quantities."""
     return inv.quantity_summary(inv.valid_invoices(_records(spark, sf_dir)))
 
 
 def invoice_quantity_quartiles_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Approximate quartiles of valid quantities per broker hour."""
     return inv.quantity_quartiles_by_hour(inv.valid_invoices(_records(spark, sf_dir)))
 
 
 def invoice_sql_enrichment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Records, quantity and customers per shopper city, through SQL views."""
     return inv.city_enrichment(spark, inv.valid_invoices(_records(spark, sf_dir)),
                                _shoppers(spark, sf_dir))
 
@@ -121,6 +128,7 @@ def invoice_parquet_store(spark: SparkSession, sf_dir: str) -> DataFrame:
 def topic_bounded_read(spark: SparkSession, sf_dir: str,
                        starting: dict[int, int] | None = None,
                        ending: dict[int, int] | None = None) -> DataFrame:
+    """Distinct records between pinned offsets, key and value decoded as text."""
     return inv.bounded_read(_records(spark, sf_dir), starting, ending)
 
 
@@ -130,6 +138,7 @@ def invoice_producer_retries(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def topic_route_by_validity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every record with the topic it belongs to: parsed or rejected."""
     return inv.route_by_validity(_records(spark, sf_dir))
 
 

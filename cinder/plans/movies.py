@@ -34,10 +34,12 @@ def movie_docs_load(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def movie_count(spark: SparkSession, sf_dir: str, min_year: int = 2000) -> DataFrame:
+    """All documents, and those from ``min_year`` on."""
     return dc.docs_count(_docs(spark, sf_dir), F.col("year") >= min_year)
 
 
 def movie_find_one(spark: SparkSession, sf_dir: str, city: str | None = None) -> DataFrame:
+    """The lowest-id document of a city (by default the most frequent one)."""
     docs = _docs(spark, sf_dir)
     if city is None:
         city = dc.mode_value(docs, "city")
@@ -50,18 +52,21 @@ def _default_actor(docs: DataFrame) -> str | None:
 
 
 def movies_with_actor(spark: SparkSession, sf_dir: str, actor: str | None = None) -> DataFrame:
+    """Documents whose actor list holds the actor (by default the most frequent)."""
     docs = _docs(spark, sf_dir)
     actor = actor if actor is not None else _default_actor(docs)
     return dc.docs_match_element(docs, "actors", actor).select("_id", "name", "year")
 
 
 def movies_since_year(spark: SparkSession, sf_dir: str, min_year: int = 2000) -> DataFrame:
+    """Documents released in or after ``min_year``."""
     return dc.docs_match_range(_docs(spark, sf_dir), "year", min_year).select(
         "_id", "name", "year")
 
 
 def movies_year_and_actor(spark: SparkSession, sf_dir: str, min_year: int = 2000,
                           actor: str | None = None) -> DataFrame:
+    """Documents from ``min_year`` on that feature the actor."""
     docs = _docs(spark, sf_dir)
     actor = actor if actor is not None else _default_actor(docs)
     return dc.docs_match_all(docs, [F.col("year") >= min_year,
@@ -70,6 +75,7 @@ def movies_year_and_actor(spark: SparkSession, sf_dir: str, min_year: int = 2000
 
 
 def movies_year_not_equal(spark: SparkSession, sf_dir: str, year: int = 2003) -> DataFrame:
+    """Documents whose year differs from ``year``, missing years included."""
     return dc.docs_match_not_equal(_docs(spark, sf_dir), "year", year).select(
         "_id", "name", "year")
 
@@ -79,6 +85,7 @@ NAME_PATTERNS = ("Rock$", "Holiday", "^The .*y$")
 
 def movies_name_pattern(spark: SparkSession, sf_dir: str,
                         patterns: Sequence[str] = NAME_PATTERNS) -> DataFrame:
+    """Documents whose name matches each pattern, one row per match."""
     docs = _docs(spark, sf_dir)
     parts = [dc.docs_match_regex(docs, "name", p).select(F.lit(p).alias("pattern"), "_id", "name")
              for p in patterns]
@@ -100,16 +107,19 @@ def movie_delete_one(spark: SparkSession, sf_dir: str, name: str | None = None)
 
 def movie_distinct_year_duration(spark: SparkSession, sf_dir: str,
                                  min_year: int = 2000) -> DataFrame:
+    """Distinct (year, duration) pairs of documents from ``min_year`` on."""
     return dc.docs_group_keys(_docs(spark, sf_dir), F.col("year") >= min_year,
                               ["year", "duration"])
 
 
 def movie_project(spark: SparkSession, sf_dir: str,
                   fields: Sequence[str] = ("name", "duration", "length")) -> DataFrame:
+    """The id plus the requested fields the collection has."""
     return dc.docs_project(_docs(spark, sf_dir), fields)
 
 
 def movie_mean_duration(spark: SparkSession, sf_dir: str, min_year: int = 2000) -> DataFrame:
+    """Mean duration overall and from ``min_year`` on."""
     docs = _docs(spark, sf_dir)
     return docs.agg(F.avg("duration").alias("avg_all"),
                     F.avg(F.when(F.col("year") >= min_year, F.col("duration")))
@@ -117,16 +127,18 @@ def movie_mean_duration(spark: SparkSession, sf_dir: str, min_year: int = 2000)
 
 
 def city_mean_duration(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return (dc.docs_group_average(_docs(spark, sf_dir), "city", "duration")
-            .withColumnRenamed("avg_duration", "avg_duration")
-            .select("city", "avg_duration", "n"))
+    """Mean duration and document count per city."""
+    return dc.docs_group_average(_docs(spark, sf_dir), "city", "duration").select(
+        "city", "avg_duration", "n")
 
 
 def city_duration_stddev(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Population and sample deviation of duration per city."""
     return dc.docs_group_stddev(_docs(spark, sf_dir), "city", "duration")
 
 
 def longest_movie(spark: SparkSession, sf_dir: str, min_year: int = 2000) -> DataFrame:
+    """The longest document from ``min_year`` on, ties to the lowest id."""
     return dc.docs_argmax(_docs(spark, sf_dir), F.col("year") >= min_year, "duration",
                           ["name", "duration"])
 

@@ -19,10 +19,12 @@ DATE_FORMAT = "yyyy-MM-dd"
 
 
 def rentals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The hourly-rentals table."""
     return read_table(spark, sf_dir, "rental_hours")
 
 
 def rental_hourly_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Mean rentals and temperature per hour on working and other days."""
     return rentals(spark, sf_dir).groupBy("hr", "workingday").agg(
         F.count(F.lit(1)).alias("n"), F.avg("cnt").alias("avg_cnt"),
         F.avg("casual").alias("avg_casual"), F.avg("registered").alias("avg_registered"),
@@ -30,6 +32,7 @@ def rental_hourly_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def rental_null_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Nulls per column, with the table's row and column counts."""
     df = rentals(spark, sf_dir)
     return (profile.null_counts(df)
             .select("column", F.col("n_missing").alias("n_null"), "n_rows",

@@ -28,16 +28,19 @@ def store_text_index(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def store_search_any(spark: SparkSession, sf_dir: str,
                      terms: Sequence[str] = DEFAULT_TERMS) -> DataFrame:
+    """Stores whose name or description holds any of the terms."""
     return search.search_any(_stores(spark, sf_dir), "_id", FIELDS, terms).select("_id", "name")
 
 
 def store_search_phrase(spark: SparkSession, sf_dir: str,
                         phrase: str = "coffee shop") -> DataFrame:
+    """Stores where the phrase's words appear in order within one field."""
     return search.search_phrase(_stores(spark, sf_dir), FIELDS, phrase).select("_id", "name")
 
 
 def store_search_ranked(spark: SparkSession, sf_dir: str,
                         terms: Sequence[str] = DEFAULT_TERMS, k: int = 10) -> DataFrame:
+    """The ``k`` stores with the highest BM25 score for the terms."""
     stores = _stores(spark, sf_dir).select("_id", "name", "description")
     text = F.concat_ws(" ", F.col("name"), F.coalesce(F.col("description"), F.lit("")))
     return search.bm25_top_k(stores, "_id", text, terms, k=k).select(

@@ -30,6 +30,7 @@ def labelled(df: DataFrame) -> DataFrame:
 
 
 def split(df: DataFrame, weights=(0.7, 0.3)) -> list[DataFrame]:
+    """Parts by weight, keyed by id."""
     return sampling.keyed_split(df, list(weights), key_cols=["id"], seed=SPLIT_SEED)
 
 
@@ -97,6 +98,7 @@ def export_libsvm(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 
 def tumor_libsvm_export(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tumour rows written as LIBSVM and read back with their ids."""
     path = f"{run_folder(spark, 'tumor_libsvm_export')}/tumors.libsvm"
     return export_libsvm(spark, tumors(spark, sf_dir), path)
 

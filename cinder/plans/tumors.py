@@ -21,6 +21,7 @@ MEASUREMENTS = tuple(f"{q}_{kind}" for kind in ("mean", "se", "worst") for q in
 
 
 def tumors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The tumour-measurements table."""
     return read_table(spark, sf_dir, "tumor_measures")
 
 
@@ -30,11 +31,13 @@ def measurement_columns(df: DataFrame) -> list[str]:
 
 
 def tumor_class_balance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows per diagnosis and the ratio of malignant to benign."""
     out = profile.class_balance(tumors(spark, sf_dir), "diagnosis", "M", "B")
     return out.select("diagnosis", "n", F.col("ratio").alias("ratio_m_to_b"))
 
 
 def tumor_quartiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Exact quartiles, mean and deviation of every measurement."""
     df = tumors(spark, sf_dir)
     return profile.quartiles(df, measurement_columns(df))
 
@@ -42,10 +45,12 @@ def tumor_quartiles(spark: SparkSession, sf_dir: str) -> DataFrame:
 def tumor_standardize(spark: SparkSession, sf_dir: str,
                       cols: Sequence[str] = ("radius_mean", "texture_mean", "area_mean",
                                              "concavity_mean")) -> DataFrame:
+    """Four measurements centred and scaled to unit sample deviation."""
     return profile.standardize(tumors(spark, sf_dir), cols, keep=("id",))
 
 
 def tumor_row_mean(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Mean of the non-missing worst-value measurements of each row."""
     df = tumors(spark, sf_dir)
     worst = [c for c in df.columns if c.endswith("_worst")]
     n, mean = profile.row_mean(worst)
@@ -66,11 +71,13 @@ def tumor_drop_empty_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def tumor_train_test_split(spark: SparkSession, sf_dir: str,
                            weights: Sequence[float] = (0.7, 0.3), seed: int = 42) -> DataFrame:
+    """Each id's part (0 train, 1 test), decided by id and seed only."""
     df = tumors(spark, sf_dir)
     return df.select("id", sampling.part_of(sampling.unit_hash(["id"], seed), weights).alias("part"))
 
 
 def tumor_balanced_subset(spark: SparkSession, sf_dir: str, n: int = 100) -> DataFrame:
+    """The ``n`` lowest ids of each diagnosis."""
     return sampling.first_n_per_class(tumors(spark, sf_dir), "diagnosis", "id", n).select(
         "id", "diagnosis")
 

@@ -36,12 +36,14 @@ def running_word_count(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def tumbling_word_count(spark: SparkSession, sf_dir: str, size: str = "10 seconds") -> DataFrame:
+    """Socket-channel word counts in non-overlapping windows of arrival time."""
     counts = ops.windowed_word_count(_lines(spark, sf_dir, "socket", stream=True), "arrived", size)
     return _complete(spark, "tumbling_word_count", counts)
 
 
 def sliding_word_count(spark: SparkSession, sf_dir: str, size: str = "10 seconds",
                        slide: str = "5 seconds") -> DataFrame:
+    """Socket-channel word counts in overlapping windows of arrival time."""
     counts = ops.windowed_word_count(_lines(spark, sf_dir, "socket", stream=True), "arrived",
                                      size, slide)
     return _complete(spark, "sliding_word_count", counts)
@@ -112,6 +114,7 @@ def sentiment_leaders(spark: SparkSession, sf_dir: str, k: int = 5) -> DataFrame
 
 
 def line_word_statistics(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Lines, tokens, distinct words, empty and repeated lines per channel."""
     return ops.line_statistics(read_table(spark, sf_dir, "feed_lines"))
 
 
