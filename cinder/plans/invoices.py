@@ -28,14 +28,19 @@ def _shoppers(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def invoice_parse(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Typed invoice rows; valid ones stored as a table, the rest quarantined
-    with their raw value.  Returns both tables read back as one."""
+    with their raw value.  Returns both tables read back as one.
+
+    The parsed, de-duplicated records are persisted once, so the two
+    writes share one scan and one shuffle.
+    """
     run = run_folder(spark, "invoice_parse")
-    parsed = inv.parsed_records(_records(spark, sf_dir))
     typed_cols = ["partition", "offset", "key_text", "custid", "productid", "qty",
                   "event_time", "broker_time", "valid"]
+    parsed = inv.parsed_records(_records(spark, sf_dir)).select(
+        *typed_cols, F.col("value").alias("raw_value")).persist()
     parsed.where("valid").select(*typed_cols).write.parquet(f"{run}/valid")
-    parsed.where("not valid").select(*typed_cols, F.col("value").alias("raw_value")) \
-        .write.parquet(f"{run}/quarantine")
+    parsed.where("not valid").write.parquet(f"{run}/quarantine")
+    parsed.unpersist()
     valid = spark.read.parquet(f"{run}/valid")
     rejected = spark.read.parquet(f"{run}/quarantine").drop("raw_value")
     return valid.unionByName(rejected)
