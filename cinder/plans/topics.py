@@ -8,9 +8,10 @@ repeats a record.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinder.operators.relational import match_written
 from cinder.session import run_folder
 from cinder.sources.files import avro_scan, json_line
 from cinder.sources.tables import read_table, stream_table
@@ -48,8 +49,8 @@ def archive_to_json(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def records_to_text(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Values written as lines of text files, read back and matched to source
-    positions (the k-th copy of a line to the k-th source record holding it)."""
+    """Values written as lines of text files, read back and paired with
+    their source positions by matching line counts."""
     run = run_folder(spark, "records_to_text")
     records = stream_table(spark, sf_dir, "invoice_feed")
     runner.drain(relay.start_text_sink(records, f"{run}/text", f"{run}/checkpoint"))
@@ -59,12 +60,8 @@ def records_to_text(spark: SparkSession, sf_dir: str) -> DataFrame:
               .select(F.col("partition").alias("source_partition"),
                       F.col("offset").alias("source_offset"),
                       F.col("value").cast("string").alias("line")))
-    nth_source = F.row_number().over(Window.partitionBy("line").orderBy(
-        "source_partition", "source_offset"))
-    nth_written = F.row_number().over(Window.partitionBy("line").orderBy(F.lit(1)))
-    return (written.withColumn("k", nth_written)
-            .join(source.withColumn("k", nth_source), ["line", "k"])
-            .select("source_partition", "source_offset", "line"))
+    return match_written(written, source, ["line"]).select(
+        "source_partition", "source_offset", "line")
 
 
 TOPIC_RELAY_SQL = """

@@ -9,13 +9,14 @@ import math
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import PCA, RFormula, StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinder.ml import evaluation as ev
 from cinder.ml import features as fe
 from cinder.ml import models
 from cinder.operators import sampling
+from cinder.operators.relational import match_written
 from cinder.plans.tumors import measurement_columns, tumors
 from cinder.session import run_folder
 from cinder.sources.files import libsvm_scan, libsvm_write
@@ -80,21 +81,17 @@ def tumor_principal_components(spark: SparkSession, sf_dir: str, k: int = 10) ->
 def export_libsvm(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write label and measurements as headerless LIBSVM and read them back.
 
-    LIBSVM lines carry no id; read-back rows are matched to source rows by
-    content (the k-th copy of a line to the k-th source row holding it).
+    LIBSVM lines carry no id; read-back rows are paired with source rows by
+    matching content counts (identical rows are interchangeable).
     """
     data = labelled(df)
     libsvm_write(data, path)
     back = libsvm_scan(spark, path, len(measurement_columns(df))).select(
         "label", vector_to_array("features").alias("features"))
     source = data.select("id", "label", vector_to_array("features").alias("features"))
-    nth_source = F.row_number().over(Window.partitionBy("label", "features").orderBy("id"))
-    nth_back = F.row_number().over(Window.partitionBy("label", "features").orderBy(F.lit(1)))
-    return (back.withColumn("k", nth_back)
-            .join(source.withColumn("k", nth_source), ["label", "features", "k"])
-            .select("id", "label",
-                    F.size(F.filter("features", lambda x: x != 0.0)).alias("n_nonzero"),
-                    "features"))
+    return match_written(back, source, ["label", "features"]).select(
+        "id", "label", F.size(F.filter("features", lambda x: x != 0.0)).alias("n_nonzero"),
+        "features")
 
 
 def tumor_libsvm_export(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -111,3 +111,11 @@ def test_cached_releases(spark):
     with rel.cached(df) as c:
         assert c.count() == 5 and c.is_cached
     assert not df.is_cached
+
+
+def test_match_written_pairs_by_counts(spark):
+    # Rows made up for the test: a repeated line, a lost line and a repeat too many.
+    source = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b"), (4, "c"), (5, "d")], "pos int, line string")
+    written = spark.createDataFrame([("a",), ("a",), ("b",), ("c",), ("c",)], "line string")
+    got = sorted(rel.match_written(written, source, ["line"]).collect(), key=lambda r: (r["line"], r["pos"] or 0))
+    assert [(r["pos"], r["line"]) for r in got] == [(1, "a"), (2, "a"), (3, "b"), (None, "c"), (None, "c")]
