@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,5 +20,4 @@ def space_tokens(line: Column) -> Column:
 
 def split_text(text: Column, sep: str) -> Column:
     """Split on a literal separator, keeping empty tokens."""
-    import re
     return F.split(text, re.escape(sep), -1)
