@@ -42,3 +42,36 @@ def test_late_aware_runs(spark):
     out = words.late_aware_word_count(spark, data_dir("sf0.001"))
     assert out.columns == ["window_start", "window_end", "word", "count"]
     assert out.where("count <= 0").count() == 0
+
+
+# Sample line sets with known counts.
+SAMPLES = [
+    (["Good morning. Nice day", "OK bye bye", "Good work", "Good day"],
+     {"Good": 3, "day": 2, "bye": 2, "morning.": 1, "Nice": 1, "OK": 1, "work": 1}),
+    (["this is one line and line"], {"this": 1, "is": 1, "one": 1, "line": 2, "and": 1}),
+    (["all streams lead to kafka", "hello kafka streams", "join kafka summit"],
+     {"all": 1, "lead": 1, "to": 1, "hello": 1, "streams": 2, "join": 1, "kafka": 3, "summit": 1}),
+]
+
+
+@pytest.mark.parametrize("lines,expected", SAMPLES)
+def test_sample_counts(spark, lines, expected):
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    assert {r["word"]: r["count"] for r in ops.word_count(df).collect()} == expected
+
+
+def test_changelog_latest_record_is_current_count(spark, scratch_dir):
+    from cinder.streaming import words as sw
+    drop = f"{scratch_dir}/lines"
+    for i, batch in enumerate([SAMPLES[2][0][:2], SAMPLES[2][0][2:]]):
+        spark.createDataFrame([(x,) for x in batch], "line string").write.mode("append").parquet(drop)
+        stream = spark.readStream.schema("line string").parquet(drop)
+        q = sw.start_changelog(ops.word_count(stream), f"{scratch_dir}/topic", f"{scratch_dir}/ck")
+        q.awaitTermination()
+    records = spark.read.parquet(f"{scratch_dir}/topic")
+    assert records.select("batch_id").distinct().count() == 2
+    # The second batch only re-publishes words whose count changed.
+    second = {r["key"] for r in records.where("batch_id = 1").collect()}
+    assert second == {"join", "kafka", "summit"}
+    latest = {r["key"]: int(r["value"]) for r in sw.latest_per_key(spark, f"{scratch_dir}/topic").collect()}
+    assert latest == SAMPLES[2][1]
