@@ -90,20 +90,25 @@ def line_statistics(lines: DataFrame, group: str = "channel", line_col: str = "l
     """Per group: lines, null lines, lines without tokens, tokens, distinct
     words and lines repeating an earlier line of the same group.
 
-    Repeats are counted per distinct text (``count - 1``), so no ordering
-    of lines is needed and a very common line is combined map-side.
+    Everything derives from one count per distinct (group, line) text, so
+    the input is scanned once, a very common line is combined map-side,
+    and words are split once per distinct line rather than once per row.
+    Repeats are ``count - 1`` per distinct text, so no ordering is needed.
     """
+    per_line = lines.groupBy(group, line_col).agg(F.count(F.lit(1)).alias("c"))
     toks = space_tokens(F.col(line_col))
-    base = lines.groupBy(group).agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.count_if(F.col(line_col).isNull()).alias("n_null"),
-        F.count_if(F.col(line_col).isNotNull() & (F.size(toks) == 0)).alias("n_empty"),
-        F.coalesce(F.sum(F.size(toks)), F.lit(0)).cast("bigint").alias("n_tokens"))
-    distinct_words = (words(lines, line_col, keep=(group,)).groupBy(group, "word").count()
+    stats = per_line.groupBy(group).agg(
+        F.sum("c").alias("n_lines"),
+        F.coalesce(F.sum(F.when(F.col(line_col).isNull(), F.col("c"))), F.lit(0)).alias("n_null"),
+        F.coalesce(F.sum(F.when(F.col(line_col).isNotNull() & (F.size(toks) == 0), F.col("c"))),
+                   F.lit(0)).alias("n_empty"),
+        F.coalesce(F.sum(F.size(toks) * F.col("c")), F.lit(0)).alias("n_tokens"),
+        F.coalesce(F.sum(F.when(F.col(line_col).isNotNull(), F.col("c") - 1)), F.lit(0))
+        .alias("n_repeated_lines"))
+    distinct_words = (words(per_line, line_col, keep=(group,)).distinct()
                       .groupBy(group).agg(F.count(F.lit(1)).alias("n_distinct_words")))
-    repeats = (lines.where(F.col(line_col).isNotNull()).groupBy(group, line_col).count()
-               .groupBy(group).agg(F.sum(F.col("count") - 1).alias("n_repeated_lines")))
-    return (base.join(distinct_words, group, "left").join(repeats, group, "left")
-            .select(group, "n_lines", "n_null", "n_empty", "n_tokens",
+    return (stats.join(distinct_words, group, "left")
+            .select(group, *[F.col(c).cast("bigint").alias(c) for c in
+                             ("n_lines", "n_null", "n_empty", "n_tokens")],
                     F.coalesce("n_distinct_words", F.lit(0)).cast("bigint").alias("n_distinct_words"),
-                    F.coalesce("n_repeated_lines", F.lit(0)).cast("bigint").alias("n_repeated_lines")))
+                    F.col("n_repeated_lines").cast("bigint").alias("n_repeated_lines")))
