@@ -13,9 +13,11 @@ def space_tokens(line: Column) -> Column:
 
     Case, punctuation, tabs, line breaks and non-ASCII characters stay
     inside tokens; empty tokens (from repeated or edge blanks) are
-    dropped; a null line gives null, which explodes to nothing.
+    dropped; a null line gives null, which explodes to nothing.  Built
+    from code-generated array functions (no lambda), so it stays inside
+    whole-stage code generation.
     """
-    return F.filter(F.split(line, " ", -1), lambda t: t != F.lit(""))
+    return F.array_remove(F.split(line, " ", -1), "")
 
 
 def split_text(text: Column, sep: str) -> Column:
