@@ -190,6 +190,18 @@ def producer_retries(records: DataFrame) -> DataFrame:
         F.sum("n").alias("n_records"), F.sum(F.col("n") - 1).alias("n_retries"))
 
 
+def event_lag(invoices: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
+    """Per broker hour: valid records with an event time, how many trail
+    broker time by more than ``late_after_seconds``, and the mean and
+    largest lag in seconds.  This is the evidence for a watermark delay."""
+    lag = F.unix_micros("broker_time") / 1e6 - F.unix_micros("event_time") / 1e6
+    return (invoices.where(F.col("event_time").isNotNull())
+            .groupBy(F.date_trunc("hour", "broker_time").alias("hour_start"))
+            .agg(F.count(F.lit(1)).alias("n"),
+                 F.count_if(lag > late_after_seconds).alias("n_late"),
+                 F.avg(lag).alias("mean_lag_seconds"), F.max(lag).alias("max_lag_seconds")))
+
+
 def bounded_read(records: DataFrame, starting: dict[int, int] | None = None,
                  ending: dict[int, int] | None = None) -> DataFrame:
     """Records between pinned offsets per partition, key and value as text.

@@ -142,6 +142,11 @@ def invoice_producer_retries(spark: SparkSession, sf_dir: str) -> DataFrame:
     return inv.producer_retries(_records(spark, sf_dir))
 
 
+def invoice_event_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per broker hour, how far event times trail broker time."""
+    return inv.event_lag(inv.valid_invoices(_records(spark, sf_dir), require_time=True))
+
+
 def topic_route_by_validity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every record with the topic it belongs to: parsed or rejected."""
     return inv.route_by_validity(_records(spark, sf_dir))
@@ -311,3 +316,15 @@ WITH r AS (
 SELECT topic, "partition", sum(n)::BIGINT AS n_records, sum(n - 1)::BIGINT AS n_retries
 FROM g GROUP BY topic, "partition"
 """
+
+INVOICE_EVENT_LAG_SQL = PARSED_INVOICES_SQL + """
+, v AS (
+  SELECT broker_time,
+         epoch_us(broker_time) / 1e6 - epoch_us(event_time::TIMESTAMPTZ) / 1e6 AS lag
+  FROM parsed WHERE has_quantity AND event_time IS NOT NULL
+)
+SELECT date_trunc('hour', broker_time) AS hour_start, count(*)::BIGINT AS n,
+       count(*) FILTER (WHERE lag > 3600)::BIGINT AS n_late,
+       avg(lag) AS mean_lag_seconds, max(lag) AS max_lag_seconds
+FROM v GROUP BY 1
+"""

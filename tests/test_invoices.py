@@ -23,6 +23,7 @@ CASES = [
     (plans.shopper_dedup, plans.SHOPPER_DEDUP_SQL),
     (plans.shopper_name_search, plans.SHOPPER_NAME_SEARCH_SQL),
     (plans.invoice_producer_retries, plans.INVOICE_PRODUCER_RETRIES_SQL),
+    (plans.invoice_event_lag, plans.INVOICE_EVENT_LAG_SQL),
 ]
 
 
