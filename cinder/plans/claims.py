@@ -1,13 +1,15 @@
 """Claim-severity jobs bound to ``insurance_claims`` (label: ``loss``).
 
 Over a hundred categorical columns are indexed by one multi-column
-indexer in a single pass; levels unseen in training map to one extra
-index instead of failing.
+indexer in a single pass; levels unseen in training (and missing levels)
+map to one extra index instead of failing.  Missing continuous inputs are
+filled with their training-row means.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
+from pyspark.ml.feature import Imputer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -60,8 +62,10 @@ def _regression(spark: SparkSession, sf_dir: str, weights, estimator, job: str):
     cats, conts = categorical_columns(df), continuous_columns(df)
     train, test = sampling.keyed_split(df, weights, key_cols=["id"], seed=SPLIT_SEED)
     indexer = fe.category_indexer(cats).fit(train)
-    asm = fe.assembler([*fe.ordinal_names(cats), *conts])
-    model = Pipeline(stages=[indexer, fe.as_ordinal(cats), asm, estimator]).fit(train)
+    filled = [f"{c}__filled" for c in conts]
+    imputer = Imputer(inputCols=conts, outputCols=filled, strategy="mean")
+    asm = fe.assembler([*fe.ordinal_names(cats), *filled])
+    model = Pipeline(stages=[indexer, fe.as_ordinal(cats), imputer, asm, estimator]).fit(train)
     model.write().save(f"{run}/model")
     scored = model.transform(test).select("label", "prediction").persist()
     mean_loss = train.agg(F.avg("label")).first()[0]

@@ -105,3 +105,9 @@ def test_tumor_glm_and_bayes(spark):
     for cls in ("B", "M"):
         probs = [math.exp(r["log_prob"]) for r in nb if r["class"] == cls and r["feature"] != "prior"]
         assert abs(sum(probs) - 1.0) < 1e-9
+
+
+def test_claims_models_accept_missing_inputs(spark):
+    d = data_dir("odd")
+    m = _metrics(claims.claims_forest_regression(spark, d))
+    assert m["n_trees"] == 4 and m["n_test"] > 0
