@@ -75,3 +75,43 @@ def test_changelog_latest_record_is_current_count(spark, scratch_dir):
     assert second == {"join", "kafka", "summit"}
     latest = {r["key"]: int(r["value"]) for r in sw.latest_per_key(spark, f"{scratch_dir}/topic").collect()}
     assert latest == SAMPLES[2][1]
+
+
+def _append_lines(spark, folder, rows):
+    spark.createDataFrame(rows, "sent timestamp, arrived timestamp, channel string, line string") \
+        .coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_watermark_drops_late_lines(spark, scratch_dir):
+    import datetime as dt
+    from cinder.streaming import runner
+    t0 = dt.datetime(2026, 3, 2, 10, 0, 0)
+    drop, out, ck = f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/ck"
+    # Lines made up for the test: on-time lines, then one line sent 10 minutes late.
+    schema = "sent timestamp, arrived timestamp, channel string, line string"
+
+    def run():
+        lines = spark.readStream.schema(schema).parquet(drop).withWatermark("sent", "1 minute")
+        counts = ops.windowed_word_count(lines, "sent", "10 seconds", "5 seconds")
+        q = (counts.writeStream.outputMode("update").option("checkpointLocation", ck)
+             .trigger(availableNow=True).foreachBatch(runner.write_batches(out)).start())
+        runner.drain(q)
+
+    _append_lines(spark, drop, [(t0, t0, "socket", "a b"), (t0 + dt.timedelta(minutes=5), t0 + dt.timedelta(minutes=5), "socket", "a")])
+    run()
+    _append_lines(spark, drop, [(t0 + dt.timedelta(seconds=1), t0 + dt.timedelta(minutes=6), "socket", "late")])
+    run()
+    words_seen = {r["word"] for r in runner.all_batches(spark, out).collect()}
+    assert "late" not in words_seen and {"a", "b"} <= words_seen
+
+
+def test_running_count_resumes_without_double_counting(spark, scratch_dir):
+    from cinder.streaming import runner
+    drop, out, ck = f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/ck"
+    lines = SAMPLES[0][0]
+    for part in (lines[:2], lines[2:]):
+        spark.createDataFrame([(x,) for x in part], "line string").write.mode("append").parquet(drop)
+        stream = spark.readStream.schema("line string").parquet(drop)
+        runner.drain(runner.start_batches(ops.word_count(stream), out, ck))
+    got = {r["word"]: r["count"] for r in runner.latest_batch(spark, out).collect()}
+    assert got == SAMPLES[0][1]
