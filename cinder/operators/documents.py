@@ -177,12 +177,15 @@ def collection_catalog(spark: SparkSession, docs: DataFrame, database: str, tabl
     """Create ``database``, save ``docs`` as ``table`` and list its tables.
 
     Returns ``(database, table_name, n_rows)`` for every table of the
-    database; the listing is catalog metadata, one entry per table.
+    database (session temporary views are not part of it); the listing is
+    catalog metadata, one entry per table.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
     docs.write.mode("errorifexists").saveAsTable(f"`{database}`.`{table}`")
     listing = []
     for t in spark.catalog.listTables(database):
+        if t.isTemporary:
+            continue
         n = spark.table(f"`{database}`.`{t.name}`").count()
         listing.append((database, t.name, n))
     return listing

@@ -45,3 +45,9 @@ def test_movie_delete_one_removes_exactly_one(spark):
     d = data_dir("odd")
     before = spark.read.parquet(f"{d}/movie_docs.parquet").count()
     assert movies.movie_delete_one(spark, d).count() == before - 1
+
+
+def test_catalog_ignores_temporary_views(spark):
+    spark.range(3).createOrReplaceTempView("scratch_view")
+    out = movies.collection_catalog(spark, data_dir("sf0.001")).collect()
+    assert [(r["database"], r["table_name"]) for r in out] == [("movies", "comedy")]
