@@ -173,14 +173,17 @@ def flatten_struct(docs: DataFrame, field: str, prefix: str | None = None) -> Da
 
 
 def collection_catalog(spark: SparkSession, docs: DataFrame, database: str, table: str,
-                       location: str) -> list[tuple[str, str, int]]:
-    """Create ``database``, save ``docs`` as ``table`` and list its tables.
+                       location: str) -> tuple[list[tuple[str, str, int]], bool]:
+    """Create ``database`` if absent, save ``docs`` as ``table`` and list it.
 
-    Returns ``(database, table_name, n_rows)`` for every table of the
-    database (session temporary views are not part of it); the listing is
-    catalog metadata, one entry per table.
+    Returns the listing ``(database, table_name, n_rows)`` for every table
+    of the database (session temporary views are not part of it), and
+    whether this call created the database.  Saving fails, touching
+    nothing, if the table already exists.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
+    created = not spark.catalog.databaseExists(database)
+    if created:
+        spark.sql(f"CREATE DATABASE `{database}` LOCATION '{location}'")
     docs.write.mode("errorifexists").saveAsTable(f"`{database}`.`{table}`")
     listing = []
     for t in spark.catalog.listTables(database):
@@ -188,10 +191,16 @@ def collection_catalog(spark: SparkSession, docs: DataFrame, database: str, tabl
             continue
         n = spark.table(f"`{database}`.`{t.name}`").count()
         listing.append((database, t.name, n))
-    return listing
+    return listing, created
 
 
-def drop_collection(spark: SparkSession, database: str, table: str) -> None:
-    """Drop the table, then the database; repeating this is not an error."""
+def drop_collection(spark: SparkSession, database: str, table: str,
+                    drop_database: bool = True) -> None:
+    """Drop the table and, when asked, the then-empty database.
+
+    Both drops tolerate absence, so repeating them is not an error; the
+    database is never dropped together with tables it still holds.
+    """
     spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{table}`")
-    spark.sql(f"DROP DATABASE IF EXISTS `{database}` CASCADE")
+    if drop_database:
+        spark.sql(f"DROP DATABASE IF EXISTS `{database}` RESTRICT")

@@ -163,13 +163,13 @@ def movie_insert(spark: SparkSession, docs: DataFrame, incoming: DataFrame) -> D
 def collection_catalog(spark: SparkSession, sf_dir: str, database: str = "movies",
                        table: str = "comedy") -> DataFrame:
     """Save the collection as ``database.table``, list the database's tables
-    with their row counts, then drop table and database again."""
+    with their row counts, then drop the table, and the database if this
+    job created it.  Dropping twice is harmless."""
     location = f"{run_folder(spark, 'collection_catalog')}/{database}.db"
-    try:
-        listing = dc.collection_catalog(spark, _docs(spark, sf_dir), database, table, location)
-    finally:
-        dc.drop_collection(spark, database, table)
-        dc.drop_collection(spark, database, table)
+    listing, created = dc.collection_catalog(spark, _docs(spark, sf_dir), database, table,
+                                             location)
+    dc.drop_collection(spark, database, table, drop_database=created)
+    dc.drop_collection(spark, database, table, drop_database=created)
     return spark.createDataFrame(listing, "database string, table_name string, n_rows bigint")
 
 

@@ -59,14 +59,17 @@ def tumor_row_mean(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def tumor_drop_empty_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Missing counts per column; columns with no value at all are dropped
-    from a cleaned copy of the table, which is written out."""
+    from a cleaned copy of the table, which is written out.
+
+    The counts are one aggregate row (one entry per column), fetched once
+    and reused for both the report and the choice of columns to drop.
+    """
     df = tumors(spark, sf_dir)
-    counts = profile.null_counts(df, nan=True).select(
-        "column", "n_missing", (F.col("n_missing") == F.col("n_rows")).alias("dropped"))
-    counts = counts.cache()
-    empty = [r["column"] for r in counts.where("dropped").select("column").collect()]
+    rows = profile.null_counts(df, nan=True).collect()
+    report = [(r["column"], r["n_missing"], r["n_missing"] == r["n_rows"]) for r in rows]
+    empty = [c for c, _, dropped in report if dropped]
     df.drop(*empty).write.parquet(f"{run_folder(spark, 'tumor_drop_empty_columns')}/cleaned")
-    return counts
+    return spark.createDataFrame(report, "column string, n_missing bigint, dropped boolean")
 
 
 def tumor_train_test_split(spark: SparkSession, sf_dir: str,

@@ -51,3 +51,13 @@ def test_catalog_ignores_temporary_views(spark):
     spark.range(3).createOrReplaceTempView("scratch_view")
     out = movies.collection_catalog(spark, data_dir("sf0.001")).collect()
     assert [(r["database"], r["table_name"]) for r in out] == [("movies", "comedy")]
+
+
+def test_catalog_keeps_a_database_it_did_not_create(spark, scratch_dir):
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS keepme LOCATION '{scratch_dir}/keepme.db'")
+    spark.range(2).write.saveAsTable("keepme.other")
+    out = movies.collection_catalog(spark, data_dir("sf0.001"), database="keepme").collect()
+    assert sorted(r["table_name"] for r in out) == ["comedy", "other"]
+    assert [t.name for t in spark.catalog.listTables("keepme") if not t.isTemporary] == ["other"]
+    spark.sql("DROP TABLE keepme.other")
+    spark.sql("DROP DATABASE keepme")
