@@ -111,3 +111,59 @@ def test_claims_models_accept_missing_inputs(spark):
     d = data_dir("odd")
     m = _metrics(claims.claims_forest_regression(spark, d))
     assert m["n_trees"] == 4 and m["n_test"] > 0
+
+
+def test_kmeans_laws(spark):
+    import numpy as np
+    d = data_dir("sf0.01")
+    out = {r["id"]: r for r in tumor_models.tumor_kmeans(spark, d).collect()}
+    rows = tumor_models.standardized(tumor_models.tumors(spark, d)).select("id", "diagnosis", "z").collect()
+    ids = [r["id"] for r in rows]
+    x = np.array([r["z"].toArray() for r in rows])
+    clusters = np.array([out[i]["cluster"] for i in ids])
+    centres = np.array([x[clusters == c].mean(axis=0) for c in (0, 1)])
+    dist = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+    assert (dist.argmin(axis=1) == clusters).all()
+    assert np.allclose([out[i]["distance"] for i in ids], dist[np.arange(len(ids)), clusters], rtol=1e-6)
+    diag = np.array([r["diagnosis"] == "M" for r in rows])
+    by_diag = sum(((x[diag == v] - x[diag == v].mean(axis=0)) ** 2).sum() for v in (True, False))
+    assert dist[np.arange(len(ids)), clusters].sum() <= by_diag + 1e-6
+
+
+def test_binomial_glm_matches_newton_fit(spark):
+    import numpy as np
+    d = data_dir("sf0.01")
+    got = {r["term"]: r for r in tumor_models.tumor_binomial_glm(spark, d).collect()}
+    rows = tumor_models.tumors(spark, d).select(*tumor_models.GLM_TERMS, "diagnosis").collect()
+    x = np.array([[r[c] for c in tumor_models.GLM_TERMS] + [1.0] for r in rows])
+    y = np.array([1.0 if r["diagnosis"] == "M" else 0.0 for r in rows])
+    beta = np.zeros(x.shape[1])
+    for _ in range(100):
+        p = 1 / (1 + np.exp(-x @ beta))
+        w = p * (1 - p)
+        step = np.linalg.solve(x.T @ (x * w[:, None]), x.T @ (y - p))
+        beta += step
+        if np.abs(step).max() < 1e-12:
+            break
+    p = 1 / (1 + np.exp(-x @ beta))
+    se = np.sqrt(np.diag(np.linalg.inv(x.T @ (x * (p * (1 - p))[:, None]))))
+    for i, term in enumerate([*tumor_models.GLM_TERMS, "intercept"]):
+        assert abs(got[term]["estimate"] - beta[i]) <= 1e-4 * max(1.0, abs(beta[i]))
+        assert abs(got[term]["std_error"] - se[i]) <= 1e-3 * max(1.0, se[i])
+
+
+def test_naive_bayes_matches_closed_form(spark):
+    import numpy as np
+    d = data_dir("sf0.01")
+    got = {(r["class"], r["feature"]): r["log_prob"] for r in tumor_models.tumor_naive_bayes(spark, d).collect()}
+    rows = tumor_models.tumors(spark, d).select(*tumor_models.NB_COLUMNS, "diagnosis").collect()
+    n = len(rows)
+    for cls in ("B", "M"):
+        members = [r for r in rows if r["diagnosis"] == cls]
+        assert abs(got[(cls, "prior")] - math.log(len(members) / n)) < 1e-12
+        for c in tumor_models.NB_COLUMNS:
+            cuts = np.percentile([r[c] for r in rows], [25, 50, 75])
+            for b in range(4):
+                k = sum(1 for r in members if sum(r[c] >= q for q in cuts) == b)
+                expected = math.log((k + 1) / (3 * len(members) + 12))
+                assert abs(got[(cls, f"{c}_bin{b}")] - expected) < 1e-9
