@@ -43,7 +43,10 @@ def docs_find_one(docs: DataFrame, cond: Column) -> DataFrame:
 
 
 def docs_match_element(docs: DataFrame, field: str, value) -> DataFrame:
-    """Array equality means "contains"; null and empty arrays never match."""
+    """Array equality means "contains"; null and empty arrays never match,
+    and neither does a missing value."""
+    if value is None:
+        return docs.where(F.lit(False))
     return docs.where(F.coalesce(F.array_contains(F.col(field), value), F.lit(False)))
 
 

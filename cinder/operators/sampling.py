@@ -74,6 +74,8 @@ def first_n_per_class(df: DataFrame, label: str, order: str, n: int) -> DataFram
     aggregate.
     """
     classes = [r[0] for r in df.select(label).distinct().collect()]
+    if not classes:
+        return df.limit(0)
     parts = [df.where(F.col(label).eqNullSafe(F.lit(c))).orderBy(order).limit(n) for c in classes]
     out = parts[0]
     for p in parts[1:]:

@@ -39,7 +39,7 @@ def census_missing_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Missing values per column, counting '?' categories as missing."""
     counts = profile.null_counts(census(spark, sf_dir), markers=("?",))
     return counts.select("column", "n_missing",
-                         (F.col("n_missing") / F.col("n_rows")).alias("share"))
+                         F.try_divide(F.col("n_missing"), F.col("n_rows")).alias("share"))
 
 
 def census_group_summary(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -69,8 +69,8 @@ def movies_year_and_actor(spark: SparkSession, sf_dir: str, min_year: int = 2000
     """Documents from ``min_year`` on that feature the actor."""
     docs = _docs(spark, sf_dir)
     actor = actor if actor is not None else _default_actor(docs)
-    return dc.docs_match_all(docs, [F.col("year") >= min_year,
-                                    F.array_contains("actors", actor)]).select(
+    has_actor = F.array_contains("actors", actor) if actor is not None else F.lit(False)
+    return dc.docs_match_all(docs, [F.col("year") >= min_year, has_actor]).select(
         "_id", "name", "year", "actors")
 
 

@@ -37,13 +37,14 @@ def build_archive(spark: SparkSession, sf_dir: str, checkpoint_dir: str | None =
 
 def topic_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Offset-range manifest per topic and partition of the written archive."""
-    return relay.archive_manifest(avro_scan(spark, build_archive(spark, sf_dir)))
+    return relay.archive_manifest(avro_scan(spark, build_archive(spark, sf_dir),
+                                            relay.ARCHIVE_SCHEMA))
 
 
 def archive_to_json(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Archived records read back and rendered as JSON lines (null fields
     omitted, broker time as ISO-8601 UTC text)."""
-    archive = avro_scan(spark, build_archive(spark, sf_dir))
+    archive = avro_scan(spark, build_archive(spark, sf_dir), relay.ARCHIVE_SCHEMA)
     fields = ("topic", "partition", "offset", "key", "value", "timestamp")
     return archive.select("partition", "offset", json_line(fields).alias("json"))
 

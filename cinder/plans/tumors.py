@@ -62,11 +62,13 @@ def tumor_drop_empty_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     from a cleaned copy of the table, which is written out.
 
     The counts are one aggregate row (one entry per column), fetched once
-    and reused for both the report and the choice of columns to drop.
+    and reused for both the report and the choice of columns to drop.  A
+    table without rows gives no evidence, so nothing is dropped from it.
     """
     df = tumors(spark, sf_dir)
     rows = profile.null_counts(df, nan=True).collect()
-    report = [(r["column"], r["n_missing"], r["n_missing"] == r["n_rows"]) for r in rows]
+    report = [(r["column"], r["n_missing"], r["n_rows"] > 0 and r["n_missing"] == r["n_rows"])
+              for r in rows]
     empty = [c for c, _, dropped in report if dropped]
     df.drop(*empty).write.parquet(f"{run_folder(spark, 'tumor_drop_empty_columns')}/cleaned")
     return spark.createDataFrame(report, "column string, n_missing bigint, dropped boolean")

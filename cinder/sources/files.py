@@ -102,8 +102,13 @@ def avro_write(df: DataFrame, path: str, partition_by: Iterable[str] | None = No
     writer.save(path)
 
 
-def avro_scan(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.format(AVRO_FORMAT).load(path)
+def avro_scan(spark: SparkSession, path: str,
+              schema: T.StructType | str | None = None) -> DataFrame:
+    """Avro files; a declared schema also reads a folder that holds no file yet."""
+    reader = spark.read.format(AVRO_FORMAT)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load(path)
 
 
 # ISO-8601 instant with microseconds and the UTC offset written as Z.
