@@ -167,3 +167,19 @@ def test_naive_bayes_matches_closed_form(spark):
                 k = sum(1 for r in members if sum(r[c] >= q for q in cuts) == b)
                 expected = math.log((k + 1) / (3 * len(members) + 12))
                 assert abs(got[(cls, f"{c}_bin{b}")] - expected) < 1e-9
+
+
+def test_principal_components_match_eigen_decomposition(spark):
+    import numpy as np
+    d = data_dir("sf0.01")
+    got = tumor_models.tumor_principal_components(spark, d).collect()
+    df = tumor_models.tumors(spark, d)
+    cols = tumor_models.measurement_columns(df)
+    x = np.array([[r[c] for c in cols] for r in df.select(*cols).collect()])
+    z = (x - x.mean(axis=0)) / x.std(axis=0, ddof=1)
+    values, vectors = np.linalg.eigh(np.cov(z, rowvar=False))
+    order = np.argsort(values)[::-1][:10]
+    for k, j in enumerate(order):
+        v = vectors[:, j] * (1 if vectors[np.abs(vectors[:, j]).argmax(), j] >= 0 else -1)
+        assert abs(got[k]["explained"] - values[j] / len(cols)) < 1e-6
+        assert abs(got[k]["loading_radius_mean"] - v[cols.index("radius_mean")]) < 1e-6
