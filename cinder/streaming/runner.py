@@ -48,6 +48,20 @@ def start_files(sdf: DataFrame, path: str, checkpoint: str, fmt: str = "parquet"
     return writer.start(path)
 
 
+def start_sink(sdf: DataFrame, sink: str, mode: str, checkpoint: str,
+               query_name: str | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Start a query into a named sink such as ``memory`` or ``console``.
+
+    Spark rejects invalid combinations when the query starts (an append
+    aggregate without a watermark, a sort outside complete mode), so they
+    fail before any data is processed.
+    """
+    writer = _writer(sdf, checkpoint, mode, trigger).format(sink)
+    if query_name:
+        writer = writer.queryName(query_name)
+    return writer.start()
+
+
 def drain(*queries: StreamingQuery) -> None:
     """Wait for queries started with an ``availableNow`` trigger to finish."""
     for q in queries:

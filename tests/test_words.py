@@ -115,3 +115,17 @@ def test_running_count_resumes_without_double_counting(spark, scratch_dir):
         runner.drain(runner.start_batches(ops.word_count(stream), out, ck))
     got = {r["word"]: r["count"] for r in runner.latest_batch(spark, out).collect()}
     assert got == SAMPLES[0][1]
+
+
+def test_memory_sink_and_mode_checks(spark, scratch_dir):
+    from pyspark.errors import AnalysisException
+    from cinder.streaming import runner
+    drop = f"{scratch_dir}/in"
+    spark.createDataFrame([("a b a",)], "line string").write.parquet(drop)
+    stream = spark.readStream.schema("line string").parquet(drop)
+    q = runner.start_sink(ops.word_count(stream), "memory", "complete", f"{scratch_dir}/ck1",
+                          query_name="word_counts_mem")
+    runner.drain(q)
+    assert {r["word"]: r["count"] for r in spark.sql("SELECT * FROM word_counts_mem").collect()} == {"a": 2, "b": 1}
+    with pytest.raises(AnalysisException):
+        runner.start_sink(ops.word_count(stream), "memory", "append", f"{scratch_dir}/ck2")
