@@ -104,3 +104,37 @@ def test_continuous_relay_copies_rows(spark, scratch_dir):
     assert rows, "no rows copied"
     for r in rows:
         assert r["value"].decode() == str(r["source_offset"])
+
+
+def _split_feed(spark, scratch_dir):
+    d = data_dir("sf0.001")
+    src = spark.read.parquet(f"{d}/invoice_feed.parquet")
+    feed = f"{scratch_dir}/feed"
+    src.where("offset % 2 = 0").write.parquet(f"{feed}/invoice_feed.parquet")
+    return src, feed
+
+
+def test_archive_restart_archives_each_record_once(spark, scratch_dir):
+    from cinder.sources.files import avro_scan
+    from cinder.streaming.relay import ARCHIVE_SCHEMA
+    src, feed = _split_feed(spark, scratch_dir)
+    run = f"{scratch_dir}/archive"
+    topics.build_archive(spark, feed, run)
+    src.where("offset % 2 = 1").write.mode("append").parquet(f"{feed}/invoice_feed.parquet")
+    src.where("offset % 2 = 0").limit(20).write.mode("append").parquet(f"{feed}/invoice_feed.parquet")
+    path = topics.build_archive(spark, feed, run)
+    back = avro_scan(spark, path, ARCHIVE_SCHEMA)
+    n = src.dropDuplicates(["topic", "partition", "offset"]).count()
+    assert back.count() == n
+    assert back.select("topic", "partition", "offset").distinct().count() == n
+
+
+def test_people_publish_restart_publishes_each_line_once(spark, scratch_dir):
+    drop = f"{scratch_dir}/drop"
+    run = f"{scratch_dir}/run"
+    _drop(spark, drop, PEOPLE_LINES[:4])
+    people.publish_lines(spark, drop, run)
+    _drop(spark, drop, PEOPLE_LINES[4:])
+    out = people.publish_lines(spark, drop, run)
+    assert out.count() == len(PEOPLE_LINES)
+    assert out.select("file_name", "line_no").distinct().count() == len(PEOPLE_LINES)
