@@ -1,0 +1 @@
+"""Column expressions: payload parsing, word splitting and scalar helpers."""

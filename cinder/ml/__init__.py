@@ -1,0 +1 @@
+"""Feature preparation, model builders, evaluation and tuning with pyspark.ml."""

@@ -1,0 +1 @@
+"""DataFrame transformations: relational helpers, profiles, sampling, documents, search, words, invoices."""

@@ -1,0 +1 @@
+"""Readers and writers: Parquet tables, files, catalog tables and stream sources."""
