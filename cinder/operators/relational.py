@@ -265,3 +265,26 @@ def match_written(written: DataFrame, source: DataFrame, content: list[str]) ->
                  .select(*[F.lit(None).cast(source.schema[c].dataType).alias(c) for c in others],
                          *content))
     return matched.select(*others, *content).unionByName(differing)
+
+
+def salted_join(big: DataFrame, small: DataFrame, key: str, salts: int = 16,
+                how: str = "inner") -> DataFrame:
+    """Equi-join that spreads every key of ``big`` over ``salts`` tasks.
+
+    Each row of ``big`` gets a salt from a hash of all its columns (so a
+    retried task assigns the same salts) and ``small`` is repeated once per
+    salt, so one key holding a large share of ``big`` is split ``salts``
+    ways instead of landing in one task.  For dimensions too large to
+    broadcast, and for streams, where adaptive skew splitting does not run.
+    """
+    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*big.columns), F.lit(salts)))
+    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted_big.join(salted_small, [key, "_salt"], how).drop("_salt")
+
+
+def skew_safe_join(big: DataFrame, small: DataFrame, key: str, max_rows: int = BROADCAST_MAX_ROWS,
+                   salts: int = 16, how: str = "inner") -> DataFrame:
+    """Broadcast ``small`` when proven small, otherwise join with salting."""
+    if fits(small, max_rows):
+        return big.join(F.broadcast(small), key, how)
+    return salted_join(big, small, key, salts, how)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinder.functions.invoice import parse_invoices
-from cinder.operators.relational import checked_broadcast
+from cinder.operators.relational import BROADCAST_MAX_ROWS, skew_safe_join
 
 POSITION = ["topic", "partition", "offset"]
 
@@ -35,11 +35,15 @@ def distinct_stream(records: DataFrame, dedup_delay: str | None = None) -> DataF
 
 
 def running_average_by_name(records: DataFrame, users: DataFrame, min_qty: int | None = 40,
-                            dedup_delay: str | None = None) -> DataFrame:
+                            dedup_delay: str | None = None,
+                            broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Running sum and count of quantity per user name (streaming or batch).
 
     Columns: ``name, sum_qty, n_records``; divide for the mean when
     reading the result, so the mean is the exact ratio of integer totals.
+    The users table is broadcast when proven small; a larger one is joined
+    with salting, so a customer holding a large share of the records is
+    spread over several tasks.
     """
     parsed = parse_invoices(records).where("has_quantity")
     if min_qty is not None:
@@ -49,8 +53,8 @@ def running_average_by_name(records: DataFrame, users: DataFrame, min_qty: int |
         slim = distinct_stream(slim, dedup_delay)
     else:
         slim = slim.dropDuplicates(POSITION)
-    named = slim.join(
-        checked_broadcast(users.select(F.col("userid").alias("custid"), "name")), "custid")
+    named = skew_safe_join(slim, users.select(F.col("userid").alias("custid"), "name"), "custid",
+                           max_rows=broadcast_max_rows)
     return named.groupBy("name").agg(F.sum("qty").alias("sum_qty"),
                                      F.count(F.lit(1)).alias("n_records"))
 

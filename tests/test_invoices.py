@@ -71,3 +71,15 @@ def test_approx_quartiles_rank_error(spark):
             lo = values.index(v) + 1
             hi = n - values[::-1].index(v)
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
+
+
+def test_stream_with_salted_users_join(spark, scratch_dir):
+    from cinder.sources.tables import stream_table
+    from cinder.streaming import runner
+    from cinder.streaming.invoices import running_average_by_name, with_mean
+    d = data_dir("sf0.001")
+    totals = running_average_by_name(stream_table(spark, d, "invoice_feed"),
+                                     spark.read.parquet(f"{d}/shoppers.parquet"), broadcast_max_rows=1)
+    runner.drain(runner.start_batches(totals, f"{scratch_dir}/out", f"{scratch_dir}/ck"))
+    assert_matches_sql(with_mean(runner.latest_batch(spark, f"{scratch_dir}/out")),
+                       plans.INVOICE_STREAM_AVERAGE_SQL, d)

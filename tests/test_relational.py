@@ -119,3 +119,23 @@ def test_match_written_pairs_by_counts(spark):
     written = spark.createDataFrame([("a",), ("a",), ("b",), ("c",), ("c",)], "line string")
     got = sorted(rel.match_written(written, source, ["line"]).collect(), key=lambda r: (r["line"], r["pos"] or 0))
     assert [(r["pos"], r["line"]) for r in got] == [(1, "a"), (2, "a"), (3, "b"), (None, "c"), (None, "c")]
+
+
+def test_salted_join_equals_plain_join(spark):
+    # Rows made up for the test: one key holds most of the big side.
+    big = spark.createDataFrame([(1 if i % 10 else i, i) for i in range(500)], "k long, v long")
+    small = spark.createDataFrame([(1, "hot"), (10, "ten"), (20, "twenty"), (999, "none")], "k long, name string")
+    plain = sorted(map(tuple, big.join(small, "k").collect()))
+    salted = sorted(map(tuple, rel.salted_join(big, small, "k", salts=8).collect()))
+    assert plain == salted
+    assert sorted(map(tuple, rel.skew_safe_join(big, small, "k", max_rows=1).collect())) == plain
+
+
+def test_stream_average_with_salted_users_join(spark):
+    from cinder.plans import invoices
+    from cinder.streaming.invoices import running_average_by_name, with_mean
+    d = data_dir(D)
+    records = spark.read.parquet(f"{d}/invoice_feed.parquet")
+    users = spark.read.parquet(f"{d}/shoppers.parquet")
+    salted = with_mean(running_average_by_name(records, users, broadcast_max_rows=1))
+    assert_matches_sql(salted, invoices.INVOICE_STREAM_AVERAGE_SQL, d)
