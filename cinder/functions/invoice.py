@@ -10,9 +10,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-# Payload layout: the first four comma-separated fields, in order.
-PAYLOAD_FIELDS = ("custid", "productid", "qty", "datetime")
+from pyspark.sql import types as T
+
+# Declared payload layout: the first four comma-separated fields, in order,
+# with the types they are parsed to (the fourth, datetime, as event_time).
+PAYLOAD_SCHEMA = T.StructType([
+    T.StructField("custid", T.LongType()),
+    T.StructField("productid", T.StringType()),
+    T.StructField("qty", T.IntegerType()),
+    T.StructField("event_time", T.TimestampType()),
+])
 # Integer text: an optional sign followed by digits (leading zeros allowed).
 SIGNED_DIGITS = r"^[+-]?[0-9]+$"
 # Customer ids: digits only, leading zeros allowed.
@@ -44,7 +51,7 @@ def integer_or_null(text: Column, pattern: str, to_type: str) -> Column:
 
 def parse_invoices(records: DataFrame, value_col: str = "value",
                    key_col: str = "key") -> DataFrame:
-    """Add typed invoice columns to topic records.
+    """Add typed invoice columns to topic records, following ``PAYLOAD_SCHEMA``.
 
     Added columns: ``key_text``, ``n_fields``, ``custid`` (bigint),
     ``productid`` (string), ``qty`` (int), ``event_time`` (timestamp),
@@ -62,15 +69,17 @@ def parse_invoices(records: DataFrame, value_col: str = "value",
     custid_text = field(f, 1)
     qty_text = field(f, 3)
     time_text = field(f, 4)
+    types = {fld.name: fld.dataType for fld in PAYLOAD_SCHEMA.fields}
     typed = with_fields.withColumns({
         "n_fields": F.size(f),
-        "custid": integer_or_null(custid_text, UNSIGNED_DIGITS, "bigint"),
-        "productid": field(f, 2),
-        "qty": integer_or_null(qty_text, SIGNED_DIGITS, "int"),
-        "event_time": F.try_to_timestamp(time_text, F.lit(EVENT_TIME_FORMAT)),
+        "custid": integer_or_null(custid_text, UNSIGNED_DIGITS, types["custid"].simpleString()),
+        "productid": field(f, 2).cast(types["productid"]),
+        "qty": integer_or_null(qty_text, SIGNED_DIGITS, types["qty"].simpleString()),
+        "event_time": F.try_to_timestamp(time_text, F.lit(EVENT_TIME_FORMAT))
+        .cast(types["event_time"]),
     })
-    # A null value gives a null array whose size is -1, so the size test
-    # also rejects tombstones.
+    # Tombstones (null values) fail the first test; any null in the
+    # conjunction is turned into false by the coalesce below.
     has_quantity = (F.col(value_col).isNotNull() & (F.col("n_fields") >= 4)
                     & F.col("custid").isNotNull() & F.col("qty").isNotNull())
     return (typed
