@@ -93,3 +93,57 @@ def test_model_inspection(spark):
     assert "rules" in models.describe_model(tree)
     leaves = models.tree_leaves(tree.toDebugString)
     assert 1 <= len(leaves) <= 4
+
+
+def test_basic_table_operations(spark):
+    from cinder.functions.text import split_text
+    from cinder.sources import files
+    d = data_dir(D)
+    nation = read_table(spark, d, "nation")
+    assert rel.select_columns(nation, ["n_name"]).columns == ["n_name"]
+    assert rel.rename_columns(nation, {"n_name": "name"}).columns[1] == "name"
+    assert rel.filter_rows(nation, "n_regionkey = 1").count() == nation.where("n_regionkey = 1").count()
+    assert [r[0] for r in rel.sort_rows(nation, ["n_name"]).select("n_name").limit(2).collect()] == sorted(
+        r[0] for r in nation.select("n_name").collect())[:2]
+    assert rel.distinct_values(nation, ["n_regionkey"]).count() == 5
+    out = rel.sql_query(spark, "SELECT count(*) AS n FROM nations WHERE n_regionkey = 0", nations=nation)
+    assert out.first()["n"] == nation.where("n_regionkey = 0").count()
+    people = files.from_records(spark, [("a", 1), (None, 2), ("a", 1)], "name string, age long")
+    assert rel.drop_null_rows(people).count() == 2
+    assert files.range_table(spark, 4).count() == 4
+    preds = spark.createDataFrame([(1, 1.0), (2, 0.0)], "k long, prediction double")
+    labels = spark.createDataFrame([(2, 0.0), (1, 1.0)], "k long, label double")
+    assert all(r["prediction"] == r["label"] for r in rel.align_predictions(labels, preds, "k").collect())
+    parts = spark.createDataFrame([("a.b.c",)], "s string").select(split_text(F.col("s"), ".").alias("p")).first()["p"]
+    assert parts == ["a", "b", "c"]
+
+
+def test_catalog_scan(spark):
+    from cinder.sources import files
+    spark.range(3).createOrReplaceTempView("three_rows")
+    assert files.catalog_scan(spark, "three_rows").count() == 3
+
+
+def test_file_stream_reads_new_files_once(spark, scratch_dir):
+    from cinder.sources.streams import file_stream
+    from cinder.streaming import runner
+    folder = f"{scratch_dir}/drop"
+    import os
+    os.makedirs(folder)
+    # Lines made up for the test.
+    with open(f"{folder}/one.txt", "w") as fh:
+        fh.write("Ann;41\nBob;39\n")
+    stream = file_stream(spark, folder, "name string, age int", sep=";")
+    q = runner.start_sink(stream, "memory", "append", f"{scratch_dir}/ck", query_name="people_mem")
+    runner.drain(q)
+    rows = sorted((r["name"], r["age"]) for r in spark.sql("SELECT * FROM people_mem").collect())
+    assert rows == [("Ann", 41), ("Bob", 39)]
+
+
+def test_positive_score_and_unfitted_stages(spark):
+    rows = [(float(i % 5), "a" if i % 2 else "b", 1.0 if i % 5 > 2 else 0.0) for i in range(100)]
+    df = spark.createDataFrame(rows, "x double, c string, label double")
+    model = fe.planned_stages(["c"], ["x"]).fit(df)
+    lr = models.logistic(max_iter=10).fit(model.transform(df))
+    scored = lr.transform(model.transform(df)).select(ev.positive_score().alias("p")).collect()
+    assert all(0.0 <= r["p"] <= 1.0 for r in scored)
