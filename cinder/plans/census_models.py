@@ -8,6 +8,8 @@ folder and loaded back for scoring.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +20,7 @@ from cinder.ml import features as fe
 from cinder.ml import models
 from cinder.operators import sampling
 from cinder.plans.census import CATEGORICAL, NUMERIC, census, income_class
-from cinder.session import run_folder
+from cinder.session import run_folder, shared_folder
 
 # Regularisation and elastic-net mixing tried when tuning the income model.
 TUNING_GRID = {"regParam": (0.01, 0.1), "elasticNetParam": (0.0, 0.5)}
@@ -93,12 +95,27 @@ def score_income(model: PipelineModel, df: DataFrame) -> DataFrame:
         vector_to_array("probability")[1].alias("probability"), "prediction")
 
 
+def input_fingerprint(df: DataFrame) -> str:
+    """A key naming the files a table was read from."""
+    return hashlib.sha256("\n".join(sorted(df.inputFiles())).encode()).hexdigest()[:24]
+
+
+def saved_income_model(spark: SparkSession, df: DataFrame) -> PipelineModel:
+    """The income model saved for these input files, trained and saved
+    first when there is none; an existing model is never overwritten."""
+    folder = shared_folder(spark, "models/census_income", input_fingerprint(df))
+    try:
+        return PipelineModel.load(f"{folder}/model")
+    except Exception:
+        _, path = train_income_model(spark, df, folder)
+        return PipelineModel.load(path)
+
+
 def census_income_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every census row scored by the saved income model, loaded from disk."""
-    run = run_folder(spark, "census_income_scoring")
+    """Every census row scored by the saved income model, loaded from disk
+    (trained and saved on first use for these input files)."""
     df = census(spark, sf_dir)
-    _, path = train_income_model(spark, df, run)
-    return score_income(PipelineModel.load(path), df)
+    return score_income(saved_income_model(spark, df), df)
 
 
 def census_feature_encoding(spark: SparkSession, sf_dir: str) -> DataFrame:

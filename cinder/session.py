@@ -64,3 +64,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/cinder/{job}/{uuid.uuid4().hex}"
+
+
+def shared_folder(spark: SparkSession, kind: str, key: str) -> str:
+    """A stable folder under the checkpoint root for artefacts reused across
+    runs (saved models), named by ``kind`` and a content ``key``."""
+    return f"{checkpoint_root(spark)}/cinder/{kind}/{key}"

@@ -66,3 +66,10 @@ def test_scaled_forest_laws(spark, census_rows):
     assert m["n_trees"] == 100
     assert m["n_train"] + m["n_test"] == census_rows
     assert m["n_train"] < 1000 or m["auc_test"] >= 0.80
+
+
+def test_scoring_reuses_the_saved_model(spark):
+    d = data_dir("sf0.001")
+    first = sorted(map(tuple, cm.census_income_scoring(spark, d).collect()))
+    second = sorted(map(tuple, cm.census_income_scoring(spark, d).collect()))
+    assert first == second
