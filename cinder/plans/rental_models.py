@@ -16,13 +16,17 @@ from cinder.session import run_folder
 
 # Boosting grid searched by cross-validation on RMSE: depth x rounds.
 DEMAND_GRID = {"maxDepth": (4, 6), "maxIter": (30,)}
+# The 4-point preset of the original rental study: depth x rounds.
+STUDY_DEMAND_GRID = {"maxDepth": (2, 5), "maxIter": (10, 100)}
 SPLIT_SEED = 42
 
 
 def rental_demand_regression(spark: SparkSession, sf_dir: str, max_categories: int = 4,
-                             folds: int = 3) -> DataFrame:
+                             folds: int = 3, grid: dict | None = None) -> DataFrame:
     """Drop leaking columns, mark low-cardinality slots categorical, tune
     boosted trees by cross-validated RMSE and report held-out error.
+    ``grid`` defaults to ``DEMAND_GRID``; ``STUDY_DEMAND_GRID`` is the
+    original study's preset.
 
     The split is keyed by ``instant``; the tuned pipeline is saved.
     """
@@ -37,8 +41,8 @@ def rental_demand_regression(spark: SparkSession, sf_dir: str, max_categories: i
                             maxCategories=max_categories, handleInvalid="keep")
     gbt = models.boosted_regressor()
     pipeline = Pipeline(stages=[asm, indexer, gbt])
-    grid = models.grid(gbt, **DEMAND_GRID)
-    cv, _, _ = models.cross_validate(pipeline, grid, train,
+    points = models.grid(gbt, **(grid or DEMAND_GRID))
+    cv, _, _ = models.cross_validate(pipeline, points, train,
                                      evaluator=ev.rmse_evaluator(),
                                      folds=folds)
     best = cv.bestModel

@@ -183,3 +183,9 @@ def test_principal_components_match_eigen_decomposition(spark):
         v = vectors[:, j] * (1 if vectors[np.abs(vectors[:, j]).argmax(), j] >= 0 else -1)
         assert abs(got[k]["explained"] - values[j] / len(cols)) < 1e-6
         assert abs(got[k]["loading_radius_mean"] - v[cols.index("radius_mean")]) < 1e-6
+
+
+def test_bank_comparison_with_the_study_grid(spark):
+    rows = bank_models.bank_classifier_comparison(spark, data_dir("sf0.001"), folds=2,
+                                                  boosting_grid=bank_models.STUDY_BOOSTING_GRID).collect()
+    assert len(rows) == 5 and all(0 <= r["auc_test"] <= 1 for r in rows)
