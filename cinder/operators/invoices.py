@@ -9,6 +9,8 @@ and the join only sees one row per customer.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -147,7 +149,7 @@ SELECT s.city AS city,
        count(*) AS n_records,
        sum(i.qty) AS total_qty,
        count(DISTINCT s.userid) AS n_customers
-FROM invoices i, shoppers s
+FROM {invoices} i, {shoppers} s
 WHERE i.custid = s.userid
 GROUP BY s.city
 """
@@ -157,11 +159,14 @@ def city_enrichment(spark: SparkSession, invoices: DataFrame, users: DataFrame)
     """Quantity per user city through SQL over named views.
 
     The comma join carries its key equality in ``WHERE``; Catalyst plans
-    it as an equi-join, not a Cartesian product.
+    it as an equi-join, not a Cartesian product.  View names are unique
+    per call, so concurrent jobs and the user's own tables are untouched.
     """
-    invoices.createOrReplaceTempView("invoices")
-    users.createOrReplaceTempView("shoppers")
-    return spark.sql(CITY_ENRICHMENT_SQL)
+    suffix = uuid.uuid4().hex[:12]
+    names = {"invoices": f"invoices_{suffix}", "shoppers": f"shoppers_{suffix}"}
+    invoices.createOrReplaceTempView(names["invoices"])
+    users.createOrReplaceTempView(names["shoppers"])
+    return spark.sql(CITY_ENRICHMENT_SQL.format(**names))
 
 
 def route_by_validity(records: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ reads every line of the ``people_files`` table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,8 +61,9 @@ def mean_age_stream_sql(spark: SparkSession, drop_dir: str,
                         checkpoint_dir: str | None = None) -> DataFrame:
     """The same running mean stated as SQL over a temporary view of the stream."""
     run = checkpoint_dir or run_folder(spark, "mean_age_stream_sql")
-    ppl.parse_people(dropped_lines(spark, drop_dir)).createOrReplaceTempView("people")
-    totals = spark.sql(ppl.MEAN_AGE_SQL)
+    view = f"people_{uuid.uuid4().hex[:12]}"
+    ppl.parse_people(dropped_lines(spark, drop_dir)).createOrReplaceTempView(view)
+    totals = spark.sql(ppl.MEAN_AGE_SQL.format(people=view))
     runner.drain(runner.start_batches(totals, f"{run}/result", f"{run}/checkpoint"))
     return ppl.with_mean_age(runner.latest_batch(spark, f"{run}/result"))
 

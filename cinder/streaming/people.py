@@ -52,9 +52,10 @@ def with_mean_age(totals: DataFrame) -> DataFrame:
     return totals.select("name", (F.col("sum_age") / F.col("n")).alias("avg_age"), "n")
 
 
+# Running totals per name over a view of parsed people lines.
 MEAN_AGE_SQL = """
 SELECT name, sum(age) AS sum_age, count(*) AS n
-FROM people
+FROM {people}
 WHERE fits AND age > 40
 GROUP BY name
 """
