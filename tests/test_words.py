@@ -129,3 +129,24 @@ def test_memory_sink_and_mode_checks(spark, scratch_dir):
     assert {r["word"]: r["count"] for r in spark.sql("SELECT * FROM word_counts_mem").collect()} == {"a": 2, "b": 1}
     with pytest.raises(AnalysisException):
         runner.start_sink(ops.word_count(stream), "memory", "append", f"{scratch_dir}/ck2")
+
+
+def test_per_batch_counts_reset_between_batches(spark, scratch_dir):
+    import datetime as dt
+    from cinder.streaming import runner
+    from cinder.streaming import words as sw
+    t0 = dt.datetime(2026, 3, 2, 10, 0, 0)
+    drop = f"{scratch_dir}/in"
+    schema = "arrived timestamp, line string"
+    # Lines made up for the test, in two files landing as two micro-batches.
+    spark.createDataFrame([(t0, "a a b")], schema).coalesce(1).write.parquet(drop)
+    spark.createDataFrame([(t0 + dt.timedelta(seconds=7), "a")], schema).coalesce(1).write.mode("append").parquet(drop)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(drop)
+    q = sw.start_per_batch(stream, f"{scratch_dir}/out", f"{scratch_dir}/ck",
+                           lambda b: ops.interval_word_count(b, "arrived", 5))
+    runner.drain(q)
+    stored = runner.all_batches(spark, f"{scratch_dir}/out")
+    assert stored.select("batch_id").distinct().count() == 2
+    got = {(r["batch_start"].second, r["word"]): r["count"]
+           for r in sw.merged_interval_counts(spark, f"{scratch_dir}/out").collect()}
+    assert got == {(0, "a"): 2, (0, "b"): 1, (5, "a"): 1}
