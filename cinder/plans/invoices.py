@@ -15,7 +15,7 @@ from cinder.session import run_folder
 from cinder.sources.files import parquet_write_new
 from cinder.sources.tables import read_table, stream_table
 from cinder.streaming import runner
-from cinder.streaming.invoices import invalid_records, running_average_by_name, with_mean
+from cinder.streaming.invoices import start_invoice_average, with_mean
 
 
 def _records(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -69,11 +69,8 @@ def invoice_stream_average(spark: SparkSession, sf_dir: str,
     """
     run = checkpoint_dir or run_folder(spark, "invoice_stream_average")
     records = stream_table(spark, sf_dir, "invoice_feed")
-    totals = running_average_by_name(records, _shoppers(spark, sf_dir), min_qty=40)
-    result = runner.start_batches(totals, f"{run}/result", f"{run}/checkpoint/result")
-    quarantine = runner.start_files(invalid_records(records), f"{run}/quarantine",
-                                    f"{run}/checkpoint/quarantine")
-    runner.drain(result, quarantine)
+    runner.drain(*start_invoice_average(records, _shoppers(spark, sf_dir), run,
+                                        f"{run}/checkpoint", min_qty=40))
     return with_mean(runner.latest_batch(spark, f"{run}/result"))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cinder.functions.invoice import parse_invoices
 from cinder.operators.relational import BROADCAST_MAX_ROWS, skew_safe_join
+from cinder.streaming import runner
 
 POSITION = ["topic", "partition", "offset"]
 
@@ -68,3 +69,22 @@ def invalid_records(records: DataFrame) -> DataFrame:
     parsed = parse_invoices(records)
     return parsed.where(~F.col("has_quantity")).select(
         *POSITION, "key", "value", "timestamp")
+
+
+def start_invoice_average(records: DataFrame, users: DataFrame, out_dir: str, checkpoint_dir: str,
+                          min_qty: int | None = 40, trigger: dict | None = None,
+                          dedup_delay: str | None = None):
+    """Start the enrichment stream and its quarantine on one source.
+
+    Returns the two running queries: the complete result stored per batch
+    id under ``{out_dir}/result`` and the unparseable records appended to
+    ``{out_dir}/quarantine``.  With a live topic and a processing-time
+    trigger they run until stopped; ``runner.latest_batch`` reads the
+    current result at any time.
+    """
+    totals = running_average_by_name(records, users, min_qty=min_qty, dedup_delay=dedup_delay)
+    result = runner.start_batches(totals, f"{out_dir}/result", f"{checkpoint_dir}/result",
+                                  trigger=trigger)
+    quarantine = runner.start_files(invalid_records(records), f"{out_dir}/quarantine",
+                                    f"{checkpoint_dir}/quarantine", trigger=trigger)
+    return result, quarantine
