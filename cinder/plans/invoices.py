@@ -179,7 +179,7 @@ WITH raw AS (
   SELECT *, CASE WHEN value IS NOT NULL THEN string_split(decode(value), ',') END AS fs
   FROM raw
 ), fields AS (
-  SELECT topic, "partition", "offset", key, value, "timestamp" AS broker_time,
+  SELECT topic, "partition", "offset", key, value, timezone('UTC', "timestamp") AS broker_time,
          CASE WHEN fs IS NULL THEN -1 ELSE len(fs) END AS n_fields,
          trim(fs[1], ' ') AS custid_text, trim(fs[2], ' ') AS productid,
          trim(fs[3], ' ') AS qty_text, trim(fs[4], ' ') AS time_text
@@ -281,7 +281,7 @@ FROM parsed WHERE has_quantity AND event_time IS NOT NULL
 
 TOPIC_BOUNDED_READ_SQL = """
 SELECT DISTINCT ON ("partition", "offset") "partition", "offset", decode(key) AS key,
-       decode(value) AS value, "timestamp"
+       decode(value) AS value, timezone('UTC', "timestamp") AS "timestamp"
 FROM invoice_feed
 """
 
@@ -317,7 +317,7 @@ FROM g GROUP BY topic, "partition"
 INVOICE_EVENT_LAG_SQL = PARSED_INVOICES_SQL + """
 , v AS (
   SELECT broker_time,
-         epoch_us(broker_time) / 1e6 - epoch_us(event_time::TIMESTAMPTZ) / 1e6 AS lag
+         epoch_us(broker_time) / 1e6 - epoch_us(event_time) / 1e6 AS lag
   FROM parsed WHERE has_quantity AND event_time IS NOT NULL
 )
 SELECT date_trunc('hour', broker_time) AS hour_start, count(*)::BIGINT AS n,

@@ -127,8 +127,8 @@ GROUP BY word
 """
 
 TUMBLING_WORD_COUNT_SQL = f"""
-SELECT time_bucket(INTERVAL 10 SECOND, arrived::TIMESTAMP) AS window_start,
-       time_bucket(INTERVAL 10 SECOND, arrived::TIMESTAMP) + INTERVAL 10 SECOND AS window_end,
+SELECT time_bucket(INTERVAL 10 SECOND, timezone('UTC', arrived)) AS window_start,
+       time_bucket(INTERVAL 10 SECOND, timezone('UTC', arrived)) + INTERVAL 10 SECOND AS window_end,
        word, count(*)::BIGINT AS count
 FROM (SELECT arrived, unnest({_TOKENS}) AS word FROM feed_lines WHERE channel = 'socket')
 GROUP BY 1, 2, 3
@@ -136,7 +136,7 @@ GROUP BY 1, 2, 3
 
 SLIDING_WORD_COUNT_SQL = f"""
 WITH t AS (
-  SELECT time_bucket(INTERVAL 5 SECOND, arrived::TIMESTAMP) AS b, unnest({_TOKENS}) AS word
+  SELECT time_bucket(INTERVAL 5 SECOND, timezone('UTC', arrived)) AS b, unnest({_TOKENS}) AS word
   FROM feed_lines WHERE channel = 'socket'
 ), w AS (
   SELECT b AS window_start, word FROM t
@@ -149,7 +149,7 @@ FROM w GROUP BY 1, 2, 3
 """
 
 WORD_COUNT_PER_BATCH_SQL = f"""
-SELECT time_bucket(INTERVAL 5 SECOND, arrived::TIMESTAMP) AS batch_start, word,
+SELECT time_bucket(INTERVAL 5 SECOND, timezone('UTC', arrived)) AS batch_start, word,
        count(*)::BIGINT AS count
 FROM (SELECT arrived, unnest({_TOKENS}) AS word FROM feed_lines WHERE channel = 'wordcount')
 GROUP BY 1, 2
@@ -163,7 +163,7 @@ GROUP BY word
 
 _SENTIMENT = f"""
 WITH c AS (
-  SELECT time_bucket(INTERVAL 5 SECOND, arrived::TIMESTAMP) AS batch_start, word,
+  SELECT time_bucket(INTERVAL 5 SECOND, timezone('UTC', arrived)) AS batch_start, word,
          count(*)::BIGINT AS count
   FROM (SELECT arrived, unnest({_TOKENS}) AS word FROM feed_lines WHERE channel = 'happy_sad')
   GROUP BY 1, 2
