@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -27,8 +28,11 @@ def stream_table(spark: SparkSession, base_dir: str, name: str,
     """
     batch = read_table(spark, base_dir, name)
     path = table_path(base_dir, name)
-    files = batch.inputFiles()
-    single_file = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
+    # One row's source file tells a lone file from a folder without
+    # shipping the table's whole file list to Python.
+    first = batch.select(F.col("_metadata.file_path").alias("f")).limit(1).collect()
+    files = [first[0]["f"]] if first else batch.inputFiles()
+    single_file = bool(files) and all(f.rstrip("/").endswith(f"/{name}.parquet") for f in files)
     reader = spark.readStream.schema(batch.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
