@@ -18,6 +18,25 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+_LAYOUT: dict[str, bool] = {}
+
+
+def is_single_file(spark: SparkSession, base_dir: str, name: str) -> bool:
+    """Whether the table is one Parquet file rather than a folder.
+
+    One row's source file answers this without shipping the table's whole
+    file list to Python; the answer is remembered per path.
+    """
+    path = table_path(base_dir, name)
+    if path not in _LAYOUT:
+        batch = read_table(spark, base_dir, name)
+        first = batch.select(F.col("_metadata.file_path").alias("f")).limit(1).collect()
+        files = [first[0]["f"]] if first else batch.inputFiles()
+        _LAYOUT[path] = bool(files) and all(
+            f.rstrip("/").endswith(f"/{name}.parquet") for f in files)
+    return _LAYOUT[path]
+
+
 def stream_table(spark: SparkSession, base_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """The same table read as a stream of files.
@@ -26,17 +45,11 @@ def stream_table(spark: SparkSession, base_dir: str, name: str,
     single file is streamed through its parent folder, taking only files
     of that name.  Files that appear later become new micro-batches.
     """
-    batch = read_table(spark, base_dir, name)
-    path = table_path(base_dir, name)
-    # One row's source file tells a lone file from a folder without
-    # shipping the table's whole file list to Python.
-    first = batch.select(F.col("_metadata.file_path").alias("f")).limit(1).collect()
-    files = [first[0]["f"]] if first else batch.inputFiles()
-    single_file = bool(files) and all(f.rstrip("/").endswith(f"/{name}.parquet") for f in files)
-    reader = spark.readStream.schema(batch.schema)
+    schema = read_table(spark, base_dir, name).schema
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if single_file:
+    if is_single_file(spark, base_dir, name):
         # A lone file cannot be watched; watch its folder for that name.
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
-    return reader.parquet(path)
+    return reader.parquet(table_path(base_dir, name))
