@@ -27,10 +27,12 @@ from cinder.llm.rows import col, stored
 ORDERINGS = 20
 DIRECTIONS = 8
 BITS = 4
-# Ranges per ordering at least, and ranges on either side that a query sees, as a share of all.
-LEAST_RANGES = 48
+# Share of an ordering that a query sees on either side of its own range.
 WINDOW_SHARE = 1 / 48
+# Vectors in a range: at most as a task can hold, and at least enough that
+# the window of a small table is not a handful of rows.
 RANGE_ROWS = 16_384
+LEAST_RANGE_ROWS = 192
 # Vectors that range bounds are read from.
 SAMPLE_ROWS = 20_000
 # Candidates per query whose exact cosine is computed, for each neighbour wanted.
@@ -65,7 +67,7 @@ class Curves:
 
     def __init__(self, sample: np.ndarray, total: int, orderings: int = ORDERINGS) -> None:
         rng = np.random.default_rng(11)
-        self.ranges = max(LEAST_RANGES, -(-total // RANGE_ROWS))
+        self.ranges = max(-(-total // RANGE_ROWS), min(round(1 / WINDOW_SHARE), total // LEAST_RANGE_ROWS), 1)
         self.reach = max(1, round(self.ranges * WINDOW_SHARE))
         self.directions = rng.normal(size=(orderings, sample.shape[1], min(DIRECTIONS, 64 // BITS)))
         self.shifts = rng.uniform(-0.3, 0.3, size=(orderings, self.directions.shape[2]))
