@@ -13,21 +13,36 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Row bound under which a dimension is shipped whole to every task.
+# Bounds under which a table is shipped whole to every task.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 64_000_000
 
 
-def fits(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
+def _row_bytes(df: DataFrame) -> Column:
+    """About how many bytes a row takes: what its texts and lists hold, eight for any other value."""
+    def size(field: T.StructField) -> Column:
+        column = F.col("`" + field.name.replace("`", "``") + "`")
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            return F.octet_length(column) + 8
+        if isinstance(field.dataType, (T.AtomicType, T.NullType)):
+            return F.lit(8)
+        return F.octet_length(F.to_json(F.struct(column))) + 8
+    return reduce(lambda a, b: a + F.coalesce(b, F.lit(8)), map(size, df.schema.fields), F.lit(0).cast("bigint"))
+
+
+def fits(df: DataFrame, max_rows: int, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows and ``max_bytes`` bytes.
 
     Counting stops after ``max_rows + 1`` rows, so the check is cheap even
     when the table turns out to be large.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    rows, size = (df.select(_row_bytes(df).alias("n")).limit(max_rows + 1)
+                  .agg(F.count(F.lit(1)), F.sum("n")).first())
+    return rows <= max_rows and (size or 0) <= max_bytes
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only when the table is proven small.
+    """Hint a broadcast only when the table is proven small, in rows and bytes.
 
     A larger table is returned unchanged and joins by shuffle, where
     adaptive execution can still switch to a broadcast at run time.
