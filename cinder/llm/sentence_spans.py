@@ -19,7 +19,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinder.llm.rows import col, free_name, map_texts
+from cinder.llm.rows import col, free_name, stored
+from cinder.operators.relational import checked_broadcast
 
 SPAN_SENTENCES = 3
 SPAN_WORDS = 16
@@ -91,8 +92,9 @@ def repeated_sentences(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     plain = docs.select(col(doc_id).alias("doc_id"), col(text).cast("string").alias("text"))
     rows = _span_rows(plain.withColumn("content", F.xxhash64("text")), least_sentences, least_words)
     place = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "content", "at")
-    seen = (rows.groupBy("span").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
-            .filter("n > 1").drop("n"))
+    # Stored, so that the join below deals both sides anew and a span with very many rows is split.
+    seen = stored(rows.groupBy("span").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
+                  .filter("n > 1").drop("n"), "sentence_spans")
     again = rows.join(seen, "span").filter(~place.eqNullSafe(F.col("first")))
     return (again.groupBy("doc_id", "content")
             .agg(F.collect_set(F.struct("at", "size")).alias("runs"))
@@ -111,12 +113,12 @@ def remove_repeated_sentences(docs: DataFrame, doc_id: str = "doc_id", text: str
     texts stay null, texts shorter than a run stay as they are, and every
     row is returned.  Identical rows count as one document.
     """
-    found = repeated_sentences(docs, doc_id, text, least_sentences, least_words)
+    found = stored(repeated_sentences(docs, doc_id, text, least_sentences, least_words), "sentence_spans")
     names = [free_name(docs, n) for n in ("content", "repeated", "row")]
     keyed = docs.withColumn(names[0], F.xxhash64(col(text).cast("string")))
     found = found.select(F.col("doc_id").alias(names[2]), F.col("content").alias("same"),
                          F.col("repeated").alias(names[1]))
-    joined = keyed.join(found, col(doc_id).eqNullSafe(F.col(names[2]))
+    joined = keyed.join(checked_broadcast(found), col(doc_id).eqNullSafe(F.col(names[2]))
                         & (F.col(names[0]) == F.col("same")), "left")
     joined = joined.select(*map(col, docs.columns), names[1])
     return _cut(joined, text, names[1], into)
