@@ -12,7 +12,8 @@ is measured by the effective number of surroundings (the inverse Simpson
 index over the words around a line), which stays near one for the ordinary
 lines of a document that was copied thousands of times.
 
-Everything runs as built-in DataFrame expressions.
+Everything runs as built-in DataFrame expressions.  Texts are shuffled only
+if the leaves or documents concerned are too many to be sent to every task.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinder.llm.rows import col, free_name
+from cinder.llm.rows import col, free_name, stored
+from cinder.operators.relational import checked_broadcast
 
 LEADING_TOKENS = 4
 # Surroundings in which a template must occur, and lines that make a token constant.
@@ -68,11 +70,12 @@ def recurring_templates(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     trimmed line), ``template`` and ``effective`` surroundings."""
     lines = _lines(docs, doc_id, text).withColumn("leaf", _leaf(F.col("line")))
     # A leaf with few surroundings holds no template with many: most lines end here.
-    leaves = (lines.groupBy("leaf", "around").agg(F.lit(1).alias("n")).groupBy("leaf")
-              .agg(F.count(F.lit(1)).alias("different"))
-              .filter(F.col("different") >= least_surroundings).select("leaf"))
-    held = (lines.join(leaves, "leaf", "left_semi")
-            .groupBy("leaf", "line", "around").agg(F.count(F.lit(1)).alias("n")))
+    leaves = stored(
+        lines.groupBy("leaf", "around").agg(F.lit(1).alias("n")).groupBy("leaf")
+        .agg(F.count(F.lit(1)).alias("different"))
+        .filter(F.col("different") >= least_surroundings).select("leaf"), "line_templates")
+    held = stored(lines.join(checked_broadcast(leaves), "leaf", "left_semi")
+                  .groupBy("leaf", "line", "around").agg(F.count(F.lit(1)).alias("n")), "line_templates")
     distinct = held.groupBy("leaf", "line").agg(F.sum("n").alias("n"))
     tokens = distinct.select("leaf", "line", "n", F.posexplode(F.split("line", " ")).alias("at", "token"))
     constant = (tokens.groupBy("leaf", "at", "token").agg(F.sum("n").alias("support"))
@@ -82,7 +85,7 @@ def recurring_templates(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     templates = (tokens.join(constant, ["leaf", "at", "token"], "left")
                  .groupBy("leaf", "line").agg(F.array_sort(F.collect_list(F.struct("at", token.alias("t")))).alias("ts"))
                  .select("leaf", "line", F.array_join("ts.t", " ").alias("template")))
-    fields = F.size(F.split("template", FIELD, -1)) - 1
+    fields = F.size(F.split("template", r"<\*>", -1)) - 1
     constants = F.size(F.split("template", " ")) - fields
     sound = templates.filter(constants >= F.greatest(F.lit(LEAST_TOKENS), fields * CONSTANTS_PER_FIELD))
     found = held.join(sound, ["leaf", "line"]).withColumn("key", F.xxhash64("leaf", "template"))
@@ -102,14 +105,17 @@ def drop_recurring_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     Identical rows count as one document.
     """
     found = recurring_templates(docs, doc_id, text, least_surroundings).select("line_hash").distinct()
-    gone = (_lines(docs, doc_id, text).select("doc_id", "content", "at", F.xxhash64("line").alias("line_hash"))
-            .join(found, "line_hash", "left_semi")
-            .groupBy("doc_id", "content").agg(F.collect_set("at").alias("gone")))
+    found = stored(found, "line_templates")
+    gone = stored(
+        _lines(docs, doc_id, text).select("doc_id", "content", "at", F.xxhash64("line").alias("line_hash"))
+        .join(checked_broadcast(found), "line_hash", "left_semi")
+        .groupBy("doc_id", "content").agg(F.collect_set("at").alias("gone")), "line_templates")
     content, other, drop = (free_name(docs, n) for n in ("content", "other_id", "gone"))
     gone = gone.select(F.col("doc_id").alias(other), F.col("content").alias(content + "2"),
                        F.col("gone").alias(drop))
     joined = (docs.withColumn(content, F.xxhash64(col(text).cast("string")))
-              .join(gone, col(doc_id).eqNullSafe(F.col(other)) & (F.col(content) == F.col(content + "2")), "left"))
+              .join(checked_broadcast(gone), col(doc_id).eqNullSafe(F.col(other))
+                    & (F.col(content) == F.col(content + "2")), "left"))
     split = F.split(col(text), "\n")
     rest = F.array_join(F.filter(split, lambda _, i: ~F.array_contains(drop, i)), "\n")
     return joined.select(
