@@ -77,14 +77,19 @@ def recurring_templates(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     held = stored(lines.join(checked_broadcast(leaves), "leaf", "left_semi")
                   .groupBy("leaf", "line", "around").agg(F.count(F.lit(1)).alias("n")), "line_templates")
     distinct = held.groupBy("leaf", "line").agg(F.sum("n").alias("n"))
-    tokens = distinct.select("leaf", "line", "n", F.posexplode(F.split("line", " ")).alias("at", "token"))
+    # The leading tokens are those of the leaf; only the others need to be compared.
+    others = F.slice(F.split("line", " "), LEADING_TOKENS + 1, F.length("line") + 1)
+    tokens = distinct.select("leaf", "line", "n", F.posexplode_outer(others).alias("at", "token"))
     constant = (tokens.groupBy("leaf", "at", "token").agg(F.sum("n").alias("support"))
                 .filter(F.col("support") >= least_surroundings).drop("support")
                 .withColumn("known", F.lit(True)))
-    token = F.when(F.col("known") & ~F.col("token").rlike("[0-9]"), F.col("token")).otherwise(F.lit(FIELD))
+    token = (F.when(F.col("known") & ~F.col("token").rlike("[0-9]"), F.col("token"))
+             .when(F.col("token").isNotNull(), F.lit(FIELD)))
     templates = (tokens.join(constant, ["leaf", "at", "token"], "left")
                  .groupBy("leaf", "line").agg(F.array_sort(F.collect_list(F.struct("at", token.alias("t")))).alias("ts"))
-                 .select("leaf", "line", F.array_join("ts.t", " ").alias("template")))
+                 .select("leaf", "line", F.array_join(
+                     F.concat(F.array(_masked(F.substring_index("line", " ", LEADING_TOKENS))), "ts.t"), " ")
+                     .alias("template")))
     fields = F.size(F.split("template", r"<\*>", -1)) - 1
     constants = F.size(F.split("template", " ")) - fields
     sound = templates.filter(constants >= F.greatest(F.lit(LEAST_TOKENS), fields * CONSTANTS_PER_FIELD))
