@@ -4,57 +4,59 @@ from pyspark.sql import functions as F
 from cinder.operators import documents as dc
 from cinder.plans.movies import MOVIE_SCHEMA
 
-# A small comedy collection with known answers: eight documents, the first
-# repeated as the last under a new id.
-COMEDIES = [
-    ("a1", "Deyne's World", 1992, "Delhi", ["John", "Joker"], 2.5, (3.0, 1.0, "I love this comedy. Full of good jokes")),
-    ("a2", "See World", 1998, "Fbd", ["Salzsky", "Joker"], 2.5, (5.0, 2.0, "Good movie . Worth Seeing")),
-    ("a3", "The School of Dan Rock", 2003, "Delhi", ["John", "Madaf"], 3.0, (2.5, 1.5, "Not Good movie")),
-    ("a4", "Bill or Ted's Excellent Adventure", 1989, "Fbd", ["Salman", "Ashraf"], 1.5, (3.5, 1.5, "OK. Waste of time")),
-    ("a5", "Double Entry", 2000, "Delhi", ["Anil", "Farhan"], 3.2, (5.0, 3.0, "Good movie. See again but very long.")),
-    ("a6", "De Dana Dldan Entry", 2013, "Fbd", ["Anil", "Sandhya"], 1.8, (5.0, 4.0, "Good movie. Good Acting.")),
-    ("a7", "Ab joke dekhen adventure", 2003, "Delhi", ["Kapoor", "Sridevi", "Asha"], 1.8, (3.0, 1.0, "Bad movie")),
-    ("a8", "Deyne's World", 1992, "Delhi", ["John", "Joker"], 2.5, (3.0, 1.0, "I love this comedy. Full of good jokes")),
+# A collection made up for the test: missing fields, an empty and a null list
+# of actors, an actor named twice, and one document under two ids.
+FILMS = [
+    ("f1", "Quiet Harbour", 1971, "Oslo", ["Ines", "Tor", "Ines"], 1.0, (4.0, 2.0, "calm")),
+    ("f2", "Nine Ladders", 1985, None, ["Tor"], 2.0, (3.0, 3.5, None)),
+    ("f3", "Ladders Again", None, "Oslo", [], None, None),
+    ("f4", "The Glass Tram", 2004, "Lima", None, 4.0, (5.0, 1.0, "long")),
+    ("f5", "Quiet Harbour", 1971, "Oslo", ["Ines", "Tor", "Ines"], 1.0, (4.0, 2.0, "calm")),
+    ("f6", "Tram", 2004, "Lima", ["Bo", "Ines"], 3.0, (2.0, None, "odd")),
 ]
 
 
 @pytest.fixture(scope="module")
 def docs(spark):
-    return spark.createDataFrame(COMEDIES, MOVIE_SCHEMA)
+    return spark.createDataFrame(FILMS, MOVIE_SCHEMA)
+
+
+def ids(df):
+    return sorted(r["_id"] for r in df.collect())
 
 
 def test_counts_and_predicates(docs):
-    assert docs.count() == 8
-    assert dc.docs_count(docs, F.col("year") >= 2000).first()["n_matching"] == 4
-    assert dc.docs_match_element(docs, "actors", "Anil").count() == 2
-    both = dc.docs_match_all(docs, [F.col("year") >= 2000, F.array_contains("actors", "Farhan")])
-    assert [r["name"] for r in both.collect()] == ["Double Entry"]
-    assert dc.docs_match_not_equal(docs, "year", 2003).count() == 6
-    assert [dc.docs_match_regex(docs, "name", p).count() for p in ("ure$", "Dan", "^De.*ld$")] == [2, 2, 2]
+    assert dc.docs_count(docs, F.col("year") >= 1985).first()["n_matching"] == 3
+    assert ids(dc.docs_match_element(docs, "actors", "Ines")) == ["f1", "f5", "f6"]
+    both = dc.docs_match_all(docs, [F.col("year") >= 1985, F.array_contains("actors", "Tor")])
+    assert ids(both) == ["f2"]
+    assert ids(dc.docs_match_not_equal(docs, "year", 2004)) == ["f1", "f2", "f3", "f5"]
+    found = [ids(dc.docs_match_regex(docs, "name", p)) for p in ("Tram$", "adders", "^Tram$")]
+    assert found == [["f4", "f6"], ["f2", "f3"], ["f6"]]
 
 
 def test_edits_and_grouping(docs):
-    assert dc.docs_delete_one(docs, F.col("name") == "Deyne's World").count() == 7
-    assert dc.docs_find_one(docs, F.col("city") == "Fbd").first()["_id"] == "a2"
-    assert dc.docs_group_keys(docs, F.col("year") >= 2000, ["year", "duration"]).count() == 4
-    assert abs(dc.docs_average(docs, "duration").first()[0] - 2.35) < 1e-9
-    assert abs(dc.docs_average(docs, "duration", F.col("year") >= 2000).first()[0] - 2.45) < 1e-9
+    assert ids(dc.docs_delete_one(docs, F.col("name") == "Quiet Harbour")) == ["f2", "f3", "f4", "f5", "f6"]
+    assert dc.docs_find_one(docs, F.col("city") == "Lima").first()["_id"] == "f4"
+    assert dc.docs_group_keys(docs, F.col("year") < 2000, ["year", "duration"]).count() == 2
+    assert dc.docs_average(docs, "duration").first()[0] == pytest.approx(11 / 5)
+    assert dc.docs_average(docs, "duration", F.col("year") == 2004).first()[0] == pytest.approx(3.5)
     per_city = {r["city"]: r["avg_duration"] for r in dc.docs_group_average(docs, "city", "duration").collect()}
-    assert abs(per_city["Delhi"] - 2.6) < 1e-9 and abs(per_city["Fbd"] - 5.8 / 3) < 1e-9
-    longest = dc.docs_argmax(docs, F.col("year") >= 2000, "duration", ["name"]).first()
-    assert longest["name"] == "Double Entry"
+    assert per_city["Oslo"] == pytest.approx(1.0) and per_city["Lima"] == pytest.approx(3.5)
+    assert dc.docs_argmax(docs, F.col("year") > 1980, "duration", ["name"]).first()["name"] == "The Glass Tram"
     assert dc.docs_project(docs, ["name", "length"]).columns == ["_id", "name"]
 
 
 def test_insert_keeps_rejects_and_assigns(spark, docs):
     new = spark.createDataFrame([
-        ("a2", "See World", 1998, None, None, 2.5, None),
-        ("b1", "Fresh One", 2020, "Delhi", ["Anil"], 2.0, None),
+        ("f2", "Taken Id", 1998, None, None, 2.5, None),
+        ("g1", "Given Id", 2020, "Lima", ["Bo"], 2.0, None),
+        ("g2", "Same Id", 2020, None, None, 2.0, None), ("g2", "Same Id, Other Film", 2021, None, None, 1.0, None),
         (None, "No Id", 2021, None, [], 1.0, None)], MOVIE_SCHEMA)
     collection, rejected = dc.docs_insert(spark, docs, new)
     rows = collection.select("_id", "origin").collect()
-    assert [r["_id"] for r in rejected.collect()] == ["a2"]
-    origins = sorted(r["origin"] for r in rows)
-    assert origins.count("existing") == 8 and origins.count("inserted") == 1 and origins.count("assigned") == 1
+    assert ids(rejected) == ["f2", "g2"]
+    assert sorted(r["_id"] for r in rows if r["origin"] == "inserted") == ["g1", "g2"]
+    assert sum(r["origin"] == "existing" for r in rows) == 6
     assigned = [r["_id"] for r in rows if r["origin"] == "assigned"]
-    assert assigned[0] and assigned[0] not in {c[0] for c in COMEDIES}
+    assert len(assigned) == 1 and assigned[0] not in {f[0] for f in FILMS}

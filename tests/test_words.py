@@ -44,13 +44,11 @@ def test_late_aware_runs(spark):
     assert out.where("count <= 0").count() == 0
 
 
-# Sample line sets with known counts.
+# Lines made up for the test, with counts worked out by hand.
 SAMPLES = [
-    (["Good morning. Nice day", "OK bye bye", "Good work", "Good day"],
-     {"Good": 3, "day": 2, "bye": 2, "morning.": 1, "Nice": 1, "OK": 1, "work": 1}),
-    (["this is one line and line"], {"this": 1, "is": 1, "one": 1, "line": 2, "and": 1}),
-    (["all streams lead to kafka", "hello kafka streams", "join kafka summit"],
-     {"all": 1, "lead": 1, "to": 1, "hello": 1, "streams": 2, "join": 1, "kafka": 3, "summit": 1}),
+    (["Fog. Rain later", "rain  rain", "later Fog."], {"Fog.": 2, "Rain": 1, "later": 2, "rain": 2}),
+    (["  seven  blue seven  "], {"seven": 2, "blue": 1}),
+    (["owl fox", "fox hare", "hare hare newt"], {"owl": 1, "fox": 2, "hare": 3, "newt": 1}),
 ]
 
 
@@ -72,7 +70,7 @@ def test_changelog_latest_record_is_current_count(spark, scratch_dir):
     assert records.select("batch_id").distinct().count() == 2
     # The second batch only re-publishes words whose count changed.
     second = {r["key"] for r in records.where("batch_id = 1").collect()}
-    assert second == {"join", "kafka", "summit"}
+    assert second == {"hare", "newt"}
     latest = {r["key"]: int(r["value"]) for r in sw.latest_per_key(spark, f"{scratch_dir}/topic").collect()}
     assert latest == SAMPLES[2][1]
 
