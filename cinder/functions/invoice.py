@@ -75,7 +75,8 @@ def parse_invoices(records: DataFrame, value_col: str = "value",
         "custid": integer_or_null(custid_text, UNSIGNED_DIGITS, types["custid"].simpleString()),
         "productid": field(f, 2).cast(types["productid"]),
         "qty": integer_or_null(qty_text, SIGNED_DIGITS, types["qty"].simpleString()),
-        "event_time": F.try_to_timestamp(time_text, F.lit(EVENT_TIME_FORMAT))
+        "event_time": F.try_to_timestamp(F.concat(time_text, F.lit("+00:00")),
+                                          F.lit(EVENT_TIME_FORMAT + "XXX"))
         .cast(types["event_time"]),
     })
     # Tombstones (null values) fail the first test; any null in the
@@ -88,6 +89,11 @@ def parse_invoices(records: DataFrame, value_col: str = "value",
             .drop("_fields"))
 
 
+def utc_hour(time: Column) -> Column:
+    """The start of the UTC hour that holds ``time``, whatever the session's zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(time) / 3600) * 3600)
+
+
 def distinct_records(records: DataFrame,
                      position: tuple[str, ...] = ("topic", "partition", "offset")) -> DataFrame:
     """One row per topic position: re-captured copies collapse.

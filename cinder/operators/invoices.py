@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cinder.functions.invoice import distinct_records, parse_invoices
+from cinder.functions.invoice import utc_hour, distinct_records, parse_invoices
 from cinder.operators.relational import checked_broadcast
 
 INVALID_TOPIC = "invoice_rejected"
@@ -110,7 +110,7 @@ def top_products_per_hour(invoices: DataFrame, k: int = 5) -> DataFrame:
     Quantities are summed per (hour, product) before ranking, so the window
     sorts one row per product and hour rather than every record.
     """
-    totals = (invoices.groupBy(F.date_trunc("hour", "event_time").alias("hour_start"),
+    totals = (invoices.groupBy(utc_hour(F.col("event_time")).alias("hour_start"),
                                "productid")
               .agg(F.sum("qty").alias("total_qty")))
     order = Window.partitionBy("hour_start").orderBy(F.desc("total_qty"), F.asc("productid"))
@@ -138,7 +138,7 @@ def quantity_quartiles_by_hour(invoices: DataFrame, accuracy: int = 10_000) -> D
     does not grow with the topic; relative rank error is 1/accuracy.
     """
     q = F.percentile_approx("qty", [0.25, 0.5, 0.75], accuracy)
-    return (invoices.groupBy(F.date_trunc("hour", "broker_time").alias("hour_start"))
+    return (invoices.groupBy(utc_hour(F.col("broker_time")).alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
             .select("hour_start", "n", F.col("_q")[0].alias("q25"),
                     F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75")))
@@ -146,7 +146,7 @@ def quantity_quartiles_by_hour(invoices: DataFrame, accuracy: int = 10_000) -> D
 
 CITY_ENRICHMENT_SQL = """
 SELECT s.city AS city,
-       count(*) AS n_records,
+       sum(i.n_records) AS n_records,
        sum(i.qty) AS total_qty,
        count(DISTINCT s.userid) AS n_customers
 FROM {invoices} i, {shoppers} s
@@ -159,14 +159,21 @@ def city_enrichment(spark: SparkSession, invoices: DataFrame, users: DataFrame)
     """Quantity per user city through SQL over named views.
 
     The comma join carries its key equality in ``WHERE``; Catalyst plans
-    it as an equi-join, not a Cartesian product.  View names are unique
-    per call, so concurrent jobs and the user's own tables are untouched.
+    it as an equi-join, not a Cartesian product.  The invoices view holds
+    totals per customer, so a customer with very many records meets the
+    join as one row.  The views have unique names and are dropped once the
+    query is planned.
     """
     suffix = uuid.uuid4().hex[:12]
     names = {"invoices": f"invoices_{suffix}", "shoppers": f"shoppers_{suffix}"}
-    invoices.createOrReplaceTempView(names["invoices"])
+    per_customer = invoices.groupBy("custid").agg(F.count(F.lit(1)).alias("n_records"), F.sum("qty").alias("qty"))
+    per_customer.createOrReplaceTempView(names["invoices"])
     users.createOrReplaceTempView(names["shoppers"])
-    return spark.sql(CITY_ENRICHMENT_SQL.format(**names))
+    try:
+        return spark.sql(CITY_ENRICHMENT_SQL.format(**names))
+    finally:
+        for name in names.values():
+            spark.catalog.dropTempView(name)
 
 
 def route_by_validity(records: DataFrame) -> DataFrame:
@@ -201,7 +208,7 @@ def event_lag(invoices: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
     largest lag in seconds.  This is the evidence for a watermark delay."""
     lag = F.unix_micros("broker_time") / 1e6 - F.unix_micros("event_time") / 1e6
     return (invoices.where(F.col("event_time").isNotNull())
-            .groupBy(F.date_trunc("hour", "broker_time").alias("hour_start"))
+            .groupBy(utc_hour(F.col("broker_time")).alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("n"),
                  F.count_if(lag > late_after_seconds).alias("n_late"),
                  F.avg(lag).alias("mean_lag_seconds"), F.max(lag).alias("max_lag_seconds")))

@@ -46,7 +46,7 @@ def typed_rentals(df: DataFrame) -> DataFrame:
     typed = df.select("instant", "station", day.alias("day"),
                       *[F.col(c).cast("double").alias(c) for c in numeric])
     return typed.withColumns({
-        "hour_start": F.expr("timestampadd(HOUR, CAST(hr AS INT), CAST(day AS TIMESTAMP))"),
+        "hour_start": F.timestamp_seconds(F.unix_date("day") * 86400 + F.col("hr").cast("bigint") * 3600),
         "is_weekend": F.col("weekday").isin(0.0, 6.0),
         "casual_share": F.try_divide(F.col("casual"), F.col("cnt")),
     })

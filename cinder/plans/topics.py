@@ -49,10 +49,11 @@ def archive_to_json(spark: SparkSession, sf_dir: str) -> DataFrame:
     return archive.select("partition", "offset", json_line(fields).alias("json"))
 
 
-def records_to_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+def records_to_text(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
     """Values written as lines of text files, read back and paired with
-    their source positions by matching line counts."""
-    run = run_folder(spark, "records_to_text")
+    their source positions by matching line counts.  A later call with the
+    same ``work_dir`` resumes and writes no record twice."""
+    run = work_dir or run_folder(spark, "records_to_text")
     records = stream_table(spark, sf_dir, "invoice_feed")
     runner.drain(relay.start_text_sink(records, f"{run}/text", f"{run}/checkpoint"))
     written = spark.read.text(f"{run}/text").withColumnRenamed("value", "line")

@@ -23,30 +23,33 @@ def _lines(spark: SparkSession, sf_dir: str, channel: str, stream: bool) -> Data
     return src.where(F.col("channel") == channel)
 
 
-def _complete(spark: SparkSession, job: str, agg: DataFrame) -> DataFrame:
-    run = run_folder(spark, job)
+def _complete(spark: SparkSession, job: str, agg: DataFrame, work_dir: str | None) -> DataFrame:
+    """The complete result of a running count.  ``work_dir`` keeps state and
+    results: a later call with the same folder goes on where this one stopped."""
+    run = work_dir or run_folder(spark, job)
     runner.drain(runner.start_batches(agg, f"{run}/result", f"{run}/checkpoint"))
     return runner.latest_batch(spark, f"{run}/result")
 
 
-def running_word_count(spark: SparkSession, sf_dir: str) -> DataFrame:
+def running_word_count(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
     """Cumulative counts of socket-channel words, complete table each trigger."""
     counts = ops.word_count(_lines(spark, sf_dir, "socket", stream=True))
-    return _complete(spark, "running_word_count", counts).select("word", "count")
+    return _complete(spark, "running_word_count", counts, work_dir).select("word", "count")
 
 
-def tumbling_word_count(spark: SparkSession, sf_dir: str, size: str = "10 seconds") -> DataFrame:
+def tumbling_word_count(spark: SparkSession, sf_dir: str, size: str = "10 seconds",
+                        work_dir: str | None = None) -> DataFrame:
     """Socket-channel word counts in non-overlapping windows of arrival time."""
     counts = ops.windowed_word_count(_lines(spark, sf_dir, "socket", stream=True), "arrived", size)
-    return _complete(spark, "tumbling_word_count", counts)
+    return _complete(spark, "tumbling_word_count", counts, work_dir)
 
 
 def sliding_word_count(spark: SparkSession, sf_dir: str, size: str = "10 seconds",
-                       slide: str = "5 seconds") -> DataFrame:
+                       slide: str = "5 seconds", work_dir: str | None = None) -> DataFrame:
     """Socket-channel word counts in overlapping windows of arrival time."""
     counts = ops.windowed_word_count(_lines(spark, sf_dir, "socket", stream=True), "arrived",
                                      size, slide)
-    return _complete(spark, "sliding_word_count", counts)
+    return _complete(spark, "sliding_word_count", counts, work_dir)
 
 
 def late_aware_word_count(spark: SparkSession, sf_dir: str, size: str = "10 seconds",
@@ -82,9 +85,10 @@ def word_count_per_batch(spark: SparkSession, sf_dir: str, seconds: int = 5) ->
     return sw.merged_interval_counts(spark, f"{run}/batches")
 
 
-def word_count_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Changed running counts published as keyed records; latest per key."""
-    run = run_folder(spark, "word_count_publish")
+def word_count_publish(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Changed running counts published as keyed records; latest per key.
+    A later call with the same ``work_dir`` resumes."""
+    run = work_dir or run_folder(spark, "word_count_publish")
     counts = ops.word_count(_lines(spark, sf_dir, "wordcount", stream=True))
     runner.drain(sw.start_changelog(counts, f"{run}/topic", f"{run}/checkpoint"))
     latest = sw.latest_per_key(spark, f"{run}/topic")

@@ -117,7 +117,7 @@ JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 def json_line(columns: Iterable[str]):
     """The named columns rendered as one JSON object; null fields are omitted."""
-    return F.to_json(F.struct(*columns), {"timestampFormat": JSON_TIMESTAMP_FORMAT})
+    return F.to_json(F.struct(*columns), {"timestampFormat": JSON_TIMESTAMP_FORMAT, "timeZone": "UTC"})
 
 
 def vector_lines_scan(spark: SparkSession, path: str) -> DataFrame:

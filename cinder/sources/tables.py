@@ -18,23 +18,16 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-_LAYOUT: dict[str, bool] = {}
-
-
 def is_single_file(spark: SparkSession, base_dir: str, name: str) -> bool:
     """Whether the table is one Parquet file rather than a folder.
 
     One row's source file answers this without shipping the table's whole
-    file list to Python; the answer is remembered per path.
+    file list to Python.
     """
-    path = table_path(base_dir, name)
-    if path not in _LAYOUT:
-        batch = read_table(spark, base_dir, name)
-        first = batch.select(F.col("_metadata.file_path").alias("f")).limit(1).collect()
-        files = [first[0]["f"]] if first else batch.inputFiles()
-        _LAYOUT[path] = bool(files) and all(
-            f.rstrip("/").endswith(f"/{name}.parquet") for f in files)
-    return _LAYOUT[path]
+    batch = read_table(spark, base_dir, name)
+    first = batch.select(F.col("_metadata.file_path").alias("f")).limit(1).collect()
+    files = [first[0]["f"]] if first else batch.inputFiles()
+    return bool(files) and all(f.rstrip("/").endswith(f"/{name}.parquet") for f in files)
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str,

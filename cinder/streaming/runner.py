@@ -80,10 +80,13 @@ def run_to_end(query: StreamingQuery) -> None:
 
 
 def latest_batch(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The rows of the highest stored batch id: the current complete result."""
+    """The rows of the highest stored batch id: the current complete result.
+
+    The id is looked up first, so the result reads that batch's folder only.
+    """
     stored = spark.read.parquet(out_dir)
-    last = stored.agg(F.max("batch_id").alias("batch_id"))
-    return stored.join(last, "batch_id", "left_semi").drop("batch_id")
+    last = stored.agg(F.max("batch_id")).first()[0]
+    return stored.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
 
 
 def all_batches(spark: SparkSession, out_dir: str) -> DataFrame:
