@@ -144,7 +144,7 @@ def slot_categories(spark: SparkSession, df: DataFrame, slots: Sequence[str],
     that 0.0 always takes index 0.  The maps are model metadata, one entry
     per category.
     """
-    asm = assembler(slots, "__slots", handle_invalid="skip")
+    asm = assembler(slots, "__slots", handle_invalid="error")
     model = VectorIndexer(inputCol="__slots", outputCol="__indexed",
                           maxCategories=max_categories).fit(asm.transform(df))
     rows = [(int(slot), slots[int(slot)], float(value), int(index))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from typing import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -134,16 +134,20 @@ def mode_value(docs: DataFrame, col: str | Column, per_document: bool = False):
 def docs_insert(spark: SparkSession, docs: DataFrame, new: DataFrame):
     """Insert ``new`` into ``docs``.
 
-    Documents with an id already present are rejected; documents without
+    Documents with an id already present are rejected, as are all but one of
+    several new documents with the same id; documents without
     one get a fresh unique id; others keep theirs.  Returns
     ``(collection, rejected)``; ``collection`` has an ``origin`` column
     ('existing', 'inserted' or 'assigned').  Fresh ids come from
     ``uuid()``, so callers must write the result once and read it back
     before using the ids more than once.
     """
-    given = new.where(F.col(ID).isNotNull())
-    rejected = given.join(docs.select(ID), ID, "left_semi")
-    kept = given.join(docs.select(ID), ID, "left_anti").withColumn("origin", F.lit("inserted"))
+    one_of_each = Window.partitionBy(ID).orderBy(F.xxhash64(*new.columns))
+    given = (new.where(F.col(ID).isNotNull()).withColumn("_nth", F.row_number().over(one_of_each))
+             .join(docs.select(ID, F.lit(True).alias("_present")).distinct(), ID, "left"))
+    free = F.col("_present").isNull() & (F.col("_nth") == 1)
+    rejected = given.where(~free).select(*new.columns)
+    kept = given.where(free).select(*new.columns).withColumn("origin", F.lit("inserted"))
     assigned = (new.where(F.col(ID).isNull())
                 .withColumn(ID, F.expr("uuid()")).withColumn("origin", F.lit("assigned")))
     collection = (docs.withColumn("origin", F.lit("existing"))

@@ -100,8 +100,10 @@ def null_counts(df: DataFrame, markers: Sequence[str] = (), nan: bool = False) -
 
 
 def correlation(a: str, b: str) -> Column:
-    """Pearson coefficient; null when either column is constant."""
-    return F.try_divide(F.covar_samp(a, b), F.stddev_samp(a) * F.stddev_samp(b))
+    """Pearson coefficient over rows where both columns have a value; null
+    when either column is constant there."""
+    own = F.stddev_samp(F.when(F.col(b).isNotNull(), F.col(a)))
+    return F.try_divide(F.covar_samp(a, b), own * F.stddev_samp(F.when(F.col(a).isNotNull(), F.col(b))))
 
 
 def correlations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -136,22 +138,23 @@ def column_ranges(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple]:
 
 def equal_width_bin(c: str, lo, hi, bins: int) -> Column:
     """Bin index in [0, bins): the maximum goes to the last bin and a
-    constant column entirely to bin 0."""
+    constant column entirely to bin 0.  A null has no bin."""
     if lo is None or hi is None or hi == lo:
-        return F.lit(0)
+        return F.when(F.col(c).isNotNull(), 0)
     raw = F.floor(F.lit(float(bins)) * (F.col(c) - F.lit(lo)) / F.lit(float(hi - lo)))
-    return F.least(raw, F.lit(bins - 1)).cast("int")
+    return F.when(F.col(c).isNotNull(), F.least(raw, F.lit(bins - 1))).cast("int")
 
 
 def pairwise_profile(df: DataFrame, cols: Sequence[str], bins: int = 10) -> DataFrame:
     """Scatter-matrix data: per ordered pair (a before or equal to b) and
-    per non-empty pair of equal-width bins, the number of rows."""
+    per non-empty pair of equal-width bins, the number of rows.  Rows with a
+    null in either column are left out."""
     ranges = column_ranges(df, cols)
     binned = df.select(*[equal_width_bin(c, *ranges[c], bins).alias(c) for c in cols])
     pairs = [(a, b) for a, b in combinations_with_replacement(cols, 2)]
     arr = F.array(*[F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
                              F.col(a).alias("bin_a"), F.col(b).alias("bin_b")) for a, b in pairs])
-    return (binned.select(F.inline(arr)).groupBy("col_a", "col_b", "bin_a", "bin_b")
+    return (binned.select(F.inline(arr)).dropna().groupBy("col_a", "col_b", "bin_a", "bin_b")
             .agg(F.count(F.lit(1)).alias("n")))
 
 

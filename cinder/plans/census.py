@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinder.operators import profile
+from cinder.operators import profile, sampling
 from cinder.sources.tables import read_table
 
 CATEGORICAL = ("workclass", "education", "marital_status", "occupation", "relationship",
@@ -63,9 +63,17 @@ def census_min_max_scale(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def census_stratified_sample(spark: SparkSession, sf_dir: str,
                              fractions: dict[str, float] | None = None, seed: int = 42) -> DataFrame:
-    """Each row kept with its income class's rate; unlisted classes dropped."""
-    df = census(spark, sf_dir).withColumn("_class", income_class())
-    sample = df.sampleBy("_class", fractions or INCOME_FRACTIONS, seed)
+    """Each row kept with its income class's rate; unlisted classes dropped.
+
+    Identical rows are numbered and every copy has its own draw, so the
+    same rows give the same sample in any order and file layout.
+    """
+    df = census(spark, sf_dir)
+    copies = (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+              .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
+              .withColumn("_class", income_class()))
+    sample = sampling.keyed_sample_by(copies, "_class", fractions or INCOME_FRACTIONS,
+                                      [*df.columns, "_copy"], seed)
     return sample.select("age", "workclass", "education", "hours_per_week", "income")
 
 
