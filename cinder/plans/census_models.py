@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -22,10 +23,8 @@ from cinder.operators import sampling
 from cinder.plans.census import CATEGORICAL, NUMERIC, census, income_class
 from cinder.session import run_folder, shared_folder
 
-# Regularisation and elastic-net mixing tried when tuning the income model.
-TUNING_GRID = {"regParam": (0.01, 0.1), "elasticNetParam": (0.0, 0.5)}
-# The full report grid: regularisation x mixing x iterations (27 points).
-REPORT_GRID = {"regParam": (0.01, 0.1, 1.0), "elasticNetParam": (0.0, 0.5, 1.0),
+# Tried when tuning the income model: regularisation x mixing x iterations (27 points).
+TUNING_GRID = {"regParam": (0.01, 0.1, 1.0), "elasticNetParam": (0.0, 0.5, 1.0),
                "maxIter": (1, 5, 10)}
 SPLIT_SEED = 42
 
@@ -49,7 +48,8 @@ def prepared(df: DataFrame, seed: int = SPLIT_SEED):
     return feats, feats.transform(train), feats.transform(test)
 
 
-def train_income_model(spark: SparkSession, df: DataFrame, run: str, folds: int = 3):
+def train_income_model(spark: SparkSession, df: DataFrame, run: str, folds: int = 5,
+                       grid: dict | None = None):
     """Tune logistic regression by k-fold cross-validation on ROC area,
     refit the best on all training rows and save the whole pipeline.
 
@@ -57,9 +57,9 @@ def train_income_model(spark: SparkSession, df: DataFrame, run: str, folds: int
     ``(metrics, model_path)``.
     """
     feats, tr, te = prepared(df)
-    tr = tr.persist()
-    lr = models.logistic(max_iter=50)
-    cv, _, _ = models.cross_validate(lr, models.grid(lr, **TUNING_GRID), tr, folds=folds)
+    tr = tr.select("label", "features").persist()
+    lr = models.logistic()
+    cv, _, _ = models.cross_validate(lr, models.grid(lr, **(grid or TUNING_GRID)), tr, folds=folds)
     best = cv.bestModel
     PipelineModel(stages=[feats, best]).write().save(f"{run}/model")
     layout = fe.encoding_layout(spark, feats.stages[0], CATEGORICAL, NUMERIC)
@@ -96,19 +96,33 @@ def score_income(model: PipelineModel, df: DataFrame) -> DataFrame:
 
 
 def input_fingerprint(df: DataFrame) -> str:
-    """A key naming the files a table was read from."""
-    return hashlib.sha256("\n".join(sorted(df.inputFiles())).encode()).hexdigest()[:24]
+    """A key for the contents a table was read from: the paths, sizes and
+    modification times of its files, summed up on the executors."""
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    files = df.select(file.alias("file")).distinct()
+    total = files.agg(F.count(F.lit(1)), F.sum(F.col("file").cast("decimal(38,0)")), F.bit_xor("file")).first()
+    return hashlib.sha256(repr(tuple(total)).encode()).hexdigest()[:24]
 
 
 def saved_income_model(spark: SparkSession, df: DataFrame) -> PipelineModel:
-    """The income model saved for these input files, trained and saved
-    first when there is none; an existing model is never overwritten."""
-    folder = shared_folder(spark, "models/census_income", input_fingerprint(df))
+    """The income model saved for these contents, trained and saved first
+    when there is none.
+
+    A model is written to a folder of its own and published last, by a small
+    table that names it, so a half-written one is never loaded.
+    """
+    published = f"{shared_folder(spark, 'models/census_income', input_fingerprint(df))}/published"
     try:
-        return PipelineModel.load(f"{folder}/model")
-    except Exception:
-        _, path = train_income_model(spark, df, folder)
-        return PipelineModel.load(path)
+        known = spark.read.schema("path string").parquet(published).first()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        known = None
+    if known:
+        return PipelineModel.load(known["path"])
+    _, path = train_income_model(spark, df, run_folder(spark, "census_income_model"))
+    spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("append").parquet(published)
+    return PipelineModel.load(path)
 
 
 def census_income_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -137,9 +151,9 @@ def census_feature_encoding(spark: SparkSession, sf_dir: str) -> DataFrame:
 def census_tuning_report(spark: SparkSession, sf_dir: str, folds: int = 5) -> DataFrame:
     """Mean cross-validated ROC area of every point of the 27-point grid."""
     _, tr, _ = prepared(census(spark, sf_dir))
-    tr = tr.persist()
+    tr = tr.select("label", "features").persist()
     lr = models.logistic()
-    points = models.grid(lr, **REPORT_GRID)
+    points = models.grid(lr, **TUNING_GRID)
     _, metrics, best = models.cross_validate(lr, points, tr, folds=folds)
     tr.unpersist()
     rows = [(float(p[lr.regParam]), float(p[lr.elasticNetParam]), int(p[lr.maxIter]),
@@ -153,7 +167,7 @@ def census_scaled_forest(spark: SparkSession, sf_dir: str, trees: int = 100) ->
     run = run_folder(spark, "census_scaled_forest")
     train, test = split(labelled(census(spark, sf_dir)))
     feats = fe.fit_features(train, CATEGORICAL, NUMERIC, scale=True, max_categories=5)
-    tr = feats.transform(train).persist()
+    tr = feats.transform(train).select("label", "features").persist()
     forest = models.forest_classifier(trees=trees, depth=5).fit(tr)
     PipelineModel(stages=[feats, forest]).write().save(f"{run}/model")
     te = feats.transform(test)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +15,7 @@ from cinder.plans.rentals import LEAKING, SLOTS, rentals
 from cinder.session import run_folder
 
 # Boosting grid searched by cross-validation on RMSE: depth x rounds.
-DEMAND_GRID = {"maxDepth": (4, 6), "maxIter": (30,)}
-# The 4-point preset of the original rental study: depth x rounds.
-STUDY_DEMAND_GRID = {"maxDepth": (2, 5), "maxIter": (10, 100)}
+DEMAND_GRID = {"maxDepth": (2, 5), "maxIter": (10, 100)}
 SPLIT_SEED = 42
 
 
@@ -25,8 +23,8 @@ def rental_demand_regression(spark: SparkSession, sf_dir: str, max_categories: i
                              folds: int = 3, grid: dict | None = None) -> DataFrame:
     """Drop leaking columns, mark low-cardinality slots categorical, tune
     boosted trees by cross-validated RMSE and report held-out error.
-    ``grid`` defaults to ``DEMAND_GRID``; ``STUDY_DEMAND_GRID`` is the
-    original study's preset.
+    ``grid`` defaults to ``DEMAND_GRID``.  Slots are indexed once, on the
+    training part; only the booster is tuned.
 
     The split is keyed by ``instant``; the tuned pipeline is saved.
     """
@@ -34,18 +32,19 @@ def rental_demand_regression(spark: SparkSession, sf_dir: str, max_categories: i
     df = rentals(spark, sf_dir).where(F.col("hum").isNotNull())
     train, test = sampling.keyed_split(df, [0.7, 0.3], key_cols=["instant"], seed=SPLIT_SEED)
     train = train.drop(*[c for c in LEAKING if c != "instant"]).withColumn(
-        "label", F.col("cnt").cast("double")).persist()
+        "label", F.col("cnt").cast("double"))
     test = test.withColumn("label", F.col("cnt").cast("double"))
     asm = fe.assembler(list(SLOTS), "slots")
     indexer = VectorIndexer(inputCol="slots", outputCol="features",
                             maxCategories=max_categories, handleInvalid="keep")
+    slots = Pipeline(stages=[asm, indexer]).fit(train)
+    train = slots.transform(train).select("label", "features").persist()
     gbt = models.boosted_regressor()
-    pipeline = Pipeline(stages=[asm, indexer, gbt])
     points = models.grid(gbt, **(grid or DEMAND_GRID))
-    cv, _, _ = models.cross_validate(pipeline, points, train,
+    cv, _, _ = models.cross_validate(gbt, points, train,
                                      evaluator=ev.rmse_evaluator(),
                                      folds=folds)
-    best = cv.bestModel
+    best = PipelineModel(stages=[slots, cv.bestModel])
     best.write().save(f"{run}/model")
     scored = best.transform(test).select("label", "prediction")
     mean_cnt = train.agg(F.avg("label")).first()[0]

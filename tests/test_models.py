@@ -12,7 +12,8 @@ def _metrics(df):
 
 
 def test_bank_comparison_laws(spark):
-    rows = bank_models.bank_classifier_comparison(spark, data_dir("sf0.01")).collect()
+    rows = bank_models.bank_classifier_comparison(
+        spark, data_dir("sf0.01"), folds=2, boosting_grid={"maxDepth": (3,), "maxIter": (5, 10)}).collect()
     assert sorted(r["model"] for r in rows) == sorted(
         ["logistic", "tree", "forest", "boosted", "boosted_tuned"])
     assert len({r["n_test"] for r in rows}) == 1
@@ -57,7 +58,8 @@ def test_claims_regressions_beat_the_mean_on_enough_rows(spark):
 
 
 def test_rental_regression_laws(spark):
-    m = _metrics(rental_models.rental_demand_regression(spark, data_dir("sf0.01")))
+    m = _metrics(rental_models.rental_demand_regression(spark, data_dir("sf0.01"),
+                                                        grid={"maxDepth": (4, 6), "maxIter": (30,)}))
     assert m["rmse_test"] <= 0.6 * m["rmse_mean_baseline"]
 
 
