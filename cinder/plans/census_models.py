@@ -13,6 +13,7 @@ import hashlib
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -148,6 +149,26 @@ def census_feature_encoding(spark: SparkSession, sf_dir: str) -> DataFrame:
     return layout.unionByName(labels)
 
 
+def census_fitted_preparation(spark: SparkSession, sf_dir: str, max_categories: int = 5) -> DataFrame:
+    """Every slot of the fitted preparation: its source and category, the mean
+    and deviation that scaling uses, and whether trees would take it as
+    categorical, having at most ``max_categories`` distinct values."""
+    df = fe.trimmed(census(spark, sf_dir), CATEGORICAL)
+    encoder = fe.fit_encoder(df, CATEGORICAL)
+    encoded = fe.assembler([*fe.vector_names(CATEGORICAL), *NUMERIC]).transform(encoder.transform(df))
+    found = encoded.select(Summarizer.metrics("mean", "std", "min", "max").summary(F.col("features")).alias("s")).first()["s"]
+    distinct = df.agg(*[F.count_distinct(c).alias(c) for c in NUMERIC]).first()
+    rows = []
+    for r in fe.encoding_layout(spark, encoder, CATEGORICAL, NUMERIC).orderBy("slot").collect():
+        slot, source = r["slot"], r["source"]
+        # An encoded slot holds zeros and ones.
+        n = distinct[source] if source in NUMERIC else 1 + int(found["min"][slot] != found["max"][slot])
+        rows.append((slot, source, r["category"], float(found["mean"][slot]), float(found["std"][slot]), n,
+                     n <= max_categories))
+    return spark.createDataFrame(rows, "slot int, source string, category string, mean double, stddev double, "
+                                       "n_values bigint, categorical boolean")
+
+
 def census_tuning_report(spark: SparkSession, sf_dir: str, folds: int = 5) -> DataFrame:
     """Mean cross-validated ROC area of every point of the 27-point grid."""
     _, tr, _ = prepared(census(spark, sf_dir))
@@ -176,3 +197,25 @@ def census_scaled_forest(spark: SparkSession, sf_dir: str, trees: int = 100) ->
                "n_trees": forest.getNumTrees}
     tr.unpersist()
     return ev.metric_rows(spark, metrics)
+
+
+CENSUS_FITTED_PREPARATION_SQL = f"""
+WITH long AS (
+  {" UNION ALL ".join(f"SELECT {i} AS k, '{c}' AS source, trim({c}) AS category FROM census_people"
+                      for i, c in enumerate(CATEGORICAL))}
+), ranked AS (
+  SELECT k, source, category, count(*)::DOUBLE AS m, (SELECT count(*) FROM census_people) AS total,
+         row_number() OVER (PARTITION BY source ORDER BY count(*) DESC, category) AS r,
+         count(*) OVER (PARTITION BY source) AS levels
+  FROM long GROUP BY k, source, category
+), slots AS (
+  SELECT k, r, source, category, m / total AS mean, sqrt(m * (total - m) / total / (total - 1)) AS stddev,
+         2 AS n_values
+  FROM ranked WHERE r < levels
+  {" ".join(f"UNION ALL SELECT {i}, 0, '{c}', NULL, avg({c}), stddev_samp({c}), count(DISTINCT {c}) FROM census_people"
+            for i, c in enumerate(NUMERIC, len(CATEGORICAL)))}
+)
+SELECT (row_number() OVER (ORDER BY k, r) - 1)::INTEGER AS slot, source, category, mean, stddev,
+       n_values::BIGINT AS n_values, n_values <= 5 AS categorical
+FROM slots
+"""

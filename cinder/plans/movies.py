@@ -143,6 +143,15 @@ def longest_movie(spark: SparkSession, sf_dir: str, min_year: int = 2000) -> Dat
                           ["name", "duration"])
 
 
+def actor_filmography(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per actor the number of documents that list them, their first and last
+    year and the mean duration.  Names are compared exactly."""
+    listed = _docs(spark, sf_dir).select("year", "duration", F.explode(F.array_distinct("actors")).alias("actor"))
+    return listed.where(F.col("actor").isNotNull()).groupBy("actor").agg(
+        F.count(F.lit(1)).alias("n_movies"), F.min("year").alias("first_year"), F.max("year").alias("last_year"),
+        F.avg("duration").alias("avg_duration"))
+
+
 def movie_rating_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Flagged documents, written to a quarantine table and read back."""
     path = f"{run_folder(spark, 'movie_rating_checks')}/quarantine"
@@ -265,3 +274,10 @@ SELECT * FROM (
 COLLECTION_CATALOG_SQL = """
 SELECT 'movies' AS database, 'comedy' AS table_name, count(*)::BIGINT AS n_rows FROM movie_docs
 """
+
+ACTOR_FILMOGRAPHY_SQL = """
+SELECT actor, count(*)::BIGINT AS n_movies, min(year) AS first_year, max(year) AS last_year,
+       avg(duration) AS avg_duration
+FROM (SELECT unnest(list_distinct(actors)) AS actor, year, duration FROM movie_docs)
+WHERE actor IS NOT NULL GROUP BY actor
+"""

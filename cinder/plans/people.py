@@ -88,6 +88,26 @@ def publish_lines(spark: SparkSession, drop_dir: str, checkpoint_dir: str | None
         "file_name", "line_no", F.col("value").cast("string").alias("value"))
 
 
+def file_ledger(spark: SparkSession, drop_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Good and bad lines of every people file, counted as files arrive.
+
+    ``drop_dir`` holds text files of ``name;age`` lines in one folder
+    ``file_name=...`` per people file; lines appended later come as further
+    files there.  Bad lines go to a quarantine table.  A later call with the
+    same ``work_dir`` reads only files that are new.
+    """
+    run = work_dir or run_folder(spark, "file_ledger")
+    lines = (spark.readStream.schema("value string, file_name string").option("lineSep", "\n").text(drop_dir))
+    people = ppl.parse_people(lines, "value")
+    counts = people.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.count_if("fits").alias("n_good"), F.count_if(~F.col("fits")).alias("n_bad"),
+        F.max(F.when(F.col("fits"), F.col("age"))).alias("max_age"))
+    bad = people.where(~F.col("fits")).select("file_name", "value")
+    runner.drain(runner.start_batches(counts, f"{run}/result", f"{run}/checkpoint/result"),
+                 runner.start_files(bad, f"{run}/quarantine", f"{run}/checkpoint/quarantine"))
+    return runner.latest_batch(spark, f"{run}/result")
+
+
 PARSED_PEOPLE_SQL = """
 WITH p AS (
   SELECT *, string_split(line, ';') AS parts FROM people_files

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinder.ml import features
-from cinder.operators import profile
+from cinder.operators import profile, sampling
 from cinder.session import run_folder
 from cinder.sources.tables import read_table
 
@@ -67,6 +67,43 @@ def rental_slot_categories(spark: SparkSession, sf_dir: str, max_categories: int
     return features.slot_categories(spark, df, SLOTS, max_categories)
 
 
+def rental_row_sample(spark: SparkSession, sf_dir: str, fraction: float = 0.6, seed: int = 42) -> DataFrame:
+    """A random sample of the rentals with their numeric columns.  A row's
+    fate depends on its ``instant`` and the seed alone."""
+    df = rentals(spark, sf_dir)
+    numeric = [name for name, kind in df.dtypes if kind in ("int", "double")]
+    return sampling.keyed_sample(df, fraction, ["instant"], seed).select("instant", *numeric)
+
+
+def rental_missing_hours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Runs of hours without a row, between the first and last hour of each station.
+
+    Rows without a readable day or an hour of 0 to 23 are ignored.  Hours are
+    made distinct first, so a station's window holds at most its calendar.
+    """
+    day = F.when(F.col("dteday").rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(F.col("dteday"), DATE_FORMAT))
+    present = (rentals(spark, sf_dir).where(F.col("hr").between(0, 23) & F.col("station").isNotNull())
+               .select("station", (F.unix_date(day).cast("bigint") * 24 + F.col("hr")).alias("hour"))
+               .dropna().distinct())
+    before = F.lag("hour").over(Window.partitionBy("station").orderBy("hour"))
+    return (present.withColumn("before", before).where(F.col("hour") > F.col("before") + 1)
+            .select("station", F.timestamp_seconds((F.col("before") + 1) * 3600).alias("gap_start"),
+                    F.timestamp_seconds((F.col("hour") - 1) * 3600).alias("gap_end"),
+                    (F.col("hour") - F.col("before") - 1).alias("n_hours")))
+
+
+RENTAL_MISSING_HOURS_SQL = """
+WITH present AS (
+  SELECT DISTINCT station, try_strptime(dteday, '%Y-%m-%d') + hr * INTERVAL 1 HOUR AS h
+  FROM rental_hours WHERE hr BETWEEN 0 AND 23 AND try_strptime(dteday, '%Y-%m-%d') IS NOT NULL
+), steps AS (
+  SELECT station, h, lag(h) OVER (PARTITION BY station ORDER BY h) AS before FROM present
+)
+SELECT station, before + INTERVAL 1 HOUR AS gap_start, h - INTERVAL 1 HOUR AS gap_end,
+       (date_diff('hour', before, h) - 1)::BIGINT AS n_hours
+FROM steps WHERE h > before + INTERVAL 1 HOUR
+"""
+
 RENTAL_HOURLY_PROFILE_SQL = """
 SELECT hr, workingday, count(*)::BIGINT AS n, avg(cnt) AS avg_cnt, avg(casual) AS avg_casual,
        avg(registered) AS avg_registered, avg(temp) AS avg_temp
@@ -98,3 +135,10 @@ RENTAL_SLOT_CATEGORIES_SQL = " UNION ALL ".join(
       FROM (SELECT DISTINCT {c}::DOUBLE AS v FROM rental_hours WHERE hum IS NOT NULL))
     WHERE k <= 4"""
     for i, c in enumerate(SLOTS))
+
+RENTAL_ROW_SAMPLE_SQL = """
+SELECT instant, station, season, yr, mnth, hr, holiday, weekday, workingday, weathersit,
+       temp, atemp, hum, windspeed, casual, registered, cnt
+FROM rental_hours
+WHERE ('0x' || substr(md5(instant::VARCHAR || ':42'), 1, 8))::BIGINT / 4294967296.0 < 0.6
+"""

@@ -117,6 +117,19 @@ def sentiment_leaders(spark: SparkSession, sf_dir: str, k: int = 5) -> DataFrame
     return ops.leaders(_sentiment_rows(spark, sf_dir, "sentiment_leaders"), k)
 
 
+def lexicon_usage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every lexicon entry with its uses in the happy and sad lines, and the
+    lines that use it; unused entries have zeros."""
+    tokens = F.split("line", " ")
+    used = F.concat(F.transform(tokens, lambda t: F.struct(t.alias("word"), F.lit(1).alias("use"), F.lit(0).alias("line"))),
+                    F.transform(F.array_distinct(tokens),
+                                lambda t: F.struct(t.alias("word"), F.lit(0).alias("use"), F.lit(1).alias("line"))))
+    counts = (_lines(spark, sf_dir, "happy_sad", stream=False).select(F.inline(used)).where("word != ''")
+              .groupBy("word").agg(F.sum("use").alias("n_uses"), F.sum("line").alias("n_lines")))
+    entries = read_table(spark, sf_dir, "sentiment_lexicon").select("word", "score").distinct()
+    return entries.join(counts, "word", "left").na.fill(0, ["n_uses", "n_lines"])
+
+
 def line_word_statistics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Lines, tokens, distinct words, empty and repeated lines per channel."""
     return ops.line_statistics(read_table(spark, sf_dir, "feed_lines"))
@@ -210,3 +223,14 @@ SELECT base.channel, n_lines, n_null, n_empty, n_tokens,
        coalesce(n_repeated_lines, 0)::BIGINT AS n_repeated_lines
 FROM base LEFT JOIN dw USING (channel) LEFT JOIN rep USING (channel)
 """
+
+LEXICON_USAGE_SQL = """
+WITH lines AS (
+  SELECT row_number() OVER () AS k, string_split(line, ' ') AS tokens FROM feed_lines WHERE channel = 'happy_sad'
+), used AS (
+  SELECT token, count(*) AS n_uses, count(DISTINCT k) AS n_lines
+  FROM (SELECT k, unnest(tokens) AS token FROM lines) GROUP BY token
+)
+SELECT word, score, coalesce(n_uses, 0)::BIGINT AS n_uses, coalesce(n_lines, 0)::BIGINT AS n_lines
+FROM (SELECT DISTINCT word, score FROM sentiment_lexicon) LEFT JOIN used ON token = word AND word <> ''
+"""

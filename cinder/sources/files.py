@@ -7,7 +7,7 @@ exists, so a derived table is never overwritten by accident.
 
 from __future__ import annotations
 
-from typing import Iterable, Mapping
+from typing import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -126,13 +126,3 @@ def vector_lines_scan(spark: SparkSession, path: str) -> DataFrame:
     numbers = F.transform(F.split(F.trim(F.col("value")), r"\s+"),
                           lambda s: s.try_cast("double"))
     return spark.read.text(path).select(array_to_vector(numbers).alias("features"))
-
-
-def image_scan(spark: SparkSession, dirs_by_label: Mapping[int, str]) -> DataFrame:
-    """Decode the images of each folder and tag them with the folder's label."""
-    parts = [spark.read.format("image").option("dropInvalid", True).load(d)
-             .withColumn("label", F.lit(label)) for label, d in dirs_by_label.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
