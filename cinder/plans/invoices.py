@@ -16,6 +16,7 @@ from cinder.sources.files import parquet_write_new
 from cinder.sources.tables import read_table, stream_table
 from cinder.streaming import runner
 from cinder.streaming.invoices import start_invoice_average, with_mean
+from cinder.streaming.relay import start_routed
 
 
 def _records(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -30,20 +31,16 @@ def invoice_parse(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Typed invoice rows; valid ones stored as a table, the rest quarantined
     with their raw value.  Returns both tables read back as one.
 
-    The parsed, de-duplicated records are persisted once, so the two
-    writes share one scan and one shuffle.
+    One write puts both in folders of their own, ``valid=true`` and
+    ``valid=false``, so nothing is cached or parsed twice.
     """
     run = run_folder(spark, "invoice_parse")
     typed_cols = ["partition", "offset", "key_text", "custid", "productid", "qty",
                   "event_time", "broker_time", "valid"]
     parsed = inv.parsed_records(_records(spark, sf_dir)).select(
-        *typed_cols, F.col("value").alias("raw_value")).persist()
-    parsed.where("valid").select(*typed_cols).write.parquet(f"{run}/valid")
-    parsed.where("not valid").write.parquet(f"{run}/quarantine")
-    parsed.unpersist()
-    valid = spark.read.parquet(f"{run}/valid")
-    rejected = spark.read.parquet(f"{run}/quarantine").drop("raw_value")
-    return valid.unionByName(rejected)
+        *typed_cols, F.when(~F.col("valid"), F.col("value")).alias("raw_value"))
+    parsed.write.partitionBy("valid").parquet(run)
+    return spark.read.schema(parsed.schema).parquet(run).select(*typed_cols)
 
 
 def invoice_average_all(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -144,9 +141,14 @@ def invoice_event_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
     return inv.event_lag(inv.valid_invoices(_records(spark, sf_dir), require_time=True))
 
 
-def topic_route_by_validity(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every record with the topic it belongs to: parsed or rejected."""
-    return inv.route_by_validity(_records(spark, sf_dir))
+def topic_route_by_validity(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Every record streamed to the topic that its row names, parsed or
+    rejected, and read back from there.  A later call with the same
+    ``work_dir`` resumes."""
+    run = work_dir or run_folder(spark, "topic_route_by_validity")
+    routed = inv.route_by_validity(stream_table(spark, sf_dir, "invoice_feed"))
+    runner.drain(start_routed(routed, f"{run}/topics", f"{run}/checkpoint"))
+    return spark.read.schema(routed.schema).parquet(f"{run}/topics").select(*routed.columns)
 
 
 def shopper_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
