@@ -4,14 +4,16 @@ Every run of several consecutive sentences is hashed, runs are joined over
 all documents, and the sentences of every occurrence but the first are cut.
 A run starts at each sentence and takes the following ones until it has
 enough sentences and words, so runs of very short sentences, which recur by
-chance, never count.  Long stretches without an end mark are parted every
-few words, counted from their start, so copies are parted alike.
+chance, never count.  Long stretches without an end mark are parted after
+words that a hash picks, so a passage is parted alike whatever stands before
+it, and an edited word only disturbs the parts around it.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +26,13 @@ from cinder.operators.relational import checked_broadcast
 
 SPAN_SENTENCES = 3
 SPAN_WORDS = 16
+# Longer sentences are parted after one word in PART_EVERY, at the latest after this many.
 SENTENCE_WORDS = 12
+PART_EVERY = 8
 
 # A sentence ends at an end mark before white space, or at a line break.
 _SENTENCE = re.compile(rb"[^\n]*?(?:[.!?]+(?=\s)|\n|$)\s*")
+_WORD = re.compile(rb"\s*\S+\s*")
 
 
 def sentences(text: bytes | None) -> tuple[list[bytes], np.ndarray]:
@@ -35,15 +40,19 @@ def sentences(text: bytes | None) -> tuple[list[bytes], np.ndarray]:
     pieces: list[bytes] = []
     sizes: list[int] = []
     for piece in _SENTENCE.findall(text or b""):
-        words = len(piece.split())
-        if words <= SENTENCE_WORDS:
+        words = piece.split()
+        if len(words) <= SENTENCE_WORDS:
             if piece:
                 pieces.append(piece)
-                sizes.append(words)
+                sizes.append(len(words))
             continue
-        for part in re.findall(rb"\s*(?:\S+\s*){1,%d}" % SENTENCE_WORDS, piece):
-            pieces.append(part)
-            sizes.append(len(part.split()))
+        whole, start = _WORD.findall(piece), 0
+        for cut in [*(i for i, word in enumerate(words, 1) if crc32(word) % PART_EVERY == 0), len(words)]:
+            while start < cut:
+                end = min(start + SENTENCE_WORDS, cut)
+                pieces.append(b"".join(whole[start:end]))
+                sizes.append(end - start)
+                start = end
     return pieces, np.array(sizes, np.int64)
 
 

@@ -84,3 +84,11 @@ def test_passage_removal_of_odd_rows(spark):
     changed = cleaned.drop("cut").exceptAll(docs).collect()
     assert [r["doc_id"] for r in changed] == [5]  # thirty thousand times the same word
     assert remove_repeated_sentences(docs.limit(0)).count() == 0
+
+
+def test_long_stretches_are_parted_alike_after_an_edit():
+    words = [w.strip(".,") for w in prose(random.Random(8), 60).lower().split()][:300]
+    edited = [*words[:40], "inserted", *words[40:150], *words[151:]]
+    parts, others = ([b" ".join(p.split()) for p in sentences(" ".join(w).encode())[0]] for w in (words, edited))
+    kept = sum(len(p.split()) for p in set(parts) & set(others))
+    assert kept > len(words) * 2 / 3
