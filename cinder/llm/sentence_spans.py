@@ -31,7 +31,7 @@ SENTENCE_WORDS = 12
 PART_EVERY = 8
 
 # A sentence ends at an end mark before white space, or at a line break.
-_SENTENCE = re.compile(rb"[^\n]*?(?:[.!?]+(?=\s)|\n|$)\s*")
+_SENTENCE = re.compile(rb"[^\n.!?]*+(?:[.!?]++(?!\s)[^\n.!?]*+)*+(?:[.!?]++|\n|$)\s*")
 _WORD = re.compile(rb"\s*\S+\s*")
 
 
