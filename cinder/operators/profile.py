@@ -3,7 +3,8 @@
 Wide profiles are computed in one aggregate pass over the table (one
 partial aggregate per task, one small final merge) and only then
 reshaped into one row per column with ``stack``.  Nothing is collected
-except single summary rows.
+except single summary rows.  Exact quantiles need the values in order and
+take several passes.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cinder.operators.relational import NUMERIC_TYPES
+from cinder.session import run_folder
 
 
 def _is_numeric(df: DataFrame, c: str) -> bool:
@@ -114,19 +116,55 @@ def correlations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return _stack(wide, [], rows, ["col_a", "col_b", "corr"])
 
 
-def quartiles(df: DataFrame, cols: Sequence[str], exact: bool = True,
-              accuracy: int = 10_000) -> DataFrame:
-    """25/50/75% points (linear interpolation when exact), mean and deviation."""
-    probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    aggs = []
-    for c in cols:
-        q = F.percentile(c, probs) if exact else F.percentile_approx(c, [0.25, 0.5, 0.75], accuracy)
-        aggs += [q.alias(f"{c}__q"), F.avg(c).alias(f"{c}__mean"), F.stddev_samp(c).alias(f"{c}__sd")]
-    wide = df.agg(*aggs)
-    rows = [[F.lit(c), F.col(f"{c}__q")[0].cast("double"), F.col(f"{c}__q")[1].cast("double"),
-             F.col(f"{c}__q")[2].cast("double"), F.col(f"{c}__mean"), F.col(f"{c}__sd")]
-            for c in cols]
-    return _stack(wide, [], rows, ["column", "q25", "q50", "q75", "mean", "stddev"])
+def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> DataFrame:
+    """``column, q``: the quantiles of each column's values at ``probs``, with
+    linear interpolation.  A column without values has no row.
+
+    Distinct values are counted and laid out in order over all tasks.  The
+    sizes of these ranges tell which of them hold the wanted ranks, and only
+    rows of those are numbered, so no task sees a whole column.
+    """
+    spark, folder = df.sparkSession, run_folder(df.sparkSession, "quantiles")
+    values = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value"))
+                       for c in cols])
+    # Written once: the number of a range must not change between the steps below.
+    (df.select(F.inline(values)).where(F.col("value").isNotNull())
+     .groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+     .repartitionByRange("column", "value").withColumn("range", F.spark_partition_id())
+     .write.parquet(folder))
+    counted = spark.read.schema("column string, value double, n bigint, range int").parquet(folder)
+
+    by_column = Window.partitionBy("column")
+    ranges = (counted.groupBy("column", "range").agg(F.sum("n").alias("size"))
+              .withColumn("end", F.sum("size").over(by_column.orderBy("range")))
+              .withColumn("start", F.col("end") - F.col("size"))
+              .withColumn("total", F.sum("size").over(by_column)))
+    places = [F.lit(float(p)) * (F.col("total") - 1) for p in probs]
+    ranks = F.array_distinct(F.array(*[side(place) for place in places for side in (F.floor, F.ceil)]))
+    wanted = (ranges.withColumn("ranks", F.filter(ranks, lambda k: (k >= F.col("start")) & (k < F.col("end"))))
+              .where(F.size("ranks") > 0).select("column", "range", "start", "total", "ranks"))
+
+    end = F.col("start") + F.sum("n").over(Window.partitionBy("column", "range").orderBy("value"))
+    found = (counted.join(F.broadcast(wanted), ["column", "range"]).withColumn("end", end)
+             .select("column", "total", "value", F.explode(F.filter(
+                 "ranks", lambda k: (k >= F.col("end") - F.col("n")) & (k < F.col("end")))).alias("rank"))
+             .groupBy("column", "total")
+             .agg(F.map_from_entries(F.collect_list(F.struct("rank", "value"))).alias("at")))
+    low, high = ([F.col("at")[side(place)] for place in places] for side in (F.floor, F.ceil))
+    return found.select("column", F.array(*[
+        a + (b - a) * (place - F.floor(place)) for a, b, place in zip(low, high, places)]).alias("q"))
+
+
+def quartiles(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Exact 25/50/75% points, mean and sample deviation of each column."""
+    wide = df.agg(*[f(c).alias(f"{c}__{name}") for c in cols
+                    for name, f in (("mean", F.avg), ("sd", F.stddev_samp))])
+    moments = _stack(wide, [], [[F.lit(c), F.col(f"{c}__mean"), F.col(f"{c}__sd")] for c in cols],
+                     ["column", "mean", "stddev"])
+    points = exact_quantiles(df, cols, (0.25, 0.5, 0.75))
+    return moments.join(points, "column", "left").select(
+        "column", *[F.col("q")[i].alias(name) for i, name in enumerate(("q25", "q50", "q75"))],
+        "mean", "stddev")
 
 
 def column_ranges(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple]:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cinder.ml import evaluation as ev
 from cinder.ml import features as fe
 from cinder.ml import models
-from cinder.operators import sampling
+from cinder.operators import profile, sampling
 from cinder.operators.relational import match_written
 from cinder.plans.tumors import measurement_columns, tumors
 from cinder.session import run_folder
@@ -170,12 +170,11 @@ NB_COLUMNS = ("radius_mean", "texture_mean", "smoothness_mean")
 def quartile_bins(df: DataFrame, cols) -> DataFrame:
     """Each column cut at its three exact quartiles into bins 0-3; a value
     equal to a cut goes to the upper bin."""
-    probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    cuts = df.agg(*[F.percentile(c, probs).alias(c) for c in cols]).first()
+    cuts = {r["column"]: r["q"] for r in profile.exact_quantiles(df, cols, (0.25, 0.5, 0.75)).collect()}
     out = df
     for c in cols:
-        q = cuts[c]
-        out = out.withColumn(f"{c}_bin", sum((F.col(c) >= F.lit(float(x))).cast("int") for x in q))
+        out = out.withColumn(f"{c}_bin", sum(((F.col(c) >= F.lit(x)).cast("int") for x in cuts.get(c, ())),
+                                             F.lit(0)))
     return out
 
 
