@@ -1,9 +1,9 @@
 """Case-insensitive word search over text fields of documents.
 
 A term is a maximal run of Unicode letters or digits, lower-cased; there
-is no stemming and no stop-word list.  Tokenising, matching and scoring
-are built-in array expressions evaluated per document, so they need no
-shuffle; only the postings table and document frequencies aggregate.
+is no stemming and no stop-word list.  Documents are tokenised once, for a
+stored index: postings in order of term, and the length of every document.
+A search reads the postings of its own terms only.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import math
 from typing import Sequence
 
 import regex
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Pattern of one term: a maximal run of Unicode letters or digits.
@@ -50,65 +50,76 @@ def text_index(docs: DataFrame, id_col: str, fields: Sequence[str]) -> DataFrame
             .select("term", id_col, "field", "tf"))
 
 
-def search_any(docs: DataFrame, id_col: str, fields: Sequence[str],
-               query: Sequence[str]) -> DataFrame:
-    """Documents holding any query term in any of the fields."""
-    wanted = F.array(*[F.lit(t) for t in query_terms(query)])
-    hit = F.lit(False)
-    for f in fields:
-        hit = hit | F.coalesce(F.arrays_overlap(terms(F.col(f)), wanted), F.lit(False))
-    return docs.where(hit)
+def document_lengths(docs: DataFrame, id_col: str, fields: Sequence[str]) -> DataFrame:
+    """Terms of every document over all fields, as ``n_terms``."""
+    sizes = [F.coalesce(F.array_size(terms(F.col(f))), F.lit(0)) for f in fields]
+    return docs.select(id_col, sum(sizes, F.lit(0)).alias("n_terms"))
+
+
+def write_index(docs: DataFrame, id_col: str, fields: Sequence[str], folder: str) -> None:
+    """Write postings and document lengths to a new folder.
+
+    Postings are laid out in order of term, so a search skips the files and
+    row groups without its terms; a very frequent term spans several files.
+    """
+    (text_index(docs, id_col, fields).repartitionByRange("term", id_col)
+     .sortWithinPartitions("term", id_col).write.parquet(f"{folder}/postings"))
+    document_lengths(docs, id_col, fields).write.parquet(f"{folder}/lengths")
 
 
-def search_phrase(docs: DataFrame, fields: Sequence[str], phrase: str) -> DataFrame:
+def postings(spark: SparkSession, folder: str) -> DataFrame:
+    """The postings of a written index."""
+    return spark.read.parquet(f"{folder}/postings")
+
+
+def search_any(docs: DataFrame, id_col: str, index: str, query: str | Sequence[str]) -> DataFrame:
+    """Documents holding any query term in any indexed field."""
+    hits = postings(docs.sparkSession, index).where(F.col("term").isin(query_terms(query)))
+    return docs.join(hits, id_col, "left_semi")
+
+
+def search_phrase(docs: DataFrame, id_col: str, fields: Sequence[str], index: str,
+                  phrase: str) -> DataFrame:
     """Documents where the phrase's terms appear consecutively within one field.
 
-    Terms never contain blanks, so joining a field's terms with single
-    blanks and padding both ends turns adjacency into a substring test.
+    Only documents with all of its terms in one field are looked at.  Terms
+    never contain blanks, so joining a field's terms with single blanks and
+    padding both ends turns adjacency into a substring test.
     """
-    needle = " " + " ".join(query_terms(phrase)) + " "
+    words = [t.lower() for t in regex.findall(TERM_PATTERN, phrase)]
+    whole = (postings(docs.sparkSession, index).where(F.col("term").isin(words))
+             .groupBy(id_col, "field").count().where(F.col("count") == len(set(words))))
+    needle = " " + " ".join(words) + " "
     hit = F.lit(False)
     for f in fields:
         padded = F.concat(F.lit(" "), F.array_join(terms(F.col(f)), " "), F.lit(" "))
         hit = hit | F.coalesce(padded.contains(needle), F.lit(False))
-    return docs.where(hit)
-
-
-def _equals(term: str):
-    return lambda x: x == F.lit(term)
+    return docs.join(whole, id_col, "left_semi").where(hit)
 
 
-def bm25_top_k(docs: DataFrame, id_col: str, text: Column, query: Sequence[str],
+def bm25_top_k(docs: DataFrame, id_col: str, index: str, query: str | Sequence[str],
                k: int = 10, k1: float = 1.2, b: float = 0.75) -> DataFrame:
-    """The ``k`` documents with the highest BM25 score for the query terms.
+    """The ``k`` documents with the highest BM25 score for the query terms,
+    over all indexed fields together, with their ``rank`` and ``score``.
 
-    Collection statistics (N, mean length, document frequency of each
-    query term) come from one aggregate row.  Scoring is a per-document
-    expression, and the top ``k`` are taken without a total sort.
+    Collection statistics come as one row from the document lengths and one
+    from the postings of the query terms.  The top ``k`` are taken without a
+    total sort and then looked up in ``docs``.
     """
-    qterms = query_terms(query)
-    tokens = docs.select("*", terms(text).alias("_tokens"))
-    tf_cols = {t: F.size(F.filter(F.col("_tokens"), _equals(t))) for t in qterms}
-    scored_input = tokens.select("*", F.size("_tokens").alias("_dl"),
-                                 *[c.alias(f"_tf{i}") for i, c in enumerate(tf_cols.values())])
-    stats = scored_input.agg(
-        F.count(F.lit(1)).alias("n"), F.avg("_dl").alias("avgdl"),
-        *[F.count_if(F.col(f"_tf{i}") > 0).alias(f"df{i}") for i in range(len(qterms))]
-    ).collect()[0]
-    n, avgdl = stats["n"], stats["avgdl"] or 0.0
+    spark, words = docs.sparkSession, query_terms(query)
+    lengths = spark.read.parquet(f"{index}/lengths")
+    hits = (postings(spark, index).where(F.col("term").isin(words)).groupBy(id_col)
+            .agg(F.count("tf").alias("n_hits"),
+                 *[F.sum(F.when(F.col("term") == t, F.col("tf"))).alias(f"tf{i}") for i, t in enumerate(words)]))
+    n, mean_length = lengths.agg(F.count(F.lit(1)), F.avg("n_terms")).first()
+    holding = hits.agg(F.count(F.lit(1)), *[F.count(f"tf{i}") for i in range(len(words))]).first()[1:]
+    norm = k1 * (1 - b + b * F.col("n_terms") / F.lit(mean_length or 1.0))
     score = F.lit(0.0)
-    for i in range(len(qterms)):
-        df_t = stats[f"df{i}"]
-        idf = float(math.log(1 + (n - df_t + 0.5) / (df_t + 0.5)))
-        tf = F.col(f"_tf{i}").cast("double")
-        norm = F.lit(k1) * (F.lit(1 - b) + F.lit(b) * F.col("_dl") / F.lit(avgdl)) \
-            if avgdl else F.lit(k1 * (1 - b))
-        score = score + F.when(tf > 0, F.lit(idf) * tf * (k1 + 1) / (tf + norm)).otherwise(0.0)
-    any_hit = F.lit(False)
-    for i in range(len(qterms)):
-        any_hit = any_hit | (F.col(f"_tf{i}") > 0)
-    top = (scored_input.where(any_hit).withColumn("score", score)
-           .orderBy(F.desc("score"), F.asc(id_col)).limit(k))
-    rank = F.row_number().over(Window.orderBy(F.desc("score"), F.asc(id_col)))
-    keep = [c for c in docs.columns]
-    return top.select(rank.alias("rank"), *keep, "score")
+    for i, held in enumerate(holding):
+        tf = F.col(f"tf{i}")
+        weight = math.log(1 + (n - held + 0.5) / (held + 0.5)) * (k1 + 1)
+        score = score + F.coalesce(weight * tf / (tf + norm), F.lit(0.0))
+    best = (F.desc("score"), F.asc(id_col))
+    top = hits.join(lengths, id_col).select(id_col, score.alias("score")).orderBy(*best).limit(k)
+    return (docs.join(F.broadcast(top), id_col)
+            .select(F.row_number().over(Window.orderBy(*best)).alias("rank"), *docs.columns, "score"))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cinder.operators import search
 from cinder.session import run_folder
@@ -19,32 +18,42 @@ def _stores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "store_docs")
 
 
+def build_index(spark: SparkSession, sf_dir: str) -> str:
+    """Write the text index of all stores; returns its folder, which any
+    number of searches can share."""
+    folder = run_folder(spark, "store_text_index")
+    search.write_index(_stores(spark, sf_dir), "_id", FIELDS, folder)
+    return folder
+
+
 def store_text_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Postings over name and description, written as a table and read back."""
-    path = f"{run_folder(spark, 'store_text_index')}/postings"
-    search.text_index(_stores(spark, sf_dir), "_id", FIELDS).write.parquet(path)
-    return spark.read.parquet(path)
+    return search.postings(spark, build_index(spark, sf_dir))
+
 
+def store_search_any(spark: SparkSession, sf_dir: str, terms: Sequence[str] = DEFAULT_TERMS,
+                     index: str | None = None) -> DataFrame:
+    """Stores whose name or description holds any of the terms.
 
-def store_search_any(spark: SparkSession, sf_dir: str,
-                     terms: Sequence[str] = DEFAULT_TERMS) -> DataFrame:
-    """Stores whose name or description holds any of the terms."""
-    return search.search_any(_stores(spark, sf_dir), "_id", FIELDS, terms).select("_id", "name")
+    ``index``, here and below, is the folder of an index built before;
+    without it one is built first.
+    """
+    stores = _stores(spark, sf_dir).select("_id", "name")
+    return search.search_any(stores, "_id", index or build_index(spark, sf_dir), terms)
 
 
-def store_search_phrase(spark: SparkSession, sf_dir: str,
-                        phrase: str = "coffee shop") -> DataFrame:
+def store_search_phrase(spark: SparkSession, sf_dir: str, phrase: str = "coffee shop",
+                        index: str | None = None) -> DataFrame:
     """Stores where the phrase's words appear in order within one field."""
-    return search.search_phrase(_stores(spark, sf_dir), FIELDS, phrase).select("_id", "name")
+    return search.search_phrase(_stores(spark, sf_dir), "_id", FIELDS,
+                                index or build_index(spark, sf_dir), phrase).select("_id", "name")
 
 
-def store_search_ranked(spark: SparkSession, sf_dir: str,
-                        terms: Sequence[str] = DEFAULT_TERMS, k: int = 10) -> DataFrame:
+def store_search_ranked(spark: SparkSession, sf_dir: str, terms: Sequence[str] = DEFAULT_TERMS,
+                        k: int = 10, index: str | None = None) -> DataFrame:
     """The ``k`` stores with the highest BM25 score for the terms."""
-    stores = _stores(spark, sf_dir).select("_id", "name", "description")
-    text = F.concat_ws(" ", F.col("name"), F.coalesce(F.col("description"), F.lit("")))
-    return search.bm25_top_k(stores, "_id", text, terms, k=k).select(
-        "rank", "_id", "name", "score")
+    stores = _stores(spark, sf_dir).select("_id", "name")
+    return search.bm25_top_k(stores, "_id", index or build_index(spark, sf_dir), terms, k=k)
 
 
 _TERMS = "list_transform(regexp_extract_all({f}, '[\\p{{L}}\\p{{N}}]+'), lambda x: lower(x))"

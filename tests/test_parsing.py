@@ -46,7 +46,7 @@ def test_parse_people_lines(spark):
     assert [i for i, v in got.items() if v[2]] == [0, 1, 8]
 
 
-def test_search_terms_and_bm25(spark):
+def test_search_terms_and_bm25(spark, scratch_dir):
     # Store texts made up for the test.
     docs = spark.createDataFrame([
         (1, "Java Shop", "Coffee-shop! Shop Shop"), (2, "Tea Room", None),
@@ -55,12 +55,17 @@ def test_search_terms_and_bm25(spark):
     terms = [r[0] if r[0] is None else list(r[0])
              for r in docs.orderBy("_id").select(search.terms(F.col("description"))).collect()]
     assert terms[0] == ["coffee", "shop", "shop", "shop"] and terms[1] is None
-    any_ids = sorted(r["_id"] for r in search.search_any(docs, "_id", ["name", "description"], ["SHOP", "java"]).collect())
+    fields, index = ["name", "description"], f"{scratch_dir}/index"
+    search.write_index(docs, "_id", fields, index)
+    any_ids = sorted(r["_id"] for r in search.search_any(docs, "_id", index, ["SHOP", "java"]).collect())
     assert any_ids == [1, 3, 4]
-    phrase = sorted(r["_id"] for r in search.search_phrase(docs, ["name", "description"], "coffee shop").collect())
+    phrase = sorted(r["_id"] for r in search.search_phrase(docs, "_id", fields, index, "coffee shop").collect())
     assert phrase == [1, 3]
+    repeated = search.search_phrase(docs, "_id", fields, index, "shop shop shop").collect()
+    assert [r["_id"] for r in repeated] == [1]
+    assert search.search_phrase(docs, "_id", fields, index, "java coffee").count() == 0
     text = F.concat_ws(" ", "name", F.coalesce("description", F.lit("")))
-    ranked = search.bm25_top_k(docs, "_id", text, ["java", "coffee", "shop"], k=3).collect()
+    ranked = search.bm25_top_k(docs, "_id", index, ["java", "coffee", "shop"], k=3).collect()
     # Brute force over the same tokens.
     import math
     toks = {r["_id"]: list(r["t"]) for r in docs.select("_id", search.terms(text).alias("t")).collect()}

@@ -43,3 +43,9 @@ def test_filters_reach_the_scan(spark):
 def test_top_k_is_not_a_total_sort(spark):
     plan = plan_text(movies.longest_movie(spark, data_dir(D)))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_search_reads_the_postings_of_its_terms(spark):
+    index = stores.build_index(spark, data_dir(D))
+    for job in (stores.store_search_any, stores.store_search_ranked):
+        assert "In(term, [coffee,java,shop])" in plan_text(job(spark, data_dir(D), index=index))
