@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from typing import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -67,17 +67,10 @@ def shuffle_rows(df: DataFrame, key_cols: Sequence[str], seed: int = 42) -> Data
 
 
 def first_n_per_class(df: DataFrame, label: str, order: str, n: int) -> DataFrame:
-    """The ``n`` first rows by ``order`` of every class, combined.
+    """The ``n`` first rows by ``order`` of every class.
 
-    Each class is a top-``n`` (a bounded per-task heap merged once), so a
-    large class is never sorted whole.  The class list is one small
-    aggregate.
+    Every task passes on at most ``n`` rows of a class, so a large class is
+    never gathered whole.
     """
-    classes = [r[0] for r in df.select(label).distinct().collect()]
-    if not classes:
-        return df.limit(0)
-    parts = [df.where(F.col(label).eqNullSafe(F.lit(c))).orderBy(order).limit(n) for c in classes]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    rank = F.row_number().over(Window.partitionBy(label).orderBy(order))
+    return df.select("*", rank.alias("_rank")).where(F.col("_rank") <= n).drop("_rank")

@@ -53,13 +53,15 @@ def sliding_word_count(spark: SparkSession, sf_dir: str, size: str = "10 seconds
 
 
 def late_aware_word_count(spark: SparkSession, sf_dir: str, size: str = "10 seconds",
-                          slide: str = "5 seconds", delay: str = "1 minute") -> DataFrame:
+                          slide: str = "5 seconds", delay: str = "1 minute",
+                          work_dir: str | None = None) -> DataFrame:
     """Sliding counts on the client send time; lines arriving more than
     ``delay`` behind the newest send time seen are dropped, and windows
-    older than that leave the state store."""
+    older than that leave the state store.  A later call with the same
+    ``work_dir`` counts only the lines that came since."""
     lines = _lines(spark, sf_dir, "socket", stream=True).withWatermark("sent", delay)
     counts = ops.windowed_word_count(lines, "sent", size, slide)
-    run = run_folder(spark, "late_aware_word_count")
+    run = work_dir or run_folder(spark, "late_aware_word_count")
     q = (counts.writeStream.outputMode("update")
          .option("checkpointLocation", f"{run}/checkpoint")
          .trigger(availableNow=True)

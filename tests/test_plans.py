@@ -3,7 +3,7 @@ import io
 
 import pytest
 
-from cinder.plans import bank, census, invoices, movies, stores, words
+from cinder.plans import bank, census, invoices, movies, stores, tumors, words
 from tests.conftest import data_dir
 
 D = "sf0.001"
@@ -49,3 +49,8 @@ def test_search_reads_the_postings_of_its_terms(spark):
     index = stores.build_index(spark, data_dir(D))
     for job in (stores.store_search_any, stores.store_search_ranked):
         assert "In(term, [coffee,java,shop])" in plan_text(job(spark, data_dir(D), index=index))
+
+
+def test_first_rows_of_a_class_are_cut_before_the_shuffle(spark):
+    plan = plan_text(tumors.tumor_balanced_subset(spark, data_dir(D)))
+    assert plan.count("WindowGroupLimit") >= 2

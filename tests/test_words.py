@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from cinder.operators import words as ops
 from cinder.plans import words
@@ -44,6 +45,24 @@ def test_late_aware_runs(spark):
     assert out.where("count <= 0").count() == 0
 
 
+def test_late_lines_are_dropped_and_others_counted_on(spark, scratch_dir):
+    schema = spark.read.parquet(f"{data_dir('sf0.001')}/feed_lines.parquet").schema
+
+    def arrive(sent, line):
+        # Lines made up for the test, one file each.
+        known = {"channel": "socket", "line": line, "sent": f"2024-01-01 {sent}", "arrived": "2024-01-01 12:00:00"}
+        (spark.range(1).select(*[F.lit(known.get(f.name)).cast(f.dataType).alias(f.name) for f in schema])
+         .write.mode("append").parquet(f"{scratch_dir}/feed_lines.parquet"))
+        counts = words.late_aware_word_count(spark, scratch_dir, slide="10 seconds", work_dir=f"{scratch_dir}/work")
+        return {(r["word"], r["count"]) for r in counts.collect()}
+
+    assert arrive("10:00:01", "elm") == {("elm", 1)}
+    assert arrive("10:05:01", "oak") == {("elm", 1), ("oak", 1)}
+    assert arrive("10:00:02", "elm yew") == {("elm", 1), ("oak", 1)}
+    assert arrive("10:04:30", "ash") == {("elm", 1), ("oak", 1), ("ash", 1)}
+    assert arrive("10:05:02", "oak") == {("elm", 1), ("oak", 2), ("ash", 1)}
+
+
 # Lines made up for the test, with counts worked out by hand.
 SAMPLES = [
     (["Fog. Rain later", "rain  rain", "later Fog."], {"Fog.": 2, "Rain": 1, "later": 2, "rain": 2}),
