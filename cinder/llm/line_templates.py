@@ -7,10 +7,11 @@ constant and any other is a variable field; lines with the same constants
 share a template.  Licence notes, headers and footers become one template
 whatever name or date they carry.
 
-A template recurs if its lines stand in many different surroundings.  That
-is measured by the effective number of surroundings (the inverse Simpson
-index over the words around a line), which stays near one for the ordinary
-lines of a document that was copied thousands of times.
+A template recurs if many different documents carry it next to text of their
+own.  Each text counts once, however often it was copied, and a text whose
+lines nearly all start or end like those of others, as in the edited copies of
+one document, does not count.  So neither a block of boilerplate lines nor a
+footer of a much copied document hides, and copied documents keep their lines.
 
 Everything runs as built-in DataFrame expressions.  Texts are shuffled only
 if the leaves or documents concerned are too many to be sent to every task.
@@ -25,8 +26,12 @@ from cinder.llm.rows import col, free_name, stored
 from cinder.operators.relational import checked_broadcast
 
 LEADING_TOKENS = 4
-# Surroundings in which a template must occur, and lines that make a token constant.
-LEAST_SURROUNDINGS = 10
+# Different texts in which a template must occur, and that make a token constant.
+LEAST_TEXTS = 10
+# Share of a text that must be its own for the text to count.
+OWN_SHARE = 1 / 3
+# Share of a template's texts that must count: a few copies are edited beyond recognition.
+COUNTING_SHARE = 1 / 10
 LEAST_TOKENS = 3
 # Constant tokens that must vouch for each variable field.
 CONSTANTS_PER_FIELD = 3
@@ -39,16 +44,11 @@ def _masked(tokens: Column) -> Column:
 
 
 def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """``doc_id, content, at, line, around`` for every line with enough tokens."""
-    split = F.split(col(text).cast("string"), "\n")
-    blank = F.array(F.lit(""))
-    near = F.arrays_zip(split.alias("line"), F.concat(blank, split).alias("before"),
-                        F.concat(F.slice(split, 2, F.greatest(F.size(split), F.lit(1))), blank).alias("after"))
-    around = F.xxhash64(F.substring_index("l.before", " ", 2), F.substring_index("l.after", " ", 2))
-    line = F.trim("l.line")
-    return (docs.select(col(doc_id).alias("doc_id"), F.xxhash64(col(text).cast("string")).alias("content"),
-                        F.posexplode(near).alias("at", "l"))
-            .select("doc_id", "content", "at", line.alias("line"), around.alias("around"))
+    """``doc_id, content, at, line`` for every line with enough tokens."""
+    whole = col(text).cast("string")
+    return (docs.select(col(doc_id).alias("doc_id"), F.xxhash64(whole).alias("content"),
+                        F.posexplode(F.split(whole, "\n")).alias("at", "line"))
+            .withColumn("line", F.trim("line"))
             .filter(F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) >= LEAST_TOKENS - 1))
 
 
@@ -57,31 +57,32 @@ def _leaf(line: Column) -> Column:
     return F.xxhash64(blanks, _masked(F.substring_index(line, " ", LEADING_TOKENS)))
 
 
-def _surroundings(rows: DataFrame, key: str) -> DataFrame:
-    """``key`` and its effective number of surroundings."""
-    return (rows.groupBy(key, "around").agg(F.sum("n").alias("n")).groupBy(key)
-            .agg((F.sum("n") * F.sum("n") / F.sum(F.col("n") * F.col("n"))).alias("effective"),
-                 F.count(F.lit(1)).alias("different")))
-
-
 def recurring_templates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                        least_surroundings: int = LEAST_SURROUNDINGS) -> DataFrame:
+                        least_texts: int = LEAST_TEXTS) -> DataFrame:
     """Lines that belong to a recurring template: ``line_hash`` (of the
-    trimmed line), ``template`` and ``effective`` surroundings."""
-    lines = _lines(docs, doc_id, text).withColumn("leaf", _leaf(F.col("line")))
-    # A leaf with few surroundings holds no template with many: most lines end here.
-    leaves = stored(
-        lines.groupBy("leaf", "around").agg(F.lit(1).alias("n")).groupBy("leaf")
-        .agg(F.count(F.lit(1)).alias("different"))
-        .filter(F.col("different") >= least_surroundings).select("leaf"), "line_templates")
-    held = stored(lines.join(checked_broadcast(leaves), "leaf", "left_semi")
-                  .groupBy("leaf", "line", "around").agg(F.count(F.lit(1)).alias("n")), "line_templates")
-    distinct = held.groupBy("leaf", "line").agg(F.sum("n").alias("n"))
+    trimmed line), ``template`` and the number of ``texts`` that count for it."""
+    line = F.col("line")
+    lines = _lines(docs, doc_id, text).select(
+        "content", "line", _leaf(line).alias("leaf"),
+        F.xxhash64(F.lit("start"), F.substring_index(line, " ", LEADING_TOKENS)).alias("start"),
+        F.xxhash64(F.lit("end"), F.substring_index(line, " ", -LEADING_TOKENS)).alias("end"))
+    # A leaf found in few texts holds no template found in many: most lines end here.
+    common = stored(lines.select(F.explode(F.array("leaf", "start", "end")).alias("leaf"), "content").distinct()
+                    .groupBy("leaf").count().filter(F.col("count") >= least_texts).select("leaf"), "line_templates")
+    held = stored(lines.join(checked_broadcast(common), "leaf", "left_semi")
+                  .select("leaf", "line", "content").distinct(), "line_templates")
+    for end in ("start", "end"):
+        lines = lines.join(checked_broadcast(common.select(F.col("leaf").alias(end), F.lit(1).alias(f"{end}s"))),
+                           end, "left")
+    own = F.when(F.coalesce("starts", "ends").isNull(), F.length("line")).otherwise(0)
+    counting = (lines.groupBy("content").agg(F.sum(own).alias("own"), F.sum(F.length("line")).alias("all"))
+                .filter(F.col("own") >= F.col("all") * OWN_SHARE).select("content", F.lit(1).alias("counts")))
+    distinct = held.groupBy("leaf", "line").agg(F.count(F.lit(1)).alias("n"))
     # The leading tokens are those of the leaf; only the others need to be compared.
     others = F.slice(F.split("line", " "), LEADING_TOKENS + 1, F.length("line") + 1)
     tokens = distinct.select("leaf", "line", "n", F.posexplode_outer(others).alias("at", "token"))
     constant = (tokens.groupBy("leaf", "at", "token").agg(F.sum("n").alias("support"))
-                .filter(F.col("support") >= least_surroundings).drop("support")
+                .filter(F.col("support") >= least_texts).drop("support")
                 .withColumn("known", F.lit(True)))
     token = (F.when(F.col("known") & ~F.col("token").rlike("[0-9]"), F.col("token"))
              .when(F.col("token").isNotNull(), F.lit(FIELD)))
@@ -93,14 +94,18 @@ def recurring_templates(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     fields = F.size(F.split("template", r"<\*>", -1)) - 1
     constants = F.size(F.split("template", " ")) - fields
     sound = templates.filter(constants >= F.greatest(F.lit(LEAST_TOKENS), fields * CONSTANTS_PER_FIELD))
-    found = held.join(sound, ["leaf", "line"]).withColumn("key", F.xxhash64("leaf", "template"))
-    recurring = _surroundings(found, "key").filter(F.col("effective") >= least_surroundings)
-    return (found.select("key", "template", F.xxhash64("line").alias("line_hash")).distinct()
-            .join(recurring.select("key", "effective"), "key").select("line_hash", "template", "effective"))
+    found = stored(sound.select("leaf", "line", "template", F.xxhash64("leaf", "template").alias("key")),
+                   "line_templates")
+    recurring = (held.join(found, ["leaf", "line"]).select("key", "content").distinct()
+                 .join(counting, "content", "left").groupBy("key")
+                 .agg(F.count("counts").alias("texts"), F.count(F.lit(1)).alias("all"))
+                 .filter((F.col("texts") >= least_texts) & (F.col("texts") >= F.col("all") * COUNTING_SHARE)))
+    return (found.join(recurring.drop("all"), "key")
+            .select(F.xxhash64("line").alias("line_hash"), "template", "texts").distinct())
 
 
 def drop_recurring_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                         least_surroundings: int = LEAST_SURROUNDINGS, into: str = "lines") -> DataFrame:
+                         least_texts: int = LEAST_TEXTS, into: str = "lines") -> DataFrame:
     """``docs`` without the lines of recurring templates, and a struct
     ``into`` of ``n_lines`` (before) and ``n_dropped``.
 
@@ -109,7 +114,7 @@ def drop_recurring_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     characters.  Lines of fewer than three tokens are never templates.
     Identical rows count as one document.
     """
-    found = recurring_templates(docs, doc_id, text, least_surroundings).select("line_hash").distinct()
+    found = recurring_templates(docs, doc_id, text, least_texts).select("line_hash").distinct()
     found = stored(found, "line_templates")
     gone = stored(
         _lines(docs, doc_id, text).select("doc_id", "content", "at", F.xxhash64("line").alias("line_hash"))

@@ -29,6 +29,19 @@ def test_templates_with_changing_fields_go_and_content_stays(spark):
     assert templates == {"Printed by the town office of <*> in the year <*> with care"}
 
 
+def test_blocks_and_footers_of_copied_documents_go_and_edited_copies_stay(spark):
+    rng = random.Random(5)
+    block = ["All rights are reserved here.", "Read our terms of use.", "Write to the town office."]
+    docs = ["\n".join([prose(rng, 3), prose(rng, 3), *block]) for _ in range(40)]
+    docs += [docs[0] + " "] * 60  # one of them is copied more often than all others occur
+    copied = [prose(rng, 2) for _ in range(12)]
+    edited = ["\n".join([*copied[:k % 12], prose(rng, 2), *copied[k % 12 + 1:]]) for k in range(60)]
+    table = spark.createDataFrame([(k, t, "a") for k, t in enumerate(docs + edited)], SCHEMA)
+    cleaned = texts_of(drop_recurring_lines(table))
+    assert all(cleaned[k] == "\n".join(t.split("\n")[:2]) for k, t in enumerate(docs))
+    assert all(cleaned[k] == t for k, t in enumerate(edited, len(docs)))
+
+
 def test_boilerplate_cleaning_of_odd_rows(spark):
     docs = with_clashes(spark.createDataFrame(odd_rows(), SCHEMA))
     cleaned = drop_recurring_lines(docs)
