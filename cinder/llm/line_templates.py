@@ -2,9 +2,11 @@
 
 Lines go down a tree of fixed depth: first by their number of tokens, then
 by their leading tokens, where a token with a digit counts as a variable
-field.  Within a leaf a token that many lines have at its position is
+field, and so does one leading word that takes many values beside the same
+others.  Within a leaf a token that many lines have at its position is
 constant and any other is a variable field; lines with the same constants
-share a template.  Licence notes, headers and footers become one template
+share a template.  Numbers and dates vary in any template, but words vary in
+ordinary sentences too, so only a field of words needs several constants.  Licence notes, headers and footers become one template
 whatever name or date they carry.
 
 A template recurs if many different documents carry it next to text of their
@@ -32,29 +34,39 @@ LEAST_TEXTS = 10
 OWN_SHARE = 1 / 3
 # Share of a template's texts that must count: a few copies are edited beyond recognition.
 COUNTING_SHARE = 1 / 10
-LEAST_TOKENS = 3
-# Constant tokens that must vouch for each variable field.
-CONSTANTS_PER_FIELD = 3
+# Constant words that must vouch for each variable word.
+CONSTANTS_PER_WORD = 3
 
 FIELD = "<*>"
 
 
 def _masked(tokens: Column) -> Column:
-    return F.regexp_replace(tokens, r"[^ ]*[0-9][^ ]*", FIELD)
+    # Scripts without blanks keep the words around a number.
+    return F.regexp_replace(tokens, r"(?<![!-~])[!-~]*\p{Nd}[!-~]*", FIELD)
 
 
 def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """``doc_id, content, at, line`` for every line with enough tokens."""
+    """``doc_id, content, at, line`` for every line that is not blank."""
     whole = col(text).cast("string")
     return (docs.select(col(doc_id).alias("doc_id"), F.xxhash64(whole).alias("content"),
                         F.posexplode(F.split(whole, "\n")).alias("at", "line"))
             .withColumn("line", F.trim("line"))
-            .filter(F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) >= LEAST_TOKENS - 1))
+            .filter("line <> ''"))
 
 
-def _leaf(line: Column) -> Column:
+def _leaves(line: Column) -> Column:
+    """The leaves of a line, ``leaf, lead, word, value``: one with its leading
+    tokens, and one for each of them (``value``) as a variable ``word``."""
     blanks = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
-    return F.xxhash64(blanks, _masked(F.substring_index(line, " ", LEADING_TOKENS)))
+    lead = _masked(F.substring_index(line, " ", LEADING_TOKENS))
+    tokens = F.split(lead, " ")
+    leads = [(lead, F.lit(None).cast("string"))]
+    for at in range(LEADING_TOKENS):
+        others = F.concat(F.slice(tokens, 1, at), F.array(F.lit(FIELD)), F.slice(tokens, at + 2, LEADING_TOKENS))
+        leads.append((F.array_join(others, " "), F.get(tokens, F.lit(at))))
+    return F.array(*[F.struct(F.xxhash64(blanks, text, F.lit(word)).alias("leaf"), text.alias("lead"),
+                              F.lit(min(word, 1)).alias("word"), value.alias("value"))
+                     for word, (text, value) in enumerate(leads)])
 
 
 def recurring_templates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -63,37 +75,43 @@ def recurring_templates(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     trimmed line), ``template`` and the number of ``texts`` that count for it."""
     line = F.col("line")
     lines = _lines(docs, doc_id, text).select(
-        "content", "line", _leaf(line).alias("leaf"),
+        "content", "line", _leaves(line).alias("leaves"),
         F.xxhash64(F.lit("start"), F.substring_index(line, " ", LEADING_TOKENS)).alias("start"),
         F.xxhash64(F.lit("end"), F.substring_index(line, " ", -LEADING_TOKENS)).alias("end"))
-    # A leaf found in few texts holds no template found in many: most lines end here.
-    common = stored(lines.select(F.explode(F.array("leaf", "start", "end")).alias("leaf"), "content").distinct()
+    # A leaf found in few texts, or with few values of its word, holds no template: most lines end here.
+    found_in = F.concat(
+        F.transform("leaves", lambda x: F.struct(x["leaf"].alias("leaf"), F.when(
+            x["word"] == 0, F.col("content")).otherwise(F.xxhash64(x["value"])).alias("other"))),
+        F.array(*[F.struct(F.col(end).alias("leaf"), F.col("content").alias("other")) for end in ("start", "end")]))
+    common = stored(lines.select(F.inline(found_in)).distinct()
                     .groupBy("leaf").count().filter(F.col("count") >= least_texts).select("leaf"), "line_templates")
-    held = stored(lines.join(checked_broadcast(common), "leaf", "left_semi")
-                  .select("leaf", "line", "content").distinct(), "line_templates")
+    held = stored(lines.select("line", "content", F.inline("leaves")).join(checked_broadcast(common), "leaf", "left_semi")
+                  .select("leaf", "lead", "word", "line", "content").distinct(), "line_templates")
     for end in ("start", "end"):
         lines = lines.join(checked_broadcast(common.select(F.col("leaf").alias(end), F.lit(1).alias(f"{end}s"))),
                            end, "left")
     own = F.when(F.coalesce("starts", "ends").isNull(), F.length("line")).otherwise(0)
     counting = (lines.groupBy("content").agg(F.sum(own).alias("own"), F.sum(F.length("line")).alias("all"))
                 .filter(F.col("own") >= F.col("all") * OWN_SHARE).select("content", F.lit(1).alias("counts")))
-    distinct = held.groupBy("leaf", "line").agg(F.count(F.lit(1)).alias("n"))
+    distinct = held.groupBy("leaf", "lead", "word", "line").agg(F.count(F.lit(1)).alias("n"))
     # The leading tokens are those of the leaf; only the others need to be compared.
     others = F.slice(F.split("line", " "), LEADING_TOKENS + 1, F.length("line") + 1)
-    tokens = distinct.select("leaf", "line", "n", F.posexplode_outer(others).alias("at", "token"))
+    tokens = distinct.select("leaf", "lead", "word", "line", "n", F.posexplode_outer(others).alias("at", "token"))
     constant = (tokens.groupBy("leaf", "at", "token").agg(F.sum("n").alias("support"))
                 .filter(F.col("support") >= least_texts).drop("support")
                 .withColumn("known", F.lit(True)))
-    token = (F.when(F.col("known") & ~F.col("token").rlike("[0-9]"), F.col("token"))
-             .when(F.col("token").isNotNull(), F.lit(FIELD)))
+    masked = _masked(F.col("token"))
+    varies = F.col("known").isNull() & (masked == F.col("token"))
+    token = F.when(varies, F.lit(FIELD)).otherwise(masked)
     templates = (tokens.join(constant, ["leaf", "at", "token"], "left")
-                 .groupBy("leaf", "line").agg(F.array_sort(F.collect_list(F.struct("at", token.alias("t")))).alias("ts"))
-                 .select("leaf", "line", F.array_join(
-                     F.concat(F.array(_masked(F.substring_index("line", " ", LEADING_TOKENS))), "ts.t"), " ")
-                     .alias("template")))
-    fields = F.size(F.split("template", r"<\*>", -1)) - 1
-    constants = F.size(F.split("template", " ")) - fields
-    sound = templates.filter(constants >= F.greatest(F.lit(LEAST_TOKENS), fields * CONSTANTS_PER_FIELD))
+                 .groupBy("leaf", "lead", "word", "line")
+                 .agg(F.array_sort(F.collect_list(F.struct("at", token.alias("t")))).alias("ts"),
+                      F.sum(F.coalesce(varies, F.lit(False)).cast("int")).alias("words"))
+                 .select("leaf", "line", (F.col("word") + F.col("words")).alias("words"),
+                         F.array_join(F.concat(F.array("lead"), "ts.t"), " ").alias("template")))
+    constants = F.size(F.filter(F.split(F.replace("template", F.lit(FIELD), F.lit("")), " "),
+                                lambda t: t.rlike(r"\p{L}")))
+    sound = templates.filter(constants >= F.greatest(F.lit(1), F.col("words") * CONSTANTS_PER_WORD))
     found = stored(sound.select("leaf", "line", "template", F.xxhash64("leaf", "template").alias("key")),
                    "line_templates")
     recurring = (held.join(found, ["leaf", "line"]).select("key", "content").distinct()
@@ -111,8 +129,8 @@ def drop_recurring_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
 
     Every row is returned; one that held nothing but such lines has an
     empty text, a null text stays null, and other lines keep their exact
-    characters.  Lines of fewer than three tokens are never templates.
-    Identical rows count as one document.
+    characters.  Lines without a constant word, such as rules and bare
+    numbers, are never templates.  Identical rows count as one document.
     """
     found = recurring_templates(docs, doc_id, text, least_texts).select("line_hash").distinct()
     found = stored(found, "line_templates")

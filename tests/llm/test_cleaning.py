@@ -42,6 +42,18 @@ def test_blocks_and_footers_of_copied_documents_go_and_edited_copies_stay(spark)
     assert all(cleaned[k] == t for k, t in enumerate(edited, len(docs)))
 
 
+def test_short_lines_and_lines_with_several_fields_are_templates(spark):
+    rng = random.Random(9)
+    names = [f"{a}{b}" for a in ("Ada", "Bor", "Cle", "Dun") for b in "abcdefghij"]
+    docs = [(k, "\n".join([prose(rng, 3), f"Page {k} of 120", f"Last updated: 2021-03-{k} 12:{k}", "Privacy Policy",
+                           f"Published by {names[k]} on 2020-01-{k} at 14:{k}", "版权所有", f"第{k}页", prose(rng, 3), "---"]), "a")
+            for k in range(40)]
+    cleaned = texts_of(drop_recurring_lines(spark.createDataFrame(docs, SCHEMA)))
+    for doc_id, text, _ in docs:
+        lines = text.split("\n")
+        assert cleaned[doc_id].split("\n") == [lines[0], *lines[-2:]]
+
+
 def test_boilerplate_cleaning_of_odd_rows(spark):
     docs = with_clashes(spark.createDataFrame(odd_rows(), SCHEMA))
     cleaned = drop_recurring_lines(docs)
