@@ -1,9 +1,10 @@
+import itertools
 import os
 import random
 
 from pyspark.sql import functions as F
 
-from cinder.llm.source_mixing import cycle_shares, earliest_deadline_first, mix_sources
+from cinder.llm.source_mixing import earliest_deadline_first, mix_sources
 from cinder.llm.token_counts import SpanEncoder, join_fields, read_ranks, section_tokens
 
 from .samples import SCHEMA, odd_rows, prose, with_clashes
@@ -13,13 +14,22 @@ def test_every_prefix_is_less_than_one_block_off():
     rng = random.Random(13)
     for _ in range(20):
         weights = {f"s{k}": rng.random() ** 3 + 1e-3 for k in range(rng.randint(1, 30))}
-        shares = cycle_shares(weights, 500)
-        order = earliest_deadline_first(shares)
-        assert sum(shares.values()) == len(order) == 500
-        done = dict.fromkeys(shares, 0)
-        for slot, source in enumerate(order, 1):
-            done[source] += 1
-            assert all(abs(done[s] - shares[s] * slot / 500) < 1 for s in shares)
+        check_deviation(weights, 5_000)
+    check_deviation({"a": 0.0334, "b": 0.9666}, 20_000)
+
+
+def test_weights_count_with_more_than_a_thousand_sources():
+    check_deviation({f"s{k}": 1_000 if k == 0 else 1 for k in range(1_500)}, 2_000)
+
+
+def check_deviation(weights, slots):
+    """Every prefix of a long run is less than a block away from the given weights."""
+    total, done = sum(weights.values()), dict.fromkeys(weights, 0)
+    order = earliest_deadline_first(weights, dict.fromkeys(weights, slots))
+    for at, (slot, source) in enumerate(itertools.islice(order, slots), 1):
+        done[source] += 1
+        assert slot == at - 1
+        assert all(abs(done[s] - w / total * at) < 1 + 1e-9 for s, w in weights.items())
 
 
 def test_mixture_follows_weights_and_keeps_every_row(spark):
@@ -27,7 +37,7 @@ def test_mixture_follows_weights_and_keeps_every_row(spark):
                                       F.when(F.col("id") % 3 == 0, "big").when(F.col("id") % 3 == 1, "mid")
                                       .otherwise("low").alias("source"))
     weights = {"big": 5, "mid": 3, "low": 2}
-    rows = mix_sources(docs, weights, block_rows=4, cycle_slots=10).orderBy("mix.slot", "mix.place").collect()
+    rows = mix_sources(docs, weights, block_rows=4).orderBy("mix.slot", "mix.place").collect()
     assert len({r["doc_id"] for r in rows}) == len(rows) == 30_000
     done = dict.fromkeys(weights, 0)
     for at, r in enumerate(rows[:18_000], 1):  # until the first source runs out
