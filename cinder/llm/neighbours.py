@@ -9,8 +9,8 @@ ranked anew by their exact cosine.
 A range holds a bounded number of vectors, and the window a fixed share of
 the ordering: in many dimensions close vectors are only slightly closer
 than others, and a window of fixed length would lose them as a table grows.
-Vectors travel as one byte per dimension; only the merged candidates meet
-the original vectors.
+Vectors travel unrounded and are compared in double precision, as the near
+copies of one vector differ by less than any rounding.
 """
 
 from __future__ import annotations
@@ -108,6 +108,8 @@ def nearest_neighbours(vectors: DataFrame, is_query, neighbours: int = 5, vec_id
             .filter("vec_id is not null").filter(sound))
     common = rows.groupBy(F.size("vector")).count().orderBy(F.desc("count"), "size(vector)").first()
     rows = rows.filter(F.size("vector") == (common[0] if common else 0))
+    # Single precision holds the numbers of a float column as they are.
+    number = np.float32 if vectors.select(col(embedding)).dtypes[0][1] == "array<float>" else np.float64
 
     # Of equal vectors only the smallest ids can be listed, one more than asked for as a query skips itself.
     rank = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
@@ -127,9 +129,8 @@ def nearest_neighbours(vectors: DataFrame, is_query, neighbours: int = 5, vec_id
             for frame in frames:
                 if frame.empty:
                     continue
-                unit = _unit(np.stack(frame["vector"].to_numpy()))
-                scale = 127 / np.abs(unit).max(axis=1, keepdims=True)
-                codes = [row.tobytes() for row in np.round(unit * scale).astype(np.int8)]
+                whole = np.stack(frame["vector"].to_numpy())
+                unit, codes = _unit(whole), [row.tobytes() for row in whole.astype(number)]
                 for k in range(orderings):
                     own = curve.range_of(unit, k)
                     for step in range(-curve.reach, curve.reach + 1) if asking else (0,):
@@ -140,7 +141,7 @@ def nearest_neighbours(vectors: DataFrame, is_query, neighbours: int = 5, vec_id
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         asks = group["asks"].to_numpy()
-        codes = _unit(np.frombuffer(b"".join(group["code"]), np.int8).reshape(len(group), -1).astype(np.float32))
+        codes = _unit(np.frombuffer(b"".join(group["code"]), number).reshape(len(group), -1).astype(np.float64))
         ids, found = group["id"].to_numpy(), []
         data, known = codes[~asks], ids[~asks]
         most = min(len(known), RERANKED * neighbours)
@@ -149,7 +150,7 @@ def nearest_neighbours(vectors: DataFrame, is_query, neighbours: int = 5, vec_id
             top = np.argpartition(-block, most - 1, axis=1)[:, :most]
             found.append(pd.DataFrame({"query_id": np.repeat(ids[asks][start:start + 512], most),
                                        "key": known[top].ravel(),
-                                       "near": np.take_along_axis(block, top, 1).ravel().astype(np.float64)}))
+                                       "near": np.take_along_axis(block, top, 1).ravel()}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "key": [], "near": []})
 
     kind = "ordering int, range int, id bigint, code binary, asks boolean"

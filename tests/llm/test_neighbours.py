@@ -36,6 +36,18 @@ def test_recall_against_exact_search(spark):
     assert sum(hits) / (5 * len(hits)) >= 0.9
 
 
+def test_neighbours_within_a_cluster_of_near_copies(spark):
+    rng = np.random.default_rng(5)
+    centre = rng.normal(size=64)
+    vectors = np.concatenate((centre + 0.003 * rng.normal(size=(2_000, 64)), rng.normal(size=(1_000, 64))))
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors.astype(np.float32))]
+    found = {}
+    for r in nearest_neighbours(spark.createDataFrame(rows, SCHEMA), F.expr("vec_id < 2000 and vec_id % 100 = 0")).collect():
+        found.setdefault(r["query_id"], set()).add(r["vec_id"])
+    assert len(found) == 20
+    assert sum(len(ids & set(exact(rows, query))) for query, ids in found.items()) >= 0.9 * 5 * len(found)
+
+
 def test_copies_ties_and_unusable_vectors(spark):
     rng = np.random.default_rng(3)
     rows = [(i, rng.normal(size=8).tolist()) for i in range(30)]
