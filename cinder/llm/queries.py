@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinder.llm import (decontamination, language_mixture, line_templates, neighbours, quality, sentence_spans,
+from cinder.llm import (collocations, decontamination, language_mixture, line_templates, neighbours, quality, sentence_spans,
                         simhash, source_mixing, token_counts, toxicity)
 from cinder.llm.rows import labelled_sample
 from cinder.sources.tables import read_table
@@ -106,3 +106,8 @@ def line_token_counts(spark: SparkSession, folder: str, vocabulary: str | None =
     path = vocabulary or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/byte_bpe_50k.tiktoken"
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return token_counts.section_tokens(docs, token_counts.read_ranks(spark, path)).select("doc_id", "tokens.*")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in each language."""
+    return collocations.find_collocations(read_table(spark, folder, "documents"))
