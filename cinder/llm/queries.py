@@ -7,13 +7,15 @@ model are chosen by a checksum of the document id, and never taught.
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinder.llm import (collocations, decontamination, language_mixture, line_templates, neighbours, quality, sentence_spans,
-                        simhash, source_mixing, token_counts, toxicity)
+from cinder.llm import (collocations, decontamination, language_mixture, line_templates, neighbours, quality,
+                        sentence_spans, simhash, source_mixing, token_counts, token_files, toxicity)
 from cinder.llm.rows import labelled_sample
+from cinder.session import run_folder
 from cinder.sources.tables import read_table
 
 LIKELY = 0.3
@@ -111,3 +113,17 @@ def line_token_counts(spark: SparkSession, folder: str, vocabulary: str | None =
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The 2,000 strongest phrases of two or three words in each language."""
     return collocations.find_collocations(read_table(spark, folder, "documents"))
+
+
+def document_token_files(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Write every document into token files and say, from the files, where
+    each document starts, how many tokens it has and their checksum.
+
+    ``vocabulary`` is a tokenizer's JSON file on the driver's machine; by
+    default ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names.
+    """
+    path = Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    files = run_folder(spark, "token_files")
+    token_files.write_token_files(read_table(spark, folder, "documents"), path.read_text(), files)
+    return token_files.read_token_files(spark, files).select(
+        "doc_id", "start", (F.length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
