@@ -20,6 +20,8 @@ from __future__ import annotations
 import re
 import struct
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,17 +30,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cinder.llm.rows import col
+from cinder.llm.rows import col, stored
+from cinder.operators.relational import checked_broadcast
 
 MAGIC = b"TOKENS01"
 HEAD = struct.Struct(">8s5Q")
 BLOCK = 512
 # Tokens of a file; a longer text has a file of its own.
 FILE_TOKENS = 16_000_000
-# Pieces whose ids a task remembers.
+# Pieces whose ids a worker remembers.
 CACHED_PIECES = 500_000
 # Bytes of ids in an outgoing Arrow batch.
 BATCH_BYTES = 16 << 20
+# Texts that are parted into pieces at a time.
+TEXTS = 256
 
 # A single blank between two other characters always starts a new token in
 # byte-level vocabularies, so the pieces between such blanks can be encoded alone.
@@ -48,25 +53,39 @@ PIECE_START = re.compile(r" (?<=\S )(?=\S)")
 class PieceEncoder:
     """Ids of whole texts, as little-endian 32-bit numbers; recurring pieces are encoded once."""
 
-    class Known(dict):
-        def __init__(self, tokenizer: Tokenizer, before: str) -> None:
-            super().__init__()
-            self.tokenizer, self.before = tokenizer, before
-
-        def __missing__(self, piece: str) -> bytes:
-            if len(self) >= CACHED_PIECES:
-                self.clear()
-            ids = self.tokenizer.encode(self.before + piece, add_special_tokens=False).ids
-            self[piece] = found = np.array(ids, "<u4").tobytes()
-            return found
-
     def __init__(self, vocabulary: str) -> None:
-        tokenizer = Tokenizer.from_str(vocabulary)
-        self.first, self.later = self.Known(tokenizer, ""), self.Known(tokenizer, " ")
-
-    def ids(self, text: str) -> bytes:
-        first, *later = PIECE_START.split(text)
-        return self.first[first] + b"".join(map(self.later.__getitem__, later))
+        self.tokenizer, self.known = Tokenizer.from_str(vocabulary), {}
+        size = self.tokenizer.get_vocab_size()
+        self.blank_first = np.array([(self.tokenizer.id_to_token(i) or "").startswith("\u0120") for i in range(size)])
+
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _learn(self, pieces: set[str]) -> None:
+        new = pieces - self.known.keys()
+        if len(self.known) + len(new) > CACHED_PIECES:
+            self.known = {p: self.known[p] for p in pieces - new}
+        # Together, such pieces make a text in which only their first tokens start with a blank.
+        plain = [p for p in new if " " not in p and not p[-1].isspace()]
+        if plain:
+            ids = self._encode(" " + " ".join(plain))
+            starts = np.flatnonzero(self.blank_first[ids]) * 4
+            together, ends = ids.tobytes(), [*starts[1:].tolist(), len(ids) * 4]
+            self.known.update((p, together[a:b]) for p, a, b in zip(plain, starts.tolist(), ends, strict=True))
+        self.known.update((p, self._encode(" " + p).tobytes()) for p in new.difference(plain))
+
+    def ids(self, texts: list[str]) -> list[bytes]:
+        parted = [PIECE_START.split(t) for t in texts]
+        firsts = [p.pop(0) for p in parted]
+        self._learn(set(chain.from_iterable(parted)))
+        return [self._encode(first).tobytes() + b"".join(map(self.known.__getitem__, later))
+                for first, later in zip(firsts, parted)]
+
+
+@lru_cache(maxsize=1)
+def _encoder(vocabulary: str) -> PieceEncoder:
+    """Kept between the tasks of a Python worker, with the pieces it knows."""
+    return PieceEncoder(vocabulary)
 
 
 def pack(ids: np.ndarray, starts: list[int], doc_ids: list[int | None], task: int = 0, file: int = 0) -> bytes:
@@ -157,7 +176,7 @@ def write_token_files(docs: DataFrame, vocabulary: str, folder: str, end_id: int
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task, file = PieceEncoder(shared.value), TaskContext.get().partitionId(), 0
+        encoder, task, file = _encoder(shared.value), TaskContext.get().partitionId(), 0
         end = np.array([end_id], "<u4").tobytes()
         pieces, starts, ids, size = [], [], [], 0
 
@@ -165,9 +184,10 @@ def write_token_files(docs: DataFrame, vocabulary: str, folder: str, end_id: int
             content = pack(np.frombuffer(b"".join(pieces), "<u4"), starts, ids, task, file)
             return pa.RecordBatch.from_arrays([pa.array([content], pa.binary())], names=["value"])
 
-        for batch in batches:
-            for one, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                found = encoder.ids(value) + end
+        parts = (batch.slice(at, TEXTS) for batch in batches for at in range(0, len(batch), TEXTS))
+        for part in parts:
+            for one, found in zip(part.column(0).to_pylist(), encoder.ids(part.column(1).to_pylist())):
+                found += end
                 if pieces and size + len(found) // 4 > file_tokens:
                     yield packed()
                     pieces, starts, ids, size, file = [], [], [], 0, file + 1
@@ -201,7 +221,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     sizes = files.select(number(0).alias("task"), number(1).alias("file"), number(2).alias("size"))
     earlier = Window.orderBy("task", "file").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("task", "file", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("offset"))
+    offsets = stored(sizes.select("task", "file", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("offset")),
+                     "token_offsets")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["task", "file", "doc_id", "start", "ids"]
@@ -219,7 +240,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                     yield _batch(rows, names)
 
     found = files.mapInArrow(run, "task bigint, file bigint, doc_id bigint, start bigint, ids binary")
-    return (found.join(offsets, ["task", "file"])
+    return (found.join(checked_broadcast(offsets), ["task", "file"])
             .select("doc_id", (F.col("start") + F.col("offset")).alias("start"), "ids"))
 
 

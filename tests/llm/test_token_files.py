@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from cinder.llm import token_files
 from cinder.llm.token_files import PieceEncoder, TokenFile, pack, read_token_files, write_token_files
 
 from .samples import SCHEMA, odd_rows, prose, with_clashes
@@ -26,14 +27,16 @@ def test_any_token_can_be_read_alone():
             assert tokens.tokens(start, stop).tolist() == ids[start:stop].tolist()
 
 
-def test_pieces_give_the_tokens_of_the_whole_text():
+def test_pieces_give_the_tokens_of_the_whole_text(monkeypatch):
+    monkeypatch.setattr(token_files, "CACHED_PIECES", 300)
     rng, tokenizer = random.Random(42), Tokenizer.from_str(VOCABULARY)
     encoder = PieceEncoder(VOCABULARY)
     marks = [" ", "  ", " \n", "\n ", "\t", "'s", "'ll ", "don't", "1 2", "é", "漢 字", " ", "  ", "\x1c", "\x85",
              "<|endoftext|>", ".", " ?", "a", "B", "🙂", "\r\n", "​"]
-    for _ in range(3_000):
-        text = "".join(rng.choice(marks) for _ in range(rng.randint(0, 12)))
-        assert np.frombuffer(encoder.ids(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    for _ in range(40):
+        texts = ["".join(rng.choice(marks) for _ in range(rng.randint(0, 12))) for _ in range(80)]
+        for text, ids in zip(texts, encoder.ids(texts)):
+            assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def expected(rows):
