@@ -16,8 +16,10 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.regression import GBTRegressor, GeneralizedLinearRegression, RandomForestRegressor
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cinder.ml.evaluation import best_index, roc_evaluator
+from cinder.operators.sampling import row_hash
 
 
 def logistic(max_iter: int = 10, reg: float = 0.0, mix: float = 0.0,
@@ -62,14 +64,17 @@ def cross_validate(estimator, grid, train: DataFrame, evaluator=None, folds: int
                    seed: int = 42, parallelism: int = 8):
     """k-fold search over ``grid`` and a refit of the best point on all rows.
 
+    A row's fold follows from its content and ``seed``: equal rows are never
+    on both sides of a fold, and the layout of files doesn't change the folds.
+
     Grid points are fitted ``parallelism`` at a time; each fit is itself a
     distributed job.  Returns ``(model, avg_metrics, best)``, ``best``
     chosen by the evaluator's larger-is-better rule, ties to the first.
     """
     evaluator = evaluator or roc_evaluator()
     cv = CrossValidator(estimator=estimator, estimatorParamMaps=grid, evaluator=evaluator,
-                        numFolds=folds, seed=seed, parallelism=parallelism)
-    model = cv.fit(train)
+                        numFolds=folds, foldCol="_fold", parallelism=parallelism)
+    model = cv.fit(train.withColumn("_fold", F.floor(row_hash(train, seed) * folds).cast("int")))
     metrics = list(model.avgMetrics)
     return model, metrics, best_index(metrics, evaluator.isLargerBetter())
 

@@ -14,7 +14,7 @@ from cinder.operators import invoices as inv
 from cinder.session import run_folder
 from cinder.sources.files import parquet_write_new
 from cinder.sources.tables import read_table, stream_table
-from cinder.streaming import runner
+from cinder.streaming import results, runner
 from cinder.streaming.invoices import start_invoice_average, with_mean
 from cinder.streaming.relay import start_routed
 
@@ -61,14 +61,14 @@ def invoice_stream_average(spark: SparkSession, sf_dir: str,
 
     Captured records are streamed from the table's folder; payloads that do
     not parse go to a quarantine table by a second query on the same source.
-    The complete result is stored per batch id; the latest batch is returned.
+    Changed totals are stored batch by batch; the current result is returned.
     Passing the same ``checkpoint_dir`` again resumes after a stop.
     """
     run = checkpoint_dir or run_folder(spark, "invoice_stream_average")
     records = stream_table(spark, sf_dir, "invoice_feed")
     runner.drain(*start_invoice_average(records, _shoppers(spark, sf_dir), run,
                                         f"{run}/checkpoint", min_qty=40))
-    return with_mean(runner.latest_batch(spark, f"{run}/result"))
+    return with_mean(results.current_result(spark, f"{run}/result"))
 
 
 def invoice_customer_reconcile(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cinder.session import run_folder
 from cinder.sources.tables import read_table
 from cinder.streaming import people as ppl
-from cinder.streaming import runner
+from cinder.streaming import results, runner
 from cinder.streaming.relay import lines_as_records
 
 # Declared layout of the files in a drop folder.
@@ -49,12 +49,12 @@ def mean_age_stream(spark: SparkSession, drop_dir: str, checkpoint_dir: str | No
     """
     run = checkpoint_dir or run_folder(spark, "mean_age_stream")
     people = ppl.parse_people(dropped_lines(spark, drop_dir))
-    totals = runner.start_batches(ppl.mean_age_by_name(people, min_age), f"{run}/result",
+    totals = results.start_result(ppl.mean_age_by_name(people, min_age), ["name"], f"{run}/result",
                                   f"{run}/checkpoint/result")
     rejects = runner.start_files(people.where(~F.col("fits")).select("file_name", "line_no", "line"),
                                  f"{run}/quarantine", f"{run}/checkpoint/quarantine")
     runner.drain(totals, rejects)
-    return ppl.with_mean_age(runner.latest_batch(spark, f"{run}/result"))
+    return ppl.with_mean_age(results.current_result(spark, f"{run}/result"))
 
 
 def mean_age_stream_sql(spark: SparkSession, drop_dir: str,
@@ -64,8 +64,8 @@ def mean_age_stream_sql(spark: SparkSession, drop_dir: str,
     view = f"people_{uuid.uuid4().hex[:12]}"
     ppl.parse_people(dropped_lines(spark, drop_dir)).createOrReplaceTempView(view)
     totals = spark.sql(ppl.MEAN_AGE_SQL.format(people=view))
-    runner.drain(runner.start_batches(totals, f"{run}/result", f"{run}/checkpoint"))
-    return ppl.with_mean_age(runner.latest_batch(spark, f"{run}/result"))
+    runner.drain(results.start_result(totals, ["name"], f"{run}/result", f"{run}/checkpoint"))
+    return ppl.with_mean_age(results.current_result(spark, f"{run}/result"))
 
 
 def older_than_stream(spark: SparkSession, drop_dir: str, checkpoint_dir: str | None = None,
@@ -103,9 +103,9 @@ def file_ledger(spark: SparkSession, drop_dir: str, work_dir: str | None = None)
         F.count(F.lit(1)).alias("n_lines"), F.count_if("fits").alias("n_good"), F.count_if(~F.col("fits")).alias("n_bad"),
         F.max(F.when(F.col("fits"), F.col("age"))).alias("max_age"))
     bad = people.where(~F.col("fits")).select("file_name", "value")
-    runner.drain(runner.start_batches(counts, f"{run}/result", f"{run}/checkpoint/result"),
+    runner.drain(results.start_result(counts, ["file_name"], f"{run}/result", f"{run}/checkpoint/result"),
                  runner.start_files(bad, f"{run}/quarantine", f"{run}/checkpoint/quarantine"))
-    return runner.latest_batch(spark, f"{run}/result")
+    return results.current_result(spark, f"{run}/result")
 
 
 PARSED_PEOPLE_SQL = """

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cinder.operators import words as ops
 from cinder.session import run_folder
 from cinder.sources.tables import read_table, stream_table
-from cinder.streaming import runner
+from cinder.streaming import results, runner
 from cinder.streaming import words as sw
 
 
@@ -27,8 +27,9 @@ def _complete(spark: SparkSession, job: str, agg: DataFrame, work_dir: str | Non
     """The complete result of a running count.  ``work_dir`` keeps state and
     results: a later call with the same folder goes on where this one stopped."""
     run = work_dir or run_folder(spark, job)
-    runner.drain(runner.start_batches(agg, f"{run}/result", f"{run}/checkpoint"))
-    return runner.latest_batch(spark, f"{run}/result")
+    keys = [c for c in agg.columns if c != "count"]
+    runner.drain(results.start_result(agg, keys, f"{run}/result", f"{run}/checkpoint"))
+    return results.current_result(spark, f"{run}/result")
 
 
 def running_word_count(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -13,16 +13,15 @@ from pyspark.sql import functions as F
 
 from cinder.functions.invoice import parse_invoices
 from cinder.operators.relational import BROADCAST_MAX_ROWS, skew_safe_join
-from cinder.streaming import runner
-
-POSITION = ["topic", "partition", "offset"]
+from cinder.streaming import results, runner
+from cinder.streaming.positions import POSITION, first_at_position
 
 
 def distinct_stream(records: DataFrame, dedup_delay: str | None = None) -> DataFrame:
     """Collapse re-captured copies of a topic position in a stream.
 
-    By default every position seen is remembered, which is exact whatever
-    the arrival order.  When the source's disorder is known to be bounded,
+    By default the positions seen are remembered as intervals, which is exact
+    whatever the arrival order.  When the source's disorder is known to be bounded,
     ``dedup_delay`` keeps only positions within that delay of the newest
     broker time seen (copies carry the original's broker time) and purges
     older state; records arriving later than that are dropped, so only use
@@ -30,7 +29,7 @@ def distinct_stream(records: DataFrame, dedup_delay: str | None = None) -> DataF
     position within one query, so its stream needs no de-duplication.
     """
     if dedup_delay is None:
-        return records.dropDuplicates(POSITION)
+        return first_at_position(records)
     return (records.withWatermark("timestamp", dedup_delay)
             .dropDuplicatesWithinWatermark(POSITION))
 
@@ -76,14 +75,14 @@ def start_invoice_average(records: DataFrame, users: DataFrame, out_dir: str, ch
                           dedup_delay: str | None = None):
     """Start the enrichment stream and its quarantine on one source.
 
-    Returns the two running queries: the complete result stored per batch
-    id under ``{out_dir}/result`` and the unparseable records appended to
+    Returns the two running queries: the result kept under
+    ``{out_dir}/result`` and the unparseable records appended to
     ``{out_dir}/quarantine``.  With a live topic and a processing-time
-    trigger they run until stopped; ``runner.latest_batch`` reads the
+    trigger they run until stopped; ``results.current_result`` reads the
     current result at any time.
     """
     totals = running_average_by_name(records, users, min_qty=min_qty, dedup_delay=dedup_delay)
-    result = runner.start_batches(totals, f"{out_dir}/result", f"{checkpoint_dir}/result",
+    result = results.start_result(totals, ["name"], f"{out_dir}/result", f"{checkpoint_dir}/result",
                                   trigger=trigger)
     quarantine = runner.start_files(invalid_records(records), f"{out_dir}/quarantine",
                                     f"{checkpoint_dir}/quarantine", trigger=trigger)

@@ -1,8 +1,8 @@
 """Starting, draining and reading back streaming queries.
 
-Complete-mode results are written by ``foreachBatch`` into one folder per
+Results of single batches are written by ``foreachBatch`` into one folder per
 batch id (``batch_id=N``).  A retried batch overwrites its own folder, so
-the sink is idempotent, and the latest folder is the current result.
+the sink is idempotent.  Running results are kept by ``cinder.streaming.results``.
 Append-mode results go to file sinks, whose commit log makes them
 exactly-once across restarts.
 """
@@ -12,7 +12,6 @@ from __future__ import annotations
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 OUTPUT_MODES = ("append", "complete", "update")
@@ -32,12 +31,6 @@ def write_batches(out_dir: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def start_batches(sdf: DataFrame, out_dir: str, checkpoint: str, mode: str = "complete",
-                  trigger: dict | None = None) -> StreamingQuery:
-    """Start a query whose every micro-batch is stored by batch id."""
-    return _writer(sdf, checkpoint, mode, trigger).foreachBatch(write_batches(out_dir)).start()
-
-
 def start_files(sdf: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
                 trigger: dict | None = None, partition_by: list[str] | None = None,
                 options: dict | None = None) -> StreamingQuery:
@@ -79,16 +72,6 @@ def run_to_end(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def latest_batch(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The rows of the highest stored batch id: the current complete result.
-
-    The id is looked up first, so the result reads that batch's folder only.
-    """
-    stored = spark.read.parquet(out_dir)
-    last = stored.agg(F.max("batch_id")).first()[0]
-    return stored.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
-
-
 def all_batches(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every stored batch, with its ``batch_id`` column."""
     return spark.read.parquet(out_dir)

@@ -75,19 +75,19 @@ def test_approx_quartiles_rank_error(spark):
 
 def test_stream_with_salted_users_join(spark, scratch_dir):
     from cinder.sources.tables import stream_table
-    from cinder.streaming import runner
+    from cinder.streaming import results, runner
     from cinder.streaming.invoices import running_average_by_name, with_mean
     d = data_dir("sf0.001")
     totals = running_average_by_name(stream_table(spark, d, "invoice_feed"),
                                      spark.read.parquet(f"{d}/shoppers.parquet"), broadcast_max_rows=1)
-    runner.drain(runner.start_batches(totals, f"{scratch_dir}/out", f"{scratch_dir}/ck"))
-    assert_matches_sql(with_mean(runner.latest_batch(spark, f"{scratch_dir}/out")),
+    runner.drain(results.start_result(totals, ["name"], f"{scratch_dir}/out", f"{scratch_dir}/ck"))
+    assert_matches_sql(with_mean(results.current_result(spark, f"{scratch_dir}/out")),
                        plans.INVOICE_STREAM_AVERAGE_SQL, d)
 
 
 def test_stream_on_a_processing_time_trigger(spark, scratch_dir):
     from cinder.sources.tables import stream_table
-    from cinder.streaming import runner
+    from cinder.streaming import results, runner
     from cinder.streaming.invoices import start_invoice_average, with_mean
     d = data_dir("sf0.001")
     queries = start_invoice_average(stream_table(spark, d, "invoice_feed"),
@@ -96,5 +96,5 @@ def test_stream_on_a_processing_time_trigger(spark, scratch_dir):
                                     trigger={"processingTime": "1 second"})
     for q in queries:
         runner.run_to_end(q)
-    assert_matches_sql(with_mean(runner.latest_batch(spark, f"{scratch_dir}/out/result")),
+    assert_matches_sql(with_mean(results.current_result(spark, f"{scratch_dir}/out/result")),
                        plans.INVOICE_STREAM_AVERAGE_SQL, d)

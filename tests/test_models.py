@@ -189,5 +189,5 @@ def test_principal_components_match_eigen_decomposition(spark):
 
 def test_bank_comparison_with_the_study_grid(spark):
     rows = bank_models.bank_classifier_comparison(spark, data_dir("sf0.001"), folds=2,
-                                                  boosting_grid=bank_models.STUDY_BOOSTING_GRID).collect()
+                                                  boosting_grid=bank_models.BOOSTING_GRID).collect()
     assert len(rows) == 5 and all(0 <= r["auc_test"] <= 1 for r in rows)

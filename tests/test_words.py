@@ -123,14 +123,14 @@ def test_watermark_drops_late_lines(spark, scratch_dir):
 
 
 def test_running_count_resumes_without_double_counting(spark, scratch_dir):
-    from cinder.streaming import runner
+    from cinder.streaming import results, runner
     drop, out, ck = f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/ck"
     lines = SAMPLES[0][0]
     for part in (lines[:2], lines[2:]):
         spark.createDataFrame([(x,) for x in part], "line string").write.mode("append").parquet(drop)
         stream = spark.readStream.schema("line string").parquet(drop)
-        runner.drain(runner.start_batches(ops.word_count(stream), out, ck))
-    got = {r["word"]: r["count"] for r in runner.latest_batch(spark, out).collect()}
+        runner.drain(results.start_result(ops.word_count(stream), ["word"], out, ck))
+    got = {r["word"]: r["count"] for r in results.current_result(spark, out).collect()}
     assert got == SAMPLES[0][1]
 
 
