@@ -6,6 +6,7 @@ they run where the rows are; only the resulting numbers reach the driver.
 
 from __future__ import annotations
 
+import math
 from typing import Sequence
 
 from pyspark.ml.evaluation import (BinaryClassificationEvaluator,
@@ -88,3 +89,24 @@ def training_summary(model) -> tuple[float, DataFrame]:
     binary logistic model's summary."""
     summary = model.summary
     return summary.areaUnderROC, summary.roc
+
+
+# Chances that a row is drawn at most 0, 1, 2, ... times (Poisson with mean 1).
+_DRAWN_AT_MOST = [math.exp(-1) * sum(1 / math.factorial(j) for j in range(k + 1)) for k in range(12)]
+
+
+def paired_bootstrap(rows: DataFrame, gain: str, key: Sequence[str], resamples: int = 1_000, seed: int = 7,
+                     level: float = 0.95) -> DataFrame:
+    """``low, high``: the interval of the mean of ``gain`` over resamples.
+
+    How often a resample draws a row follows from a hash of the row's key, so
+    one pass makes all resamples at once, whatever the layout of the table.
+    Tasks pass on two sums per resample.
+    """
+    chance = F.pmod(F.xxhash64(*key, "resample", F.lit(seed)), F.lit(2**52)) / float(2**52)
+    times = sum(((chance > at_most).cast("int") for at_most in _DRAWN_AT_MOST), F.lit(0))
+    means = (rows.select(gain, *key, F.explode(F.sequence(F.lit(1), F.lit(resamples))).alias("resample"))
+             .select("resample", gain, times.alias("times")).groupBy("resample")
+             .agg(F.try_divide(F.sum(F.col(gain) * F.col("times")), F.sum("times")).alias("mean")))
+    tail = (1 - level) / 2
+    return means.agg(F.percentile("mean", F.lit(tail)).alias("low"), F.percentile("mean", F.lit(1 - tail)).alias("high"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinder.functions.invoice import utc_hour, distinct_records, parse_invoices
-from cinder.operators.relational import checked_broadcast
+from cinder.operators.relational import checked_broadcast, join_on
 
 INVALID_TOPIC = "invoice_rejected"
 VALID_TOPIC = "invoice_parsed"
@@ -75,6 +75,42 @@ def activity_by_user(invoices: DataFrame, users: DataFrame) -> DataFrame:
                     F.col("sum_qty").alias("total_qty")))
 
 
+def purchase_history(invoices: DataFrame, users: DataFrame) -> DataFrame:
+    """First and last purchase, products and the product bought most, of every user.
+
+    Ties go to the first product in order.  Users without purchases have no
+    product and nulls.  All steps group by customer, so tables that are
+    bucketed by it need no shuffle.
+    """
+    by_product = invoices.groupBy("custid", "productid").agg(
+        F.min("event_time").alias("first"), F.max("event_time").alias("last"), F.sum("qty").alias("quantity"))
+    totals = by_product.groupBy("custid").agg(
+        F.min("first").alias("first_purchase"), F.max("last").alias("last_purchase"), F.count("productid").alias("n_products"),
+        F.min(F.struct((-F.col("quantity")).alias("less"), "productid")).alias("top"))
+    return join_on(totals, users, {"custid": "userid"}, "right").select(
+        "userid", "name", "first_purchase", "last_purchase", F.coalesce("n_products", F.lit(0)).alias("n_products"),
+        F.col("top.productid").alias("top_product"), (-F.col("top.less")).alias("top_quantity"))
+
+
+def shopping_visits(invoices: DataFrame, pause_seconds: int = 1_800) -> DataFrame:
+    """Each customer's records in runs without a pause of ``pause_seconds`` or more.
+
+    Records within one slot of that length are always of one visit, so they
+    are summed first: what is put in order holds a row per customer and slot,
+    however many records a customer has.
+    """
+    seconds = F.unix_seconds("event_time")
+    slots = invoices.groupBy("custid", F.floor(seconds / pause_seconds).alias("slot")).agg(
+        F.min("event_time").alias("start"), F.max("event_time").alias("end"),
+        F.count(F.lit(1)).alias("n_records"), F.sum("qty").alias("total_qty"))
+    in_order = Window.partitionBy("custid").orderBy("slot")
+    pause = F.unix_seconds("start") - F.unix_seconds(F.lag("end").over(in_order))
+    visit = F.sum(F.coalesce((pause >= pause_seconds).cast("int"), F.lit(1))).over(in_order)
+    return (slots.withColumn("visit", visit).groupBy("custid", "visit").agg(
+        F.min("start").alias("visit_start"), F.max("end").alias("visit_end"),
+        F.sum("n_records").alias("n_records"), F.sum("total_qty").alias("total_qty")).drop("visit"))
+
+
 def reconcile_customers(invoices: DataFrame, users: DataFrame) -> DataFrame:
     """Full outer match of invoiced ids and users: unknown buyers and silent users."""
     counts = per_customer(invoices).select("custid", "n_records")

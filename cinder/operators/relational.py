@@ -256,32 +256,6 @@ class cached:
         self.df.unpersist()
 
 
-def match_written(written: DataFrame, source: DataFrame, content: list[str]) -> DataFrame:
-    """Pair rows read back from a sink with the source rows they came from.
-
-    Sinks such as text or LIBSVM files keep only content, not the source
-    key.  Rows are matched by content counts: where a content value was
-    written as often as the source holds it, it is returned as written, once
-    for each source row and with that row's keys; where the counts differ, one row per written copy
-    is returned with null source columns, so losses and repeats show.
-
-    Only per-content counts are shuffled and joined; a content value held
-    by many rows is never sorted or gathered in one task, and the join
-    with source rows is split by adaptive execution when skewed.
-    """
-    w = written.groupBy(*content).agg(F.count(F.lit(1)).alias("_w"))
-    s = source.groupBy(*content).agg(F.count(F.lit(1)).alias("_s"))
-    counts = w.join(s, content, "full").fillna(0, ["_w", "_s"])
-    same = counts.where(F.col("_w") == F.col("_s")).select(*content)
-    matched = same.join(source, content)
-    others = [c for c in source.columns if c not in content]
-    differing = (counts.where((F.col("_w") != F.col("_s")) & (F.col("_w") > 0))
-                 .select(*content, F.explode(F.array_repeat(F.lit(1), F.col("_w").cast("int"))).alias("_k"))
-                 .select(*[F.lit(None).cast(source.schema[c].dataType).alias(c) for c in others],
-                         *content))
-    return matched.select(*others, *content).unionByName(differing)
-
-
 def salted_join(big: DataFrame, small: DataFrame, key: str, salts: int = 16,
                 how: str = "inner") -> DataFrame:
     """Equi-join that spreads every key of ``big`` over ``salts`` tasks.

@@ -14,6 +14,8 @@ from typing import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinder.operators.relational import checked_broadcast
+
 
 def unit_hash(key_cols: Sequence[str], seed: int) -> Column:
     """A number in [0, 1) determined by the key columns and the seed."""
@@ -61,9 +63,28 @@ def keyed_sample_by(df: DataFrame, col: str, fractions: Mapping, key_cols: Seque
     return df.where(unit_hash(key_cols, seed) < rate)
 
 
-def shuffle_rows(df: DataFrame, key_cols: Sequence[str], seed: int = 42) -> DataFrame:
-    """All rows in a random but repeatable order."""
-    return df.orderBy(unit_hash(key_cols, seed), *key_cols)
+# Rows that are numbered together when a table is shuffled.
+SHUFFLED_ROWS = 100_000
+
+
+def shuffle_rows(df: DataFrame, key_cols: Sequence[str], seed: int = 42, into: str = "position") -> DataFrame:
+    """All rows with their place in a random but repeatable order, from 1.
+
+    Keys and seed alone decide the order.  A hash deals the rows to stretches
+    of about ``SHUFFLED_ROWS``; each task numbers those of its stretches, and
+    the sizes of the stretches before them give the rest.
+    """
+    stretches = max(1, -(-df.count() // SHUFFLED_ROWS))
+    hashed = F.xxhash64(*key_cols, F.lit(seed))
+    # The upper bits choose the stretch, all bits the order within it.
+    drawn = df.withColumn("_draw", hashed).withColumn(
+        "_stretch", F.pmod(F.shiftright("_draw", 24), F.lit(stretches)))
+    before = Window.orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = drawn.groupBy("_stretch").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = sizes.select("_stretch", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_earlier"))
+    place = F.row_number().over(Window.partitionBy("_stretch").orderBy("_draw", *key_cols))
+    return (drawn.withColumn(into, place).join(checked_broadcast(earlier), "_stretch")
+            .withColumn(into, F.col(into) + F.col("_earlier")).drop("_draw", "_stretch", "_earlier"))
 
 
 def first_n_per_class(df: DataFrame, label: str, order: str, n: int) -> DataFrame:

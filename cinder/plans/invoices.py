@@ -7,12 +7,14 @@ tables; the tests compare both.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinder.operators import invoices as inv
 from cinder.session import run_folder
-from cinder.sources.files import parquet_write_new
+from cinder.sources.files import catalog_scan, catalog_write, parquet_write_new
 from cinder.sources.tables import read_table, stream_table
 from cinder.streaming import results, runner
 from cinder.streaming.invoices import start_invoice_average, with_mean
@@ -124,6 +126,28 @@ def invoice_parquet_store(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def shopper_purchase_history(spark: SparkSession, sf_dir: str, database: str | None = None, buckets: int = 64) -> DataFrame:
+    """What every shopper bought, from tables saved in the catalog.
+
+    ``invoices`` and ``shoppers`` are saved in the new ``database``, bucketed
+    by customer, for this and any later job; ``documents.drop_collection``
+    drops them.  By default the database gets a name of its own.
+    """
+    name = database or f"purchases_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE DATABASE `{name}` LOCATION '{run_folder(spark, 'purchases')}'")
+    columns = ("custid", "productid", "qty", "event_time")
+    invoices = inv.valid_invoices(_records(spark, sf_dir), require_time=True, columns=columns)
+    catalog_write(invoices.select("partition", "offset", *columns), f"`{name}`.invoices", "custid", buckets)
+    catalog_write(_shoppers(spark, sf_dir), f"`{name}`.shoppers", "userid", buckets)
+    return inv.purchase_history(catalog_scan(spark, f"`{name}`.invoices"), catalog_scan(spark, f"`{name}`.shoppers"))
+
+
+def invoice_shopping_visits(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every customer's visits, parted by pauses of half an hour or more."""
+    return inv.shopping_visits(inv.valid_invoices(_records(spark, sf_dir), require_time=True,
+                                                  columns=("custid", "qty", "event_time")))
+
+
 def topic_bounded_read(spark: SparkSession, sf_dir: str,
                        starting: dict[int, int] | None = None,
                        ending: dict[int, int] | None = None) -> DataFrame:
@@ -327,3 +351,30 @@ SELECT date_trunc('hour', broker_time) AS hour_start, count(*)::BIGINT AS n,
        avg(lag) AS mean_lag_seconds, max(lag) AS max_lag_seconds
 FROM v GROUP BY 1
 """
+
+SHOPPER_PURCHASE_HISTORY_SQL = PARSED_INVOICES_SQL + """, bought AS (
+  SELECT custid, productid, min(event_time) AS first_time, max(event_time) AS last_time, sum(qty)::BIGINT AS quantity
+  FROM parsed WHERE has_quantity AND event_time IS NOT NULL GROUP BY custid, productid
+), totals AS (
+  SELECT custid, min(first_time) AS first_purchase, max(last_time) AS last_purchase, count(*)::BIGINT AS n_products
+  FROM bought GROUP BY custid
+), best AS (
+  SELECT DISTINCT ON (custid) custid, productid, quantity FROM bought ORDER BY custid, quantity DESC, productid
+)
+SELECT userid, name, first_purchase, last_purchase, coalesce(n_products, 0) AS n_products,
+       productid AS top_product, quantity AS top_quantity
+FROM shoppers LEFT JOIN totals ON userid = totals.custid LEFT JOIN best ON userid = best.custid
+"""
+
+INVOICE_SHOPPING_VISITS_SQL = PARSED_INVOICES_SQL + """, timed AS (
+  SELECT custid, qty, event_time, event_time - lag(event_time) OVER (PARTITION BY custid ORDER BY event_time) AS pause
+  FROM parsed WHERE has_quantity AND event_time IS NOT NULL
+), numbered AS (
+  SELECT *, sum(CASE WHEN pause < INTERVAL 30 MINUTE THEN 0 ELSE 1 END)
+            OVER (PARTITION BY custid ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS visit
+  FROM timed
+)
+SELECT custid, min(event_time) AS visit_start, max(event_time) AS visit_end, count(*)::BIGINT AS n_records,
+       sum(qty)::BIGINT AS total_qty
+FROM numbered GROUP BY custid, visit
+"""

@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinder.operators.relational import match_written
 from cinder.session import run_folder
 from cinder.sources.files import avro_scan, json_line
-from cinder.sources.tables import read_table, stream_table
+from cinder.sources.lines import read_text
+from cinder.sources.tables import stream_table
 from cinder.streaming import relay, runner
 
 
@@ -50,20 +50,13 @@ def archive_to_json(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def records_to_text(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Values written as lines of text files, read back and paired with
-    their source positions by matching line counts.  A later call with the
-    same ``work_dir`` resumes and writes no record twice."""
+    """Values written as lines of text files, read back with their source
+    positions.  A later call with the same ``work_dir`` resumes and writes no
+    record twice."""
     run = work_dir or run_folder(spark, "records_to_text")
     records = stream_table(spark, sf_dir, "invoice_feed")
     runner.drain(relay.start_text_sink(records, f"{run}/text", f"{run}/checkpoint"))
-    written = spark.read.text(f"{run}/text").withColumnRenamed("value", "line")
-    source = (read_table(spark, sf_dir, "invoice_feed").where(F.col("value").isNotNull())
-              .dropDuplicates(["topic", "partition", "offset"])
-              .select(F.col("partition").alias("source_partition"),
-                      F.col("offset").alias("source_offset"),
-                      F.col("value").cast("string").alias("line")))
-    return match_written(written, source, ["line"]).select(
-        "source_partition", "source_offset", "line")
+    return read_text(spark, f"{run}/text", "line")
 
 
 TOPIC_RELAY_SQL = """

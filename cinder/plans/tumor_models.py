@@ -16,9 +16,10 @@ from cinder.ml import evaluation as ev
 from cinder.ml import features as fe
 from cinder.ml import models
 from cinder.operators import profile, sampling
-from cinder.operators.relational import match_written
+from cinder.operators.relational import align_predictions, cached
 from cinder.plans.tumors import measurement_columns, tumors
 from cinder.session import run_folder
+from cinder.sources import lines
 from cinder.sources.files import libsvm_scan, libsvm_write
 
 SPLIT_SEED = 42
@@ -81,17 +82,13 @@ def tumor_principal_components(spark: SparkSession, sf_dir: str, k: int = 10) ->
 def export_libsvm(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write label and measurements as headerless LIBSVM and read them back.
 
-    LIBSVM lines carry no id; read-back rows are paired with source rows by
-    matching content counts (identical rows are interchangeable).
+    LIBSVM lines carry no id; the ids lie beside them in the same order.
     """
-    data = labelled(df)
-    libsvm_write(data, path)
-    back = libsvm_scan(spark, path, len(measurement_columns(df))).select(
-        "label", vector_to_array("features").alias("features"))
-    source = data.select("id", "label", vector_to_array("features").alias("features"))
-    return match_written(back, source, ["label", "features"]).select(
-        "id", "label", F.size(F.filter("features", lambda x: x != 0.0)).alias("n_nonzero"),
-        "features")
+    lines.write_with_keys(labelled(df).select("id", "label", "features"), ["id"], path, libsvm_write)
+    back = lines.numbered_lines(libsvm_scan(spark, f"{path}/lines/batch=0", len(measurement_columns(df))))
+    return (back.join(lines.line_keys(spark, path), ["file", "line"])
+            .select("id", "label", vector_to_array("features").alias("features"))
+            .select("id", "label", F.size(F.filter("features", lambda x: x != 0.0)).alias("n_nonzero"), "features"))
 
 
 def tumor_libsvm_export(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -217,3 +214,28 @@ def tumor_elastic_net(spark: SparkSession, sf_dir: str) -> DataFrame:
     rows += [("intercept", float(model.intercept)),
              ("accuracy_test", ev.accuracy(model.transform(test)))]
     return spark.createDataFrame(rows, "feature string, weight double")
+
+
+def tumor_models_compared(spark: SparkSession, sf_dir: str, resamples: int = 2_000, seed: int = 7) -> DataFrame:
+    """A forest against a logistic regression on the same held-out tumours:
+    how often each is right alone, and how far the difference can be trusted."""
+    train, test = split(labelled(tumors(spark, sf_dir)))
+    with cached(train.select("label", "features")) as rows:
+        fitted = {"forest": models.forest_classifier(trees=10, depth=4, impurity="gini").fit(rows),
+                  "logistic": models.logistic(max_iter=100).fit(rows)}
+    pairs = test.select("id", "label")
+    for name, model in fitted.items():
+        predicted = model.transform(test.select("id", "features")).select("id", F.col("prediction").alias(name))
+        pairs = align_predictions(pairs, predicted, "id")
+    right = {name: F.col(name) == F.col("label") for name in fitted}
+    judged = pairs.select("id", *(right[name].cast("int").alias(name) for name in fitted))
+    counts = judged.agg(
+        F.count(F.lit(1)).alias("n_test"), F.sum(F.col("forest") * F.col("logistic")).alias("both_right"),
+        F.count_if(F.col("forest") > F.col("logistic")).alias("only_forest"),
+        F.count_if(F.col("forest") < F.col("logistic")).alias("only_logistic"),
+        F.count_if((F.col("forest") == 0) & (F.col("logistic") == 0)).alias("both_wrong"))
+    low, high = ev.paired_bootstrap(judged.withColumn("gain", F.col("logistic") - F.col("forest")), "gain", ["id"],
+                                    resamples, seed).first()
+    gain = (F.col("only_logistic") - F.col("only_forest")) / F.col("n_test")
+    return counts.select("*", gain.alias("gain"), F.lit(low).cast("double").alias("low"),
+                         F.lit(high).cast("double").alias("high"))

@@ -87,6 +87,11 @@ def tumor_balanced_subset(spark: SparkSession, sf_dir: str, n: int = 100) -> Dat
         "id", "diagnosis")
 
 
+def tumor_shuffled_rows(spark: SparkSession, sf_dir: str, seed: int = 42) -> DataFrame:
+    """Every tumour's place in a repeatable random order."""
+    return sampling.shuffle_rows(tumors(spark, sf_dir).select("id"), ["id"], seed)
+
+
 TUMOR_CLASS_BALANCE_SQL = """
 SELECT diagnosis, count(*)::BIGINT AS n,
        (SELECT count(*) FILTER (WHERE diagnosis = 'M')

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cinder.operators import words as ops
 from cinder.session import run_folder
+from cinder.sources.files import lexicon_scan
 from cinder.sources.tables import read_table, stream_table
 from cinder.streaming import results, runner
 from cinder.streaming import words as sw
@@ -120,6 +121,16 @@ def sentiment_leaders(spark: SparkSession, sf_dir: str, k: int = 5) -> DataFrame
     return ops.leaders(_sentiment_rows(spark, sf_dir, "sentiment_leaders"), k)
 
 
+def sentence_sentiment(spark: SparkSession, sf_dir: str, lexicon_path: str, work_dir: str | None = None) -> DataFrame:
+    """Each happy or sad sentence scored as it arrives, by the lexicon in a
+    quoted tab-separated file.  A later call with the same ``work_dir`` scores new sentences only."""
+    run = work_dir or run_folder(spark, "sentence_sentiment")
+    transform = sw.sentence_scores(lexicon_scan(spark, lexicon_path, quoted=True).filter("word <> ''"))
+    runner.drain(sw.start_per_batch(_lines(spark, sf_dir, "happy_sad", stream=True), f"{run}/scores",
+                                    f"{run}/checkpoint", transform))
+    return runner.all_batches(spark, f"{run}/scores").select("line_id", "n_scored", "score")
+
+
 def lexicon_usage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every lexicon entry with its uses in the happy and sad lines, and the
     lines that use it; unused entries have zeros."""
@@ -237,3 +248,11 @@ WITH lines AS (
 SELECT word, score, coalesce(n_uses, 0)::BIGINT AS n_uses, coalesce(n_lines, 0)::BIGINT AS n_lines
 FROM (SELECT DISTINCT word, score FROM sentiment_lexicon) LEFT JOIN used ON token = word AND word <> ''
 """
+
+SENTENCE_SENTIMENT_SQL = """
+WITH scores AS (SELECT word, sum(DISTINCT score) AS score FROM sentiment_lexicon WHERE word <> '' GROUP BY word),
+     tokens AS (SELECT line_id, unnest(string_split(line, ' ')) AS word FROM feed_lines WHERE channel = 'happy_sad'),
+     scored AS (SELECT line_id, count(*) AS n, sum(score) AS score FROM tokens JOIN scores USING (word) GROUP BY line_id)
+SELECT line_id, coalesce(n, 0)::BIGINT AS n_scored, coalesce(score, 0)::DOUBLE AS score
+FROM feed_lines LEFT JOIN scored USING (line_id) WHERE channel = 'happy_sad'
+"""

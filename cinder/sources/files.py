@@ -60,6 +60,18 @@ def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def catalog_write(df: DataFrame, name: str, key: str | None = None, buckets: int = 64) -> None:
+    """Save a new table under a name of the catalog; fails if it exists.
+
+    With a ``key`` its rows are parted into ``buckets`` by it, once and for
+    all: tables with equal buckets join, and group by the key, without a shuffle.
+    """
+    writer = df.write.mode("errorifexists")
+    if key:
+        writer = writer.bucketBy(buckets, key).sortBy(key)
+    writer.saveAsTable(name)
+
+
 def catalog_scan(spark: SparkSession, name: str) -> DataFrame:
     """A table registered in the catalog, by qualified or bare name."""
     return spark.table(name)
@@ -78,10 +90,20 @@ def libsvm_scan(spark: SparkSession, path: str, n_features: int) -> DataFrame:
     return spark.read.format("libsvm").option("numFeatures", n_features).load(path)
 
 
-def lexicon_scan(spark: SparkSession, path: str) -> DataFrame:
-    """Tab-separated ``word<TAB>score`` lines; quotes are ordinary characters."""
-    return (spark.read.option("sep", "\t").option("quote", "")
-            .schema("word string, score double").csv(path))
+# Tab-separated text in which every value is quoted, so it may hold any character.
+QUOTED_TABS = {"sep": "\t", "quote": '"', "escape": '"', "quoteAll": True, "lineSep": "\n", "emptyValue": "",
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def lexicon_scan(spark: SparkSession, path: str, quoted: bool = False) -> DataFrame:
+    """Tab-separated ``word<TAB>score`` lines.
+
+    Quotes are ordinary characters, unless the text was written ``quoted``
+    (with ``QUOTED_TABS``), where words may hold tabs, quotes and line breaks.
+    """
+    reader = (spark.read.options(**QUOTED_TABS, multiLine=True) if quoted
+              else spark.read.option("sep", "\t").option("quote", ""))
+    return reader.schema("word string, score double").csv(path)
 
 
 def range_table(spark: SparkSession, n: int) -> DataFrame:
@@ -120,9 +142,20 @@ def json_line(columns: Iterable[str]):
     return F.to_json(F.struct(*columns), {"timestampFormat": JSON_TIMESTAMP_FORMAT, "timeZone": "UTC"})
 
 
-def vector_lines_scan(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of blank-separated numbers as dense vectors."""
-    from pyspark.ml.functions import array_to_vector
-    numbers = F.transform(F.split(F.trim(F.col("value")), r"\s+"),
-                          lambda s: s.try_cast("double"))
-    return spark.read.text(path).select(array_to_vector(numbers).alias("features"))
+# A decimal number, or one of the names of the special ones.
+NUMBER = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|[+-]?Infinity|NaN"
+
+
+def parse_vectors(lines: DataFrame, width: int, line: str = "value", into: str = "vector") -> DataFrame:
+    """Lines of numbers parted by single blanks as lists of ``width`` floats.
+
+    ``problem`` is ``length`` for a line with another number of fields,
+    ``number`` for one with a field that isn't a number, and null for a good
+    line; only good lines have a vector.
+    """
+    fields = F.split(F.coalesce(line, F.lit("")), " ", -1)
+    problem = (F.when(F.size(fields) != width, "length")
+               .when(F.exists(fields, lambda f: ~f.rlike(f"^({NUMBER})$")), "number"))
+    numbers = F.transform(fields, lambda f: f.try_cast("float"))
+    return lines.select(*(c for c in lines.columns if c != line), problem.alias("problem"),
+                        F.when(problem.isNull(), numbers).alias(into))

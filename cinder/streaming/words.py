@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinder.operators import words as ops
+from cinder.operators.relational import checked_broadcast
 from cinder.streaming import runner
 
 
@@ -81,6 +82,18 @@ def sentiment_transform(lexicon: DataFrame, time_col: str = "arrived", seconds:
     return transform
 
 
+def sentence_scores(lexicon: DataFrame):
+    """Per micro-batch: every line with the number and the total score of its
+    words that the lexicon has.  A word counts with the sum of its distinct scores."""
+    scores = checked_broadcast(lexicon.distinct().groupBy("word").agg(F.sum("score").alias("score")))
+
+    def transform(batch: DataFrame) -> DataFrame:
+        words = batch.select("line_id", F.explode_outer(F.split("line", " ")).alias("word"))
+        return (words.join(scores, "word", "left").groupBy("line_id")
+                .agg(F.count("score").alias("n_scored"), F.coalesce(F.sum("score"), F.lit(0.0)).alias("score")))
+    return transform
+
+
 def merged_sentiment(spark: SparkSession, out_dir: str) -> DataFrame:
     """Scored rows stored by micro-batch, merged per interval, word and score."""
     stored = runner.all_batches(spark, out_dir)

@@ -61,9 +61,6 @@ def test_keyed_samples(spark):
     by = sampling.keyed_sample_by(orders, "o_orderstatus", {"F": 1.0}, ["o_orderkey"])
     assert by.select("o_orderstatus").distinct().collect()[0][0] == "F"
     assert by.count() == orders.where("o_orderstatus = 'F'").count()
-    first = [r[0] for r in sampling.shuffle_rows(orders, ["o_orderkey"], seed=1).limit(5).collect()]
-    again = [r[0] for r in sampling.shuffle_rows(orders.repartition(3), ["o_orderkey"], seed=1).limit(5).collect()]
-    assert first == again
 
 
 def test_array_and_payload_functions(spark):

@@ -24,6 +24,8 @@ CASES = [
     (plans.shopper_name_search, plans.SHOPPER_NAME_SEARCH_SQL),
     (plans.invoice_producer_retries, plans.INVOICE_PRODUCER_RETRIES_SQL),
     (plans.invoice_event_lag, plans.INVOICE_EVENT_LAG_SQL),
+    (plans.shopper_purchase_history, plans.SHOPPER_PURCHASE_HISTORY_SQL),
+    (plans.invoice_shopping_visits, plans.INVOICE_SHOPPING_VISITS_SQL),
 ]
 
 
@@ -98,3 +100,18 @@ def test_stream_on_a_processing_time_trigger(spark, scratch_dir):
         runner.run_to_end(q)
     assert_matches_sql(with_mean(results.current_result(spark, f"{scratch_dir}/out/result")),
                        plans.INVOICE_STREAM_AVERAGE_SQL, d)
+
+
+def test_saved_tables_join_without_a_shuffle(spark):
+    from cinder.operators.documents import drop_collection
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        history = plans.shopper_purchase_history(spark, data_dir("sf0.001"), "purchases_kept", buckets=6)
+        plan = history._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        assert history.count() == spark.table("purchases_kept.shoppers").count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+        for table in ("invoices", "shoppers"):
+            drop_collection(spark, "purchases_kept", table, drop_database=table == "shoppers")

@@ -113,14 +113,6 @@ def test_cached_releases(spark):
     assert not df.is_cached
 
 
-def test_match_written_pairs_by_counts(spark):
-    # Rows made up for the test: a repeated line, a lost line and a repeat too many.
-    source = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b"), (4, "c"), (5, "d")], "pos int, line string")
-    written = spark.createDataFrame([("a",), ("a",), ("b",), ("c",), ("c",)], "line string")
-    got = sorted(rel.match_written(written, source, ["line"]).collect(), key=lambda r: (r["line"], r["pos"] or 0))
-    assert [(r["pos"], r["line"]) for r in got] == [(1, "a"), (2, "a"), (3, "b"), (None, "c"), (None, "c")]
-
-
 def test_salted_join_equals_plain_join(spark):
     # Rows made up for the test: one key holds most of the big side.
     big = spark.createDataFrame([(1 if i % 10 else i, i) for i in range(500)], "k long, v long")
@@ -139,3 +131,11 @@ def test_stream_average_with_salted_users_join(spark):
     users = spark.read.parquet(f"{d}/shoppers.parquet")
     salted = with_mean(running_average_by_name(records, users, broadcast_max_rows=1))
     assert_matches_sql(salted, invoices.INVOICE_STREAM_AVERAGE_SQL, d)
+
+
+def test_right_join_keeps_unmatched_rows_of_the_right_side(spark):
+    left = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c"), (None, "d")], "k int, l string")
+    right = spark.createDataFrame([(2, "x"), (3, "y"), (None, "z")], "r int, v string")
+    found = rel.join_on(left, right, {"k": "r"}, "right")
+    assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, [
+        (2, "b", 2, "x"), (2, "c", 2, "x"), (None, None, 3, "y"), (None, None, None, "z")]))

@@ -1,3 +1,4 @@
+import math
 import os
 
 import pytest
@@ -39,9 +40,10 @@ def test_lexicon_and_vectors(spark, scratch_dir):
     rows = {r["word"]: r["score"] for r in files.lexicon_scan(spark, lex).collect()}
     assert rows == {"happy": 3.0, '"quoted"': -1.0, "good day": 2.0}
     vec = os.path.join(scratch_dir, "vec.txt")
-    _write(vec, "1 2.5 3\n 4  5 6 \n")
-    out = [list(r["features"]) for r in files.vector_lines_scan(spark, vec).collect()]
-    assert out == [[1.0, 2.5, 3.0], [4.0, 5.0, 6.0]]
+    _write(vec, "1 2.5 3\n2.5E-1 Infinity 6\n1 null 3\n1 2f 3\n1 2  3\n\n")
+    out = [tuple(r) for r in files.parse_vectors(spark.read.text(vec), 3).collect()]
+    assert out == [(None, [1.0, 2.5, 3.0]), (None, [0.25, math.inf, 6.0]), ("number", None), ("number", None),
+                   ("length", None), ("length", None)]
 
 
 def test_parquet_write_refuses_to_overwrite(spark, scratch_dir):

@@ -167,3 +167,17 @@ def test_per_batch_counts_reset_between_batches(spark, scratch_dir):
     got = {(r["batch_start"].second, r["word"]): r["count"]
            for r in sw.merged_interval_counts(spark, f"{scratch_dir}/out").collect()}
     assert got == {(0, "a"): 2, (0, "b"): 1, (5, "a"): 1}
+
+
+def test_sentences_scored_by_a_lexicon_from_text(spark, scratch_dir):
+    """The lexicon gets words with every awkward character, made up for the test."""
+    from cinder.sources.files import QUOTED_TABS, lexicon_scan
+    entries = [('say"so"', 1.5), ("tab\there", -2.0), ("two\nlines", 0.1), ("cr\r\nlf", 3.0), (" blank ", 1.0), ('"', 2.0),
+               ("back\\slash", -0.25), ("#", 4.0), ("null", 1.0), ("é", 1e-17)]
+    spark.createDataFrame(entries, "word string, score double").write.options(**QUOTED_TABS).csv(f"{scratch_dir}/awkward")
+    assert sorted(map(tuple, lexicon_scan(spark, f"{scratch_dir}/awkward", quoted=True).collect())) == sorted(entries)
+    for folder in ("sf0.001", "odd"):
+        d, path = data_dir(folder), f"{scratch_dir}/{folder}"
+        lexicon = spark.read.parquet(f"{d}/sentiment_lexicon.parquet").select("word", "score")
+        lexicon.write.options(**QUOTED_TABS).csv(path)
+        assert_matches_sql(words.sentence_sentiment(spark, d, path), words.SENTENCE_SENTIMENT_SQL, d)
