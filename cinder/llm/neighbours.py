@@ -3,8 +3,8 @@
 Every ordering projects the vectors onto a few random directions, shifts
 them, and sorts them along a Hilbert curve through the projected space.
 Spark parts each ordering into key ranges; a query is compared with the
-ranges around its own place.  The best of all orderings are merged and
-ranked anew by their exact cosine.
+ranges around its own place.  Each range ranks its best by their exact
+cosine, and the best of all orderings are merged.
 
 A range holds a bounded number of vectors, and the window a fixed share of
 the ordering: in many dimensions close vectors are only slightly closer
@@ -35,8 +35,10 @@ RANGE_ROWS = 16_384
 LEAST_RANGE_ROWS = 192
 # Vectors that range bounds are read from.
 SAMPLE_ROWS = 20_000
-# Candidates per query whose exact cosine is computed, for each neighbour wanted.
-RERANKED = 8
+# More than the cosines of unit vectors can be off by rounding.
+ROUNDING = 1e-12
+# Pairs of vectors whose exact cosine is computed at a time.
+PAIRS = 1 << 16
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -89,6 +91,26 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def _length(vectors: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.cumsum(vectors * vectors, axis=1)[:, -1])
+
+
+def _best(asking: np.ndarray, data: np.ndarray, ids: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``query, row, cosine`` of the ``most`` nearest rows of each query, ties to
+    the smaller id.  Cosines of unit vectors choose who is compared exactly:
+    all that come within rounding of the last one wanted."""
+    near = _unit(asking) @ _unit(data).T
+    least = np.partition(near, -most, axis=1)[:, -most] - ROUNDING
+    q, d = np.nonzero(near >= least[:, None])
+    # Summed from first to last, so equal vectors have equal cosines everywhere.
+    dots = [np.cumsum(asking[q[at:at + PAIRS]] * data[d[at:at + PAIRS]], axis=1)[:, -1] for at in range(0, len(q), PAIRS)]
+    score = np.concatenate(dots) / (_length(asking)[q] * _length(data)[d]) + 0.0
+    order = np.lexsort((ids[d], -score, q))
+    q, d, score = q[order], d[order], score[order]
+    first = np.arange(len(q)) - np.searchsorted(q, q) < most
+    return q[first], d[first], score[first]
+
+
 def nearest_neighbours(vectors: DataFrame, is_query, neighbours: int = 5, vec_id: str = "vec_id",
                        embedding: str = "embedding", orderings: int = ORDERINGS) -> DataFrame:
     """The nearest rows by cosine of every row for which ``is_query`` holds.
@@ -140,36 +162,25 @@ def nearest_neighbours(vectors: DataFrame, is_query, neighbours: int = 5, vec_id
         return run
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        asks = group["asks"].to_numpy()
-        codes = _unit(np.frombuffer(b"".join(group["code"]), number).reshape(len(group), -1).astype(np.float64))
-        ids, found = group["id"].to_numpy(), []
-        data, known = codes[~asks], ids[~asks]
-        most = min(len(known), RERANKED * neighbours)
+        asks, ids = group["asks"].to_numpy(), group["id"].to_numpy()
+        whole = np.frombuffer(b"".join(group["code"]), number).reshape(len(group), -1).astype(np.float64)
+        # One more than asked for, as a query may meet itself.
+        most, found = min(int((~asks).sum()), neighbours + 1), []
         for start in range(0, int(asks.sum()) if most else 0, 512):
-            block = codes[asks][start:start + 512] @ data.T
-            top = np.argpartition(-block, most - 1, axis=1)[:, :most]
-            found.append(pd.DataFrame({"query_id": np.repeat(ids[asks][start:start + 512], most),
-                                       "key": known[top].ravel(),
-                                       "near": np.take_along_axis(block, top, 1).ravel()}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "key": [], "near": []})
+            own = slice(start, start + 512)
+            q, d, score = _best(whole[asks][own], whole[~asks], ids[~asks], most)
+            found.append(pd.DataFrame({"query_id": ids[asks][own][q], "key": ids[~asks][d], "score": score}))
+        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "key": [], "score": []})
 
     kind = "ordering int, range int, id bigint, code binary, asks boolean"
     placed = (listed.select(F.col("key").alias("id"), "vector").mapInPandas(place(False), kind)
               .unionAll(queries.select(F.col("query_id").alias("id"), "vector").mapInPandas(place(True), kind)))
-    near = (placed.groupBy("ordering", "range").applyInPandas(compare, "query_id bigint, key bigint, near double")
-            .groupBy("query_id", "key").agg(F.max("near").alias("near")))
-    best = Window.partitionBy("query_id").orderBy(F.desc("near"), "key")
-    merged = near.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= RERANKED * neighbours)
-
-    def norm(v):
-        return F.sqrt(F.aggregate(v, F.lit(0.0), lambda t, x: t + x * x))
-
-    dot = F.aggregate(F.zip_with("asked", "vector", lambda x, y: x * y), F.lit(0.0), lambda t, x: t + x)
-    scored = (merged.select("query_id", "key").join(listed, "key")
-              .join(queries.withColumnRenamed("vector", "asked"), "query_id")
-              .select("query_id", F.explode("ids").alias("vec_id"),
-                      (dot / (norm(F.col("asked")) * norm(F.col("vector")))).alias("score"))
-              .filter("vec_id <> query_id"))
+    near = (placed.groupBy("ordering", "range").applyInPandas(compare, "query_id bigint, key bigint, score double")
+            .groupBy("query_id", "key").agg(F.max("score").alias("score")))
+    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "key")
+    merged = near.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= neighbours + 1)
+    scored = (merged.join(listed.select("key", "ids"), "key")
+              .select("query_id", F.explode("ids").alias("vec_id"), "score").filter("vec_id <> query_id"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (scored.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= neighbours)
             .select("query_id", "rank", "vec_id", "score"))

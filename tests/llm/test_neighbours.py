@@ -48,6 +48,16 @@ def test_neighbours_within_a_cluster_of_near_copies(spark):
     assert sum(len(ids & set(exact(rows, query))) for query, ids in found.items()) >= 0.9 * 5 * len(found)
 
 
+def test_ties_go_to_the_smaller_ids(spark):
+    """All cosines are zero, so every other vector ties."""
+    rows = [(i, [float(i == j) for j in range(256)]) for i in range(256)]
+    found = {}
+    for r in nearest_neighbours(spark.createDataFrame(rows, SCHEMA).repartition(7), F.expr("vec_id % 50 = 0")).orderBy("rank").collect():
+        assert r["score"] == 0
+        found.setdefault(r["query_id"], []).append(r["vec_id"])
+    assert found == {q: [i for i in range(6) if i != q][:5] for q in range(0, 256, 50)}
+
+
 def test_copies_ties_and_unusable_vectors(spark):
     rng = np.random.default_rng(3)
     rows = [(i, rng.normal(size=8).tolist()) for i in range(30)]
