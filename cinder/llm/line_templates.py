@@ -2,12 +2,13 @@
 
 Lines go down a tree of fixed depth: first by their number of tokens, then
 by their leading tokens, where a token with a digit counts as a variable
-field, and so does one leading word that takes many values beside the same
-others.  Within a leaf a token that many lines have at its position is
-constant and any other is a variable field; lines with the same constants
-share a template.  Numbers and dates vary in any template, but words vary in
-ordinary sentences too, so only a field of words needs several constants.  Licence notes, headers and footers become one template
-whatever name or date they carry.
+field.  A second tree takes the last tokens instead, for templates that
+begin with a name.  Within a leaf a token that many lines have at its
+position is constant and any other is a variable field; lines with the same
+constants share a template.  Numbers and dates vary in any template, but
+words vary in ordinary sentences too, so a field of words needs several
+constants.  Licence notes, headers and footers become one template whatever
+name or date they carry.
 
 A template recurs if many different documents carry it next to text of their
 own.  Each text counts once, however often it was copied, and a text whose
@@ -15,6 +16,11 @@ lines nearly all start or end like those of others, as in the edited copies of
 one document, does not count.  So neither a block of boilerplate lines nor a
 footer of a much copied document hides, and copied documents keep their lines.
 
+Short lines also recur by chance, the more the larger the corpus, so the
+number of texts that a template needs grows with the corpus, and the fewer
+constant words it has the faster.  Speech and the lines of programs recur as
+content: they are never boilerplate.
+
 Everything runs as built-in DataFrame expressions.  Texts are shuffled only
 if the leaves or documents concerned are too many to be sent to every task.
 """
@@ -30,14 +36,20 @@ from cinder.operators.relational import checked_broadcast
 LEADING_TOKENS = 4
 # Different texts in which a template must occur, and that make a token constant.
 LEAST_TEXTS = 10
+# A template of n constant words must also occur in one of RARER ** (n + 1) documents.
+RARER = 10
 # Share of a text that must be its own for the text to count.
 OWN_SHARE = 1 / 3
 # Share of a template's texts that must count: a few copies are edited beyond recognition.
 COUNTING_SHARE = 1 / 10
 # Constant words that must vouch for each variable word.
 CONSTANTS_PER_WORD = 3
+# A text is a program if one line in this many ends like a statement or block.
+PROGRAM_LINES = 4
 
 FIELD = "<*>"
+SPEECH = r"^[\"“”„«»‘—–]"
+STATEMENT_END = r"[;{}][ \t\r]*(?:\n|$)"
 
 
 def _masked(tokens: Column) -> Column:
@@ -46,80 +58,74 @@ def _masked(tokens: Column) -> Column:
 
 
 def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """``doc_id, content, at, line`` for every line that is not blank."""
+    """``doc_id, content, at, line`` for every line that may be boilerplate:
+    neither blank nor speech nor part of a program."""
     whole = col(text).cast("string")
-    return (docs.select(col(doc_id).alias("doc_id"), F.xxhash64(whole).alias("content"),
-                        F.posexplode(F.split(whole, "\n")).alias("at", "line"))
+    breaks = F.length(whole) - F.length(F.replace(whole, F.lit("\n"), F.lit("")))
+    return (docs.filter(F.regexp_count(whole, F.lit(STATEMENT_END)) * PROGRAM_LINES <= breaks)
+            .select(col(doc_id).alias("doc_id"), F.xxhash64(whole).alias("content"),
+                    F.posexplode(F.split(whole, "\n")).alias("at", "line"))
             .withColumn("line", F.trim("line"))
-            .filter("line <> ''"))
+            .filter((F.col("line") != "") & ~F.col("line").rlike(SPEECH)))
 
 
-def _leaves(line: Column) -> Column:
-    """The leaves of a line, ``leaf, lead, word, value``: one with its leading
-    tokens, and one for each of them (``value``) as a variable ``word``."""
-    blanks = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
-    lead = _masked(F.substring_index(line, " ", LEADING_TOKENS))
-    tokens = F.split(lead, " ")
-    leads = [(lead, F.lit(None).cast("string"))]
-    for at in range(LEADING_TOKENS):
-        others = F.concat(F.slice(tokens, 1, at), F.array(F.lit(FIELD)), F.slice(tokens, at + 2, LEADING_TOKENS))
-        leads.append((F.array_join(others, " "), F.get(tokens, F.lit(at))))
-    return F.array(*[F.struct(F.xxhash64(blanks, text, F.lit(word)).alias("leaf"), text.alias("lead"),
-                              F.lit(min(word, 1)).alias("word"), value.alias("value"))
-                     for word, (text, value) in enumerate(leads)])
+def _leaves(lines: DataFrame) -> DataFrame:
+    """``content, line, tokens`` and the line's leaf in either tree, ``head`` and ``tail``."""
+    line, tokens = F.col("line"), F.col("tokens")
+    # A word may vary in either half of a line; up to three tokens leave no room for one.
+    depth = F.when(tokens <= 3, tokens).otherwise(F.least(F.lit(LEADING_TOKENS), F.floor(tokens / 2))).cast("int")
+    sides = [F.xxhash64(F.lit(name), tokens, _masked(F.call_function("substring_index", line, F.lit(" "), count)))
+             .alias(name) for name, count in (("head", depth), ("tail", -depth))]
+    counted = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+    return lines.withColumn("tokens", counted).select("content", "line", "tokens", *sides)
 
 
 def recurring_templates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                         least_texts: int = LEAST_TEXTS) -> DataFrame:
     """Lines that belong to a recurring template: ``line_hash`` (of the
     trimmed line), ``template`` and the number of ``texts`` that count for it."""
-    line = F.col("line")
-    lines = _lines(docs, doc_id, text).select(
-        "content", "line", _leaves(line).alias("leaves"),
-        F.xxhash64(F.lit("start"), F.substring_index(line, " ", LEADING_TOKENS)).alias("start"),
-        F.xxhash64(F.lit("end"), F.substring_index(line, " ", -LEADING_TOKENS)).alias("end"))
-    # A leaf found in few texts, or with few values of its word, holds no template: most lines end here.
-    found_in = F.concat(
-        F.transform("leaves", lambda x: F.struct(x["leaf"].alias("leaf"), F.when(
-            x["word"] == 0, F.col("content")).otherwise(F.xxhash64(x["value"])).alias("other"))),
-        F.array(*[F.struct(F.col(end).alias("leaf"), F.col("content").alias("other")) for end in ("start", "end")]))
-    common = stored(lines.select(F.inline(found_in)).distinct()
-                    .groupBy("leaf").count().filter(F.col("count") >= least_texts).select("leaf"), "line_templates")
-    held = stored(lines.select("line", "content", F.inline("leaves")).join(checked_broadcast(common), "leaf", "left_semi")
-                  .select("leaf", "lead", "word", "line", "content").distinct(), "line_templates")
-    for end in ("start", "end"):
-        lines = lines.join(checked_broadcast(common.select(F.col("leaf").alias(end), F.lit(1).alias(f"{end}s"))),
-                           end, "left")
-    own = F.when(F.coalesce("starts", "ends").isNull(), F.length("line")).otherwise(0)
+    lines = _leaves(_lines(docs, doc_id, text))
+    leaf = F.explode(F.array("head", "tail")).alias("leaf")
+    # A leaf found in few texts holds no template: most lines end here.
+    common = stored(lines.select(leaf, "content").distinct().groupBy("leaf").count()
+                    .filter(F.col("count") >= least_texts).select("leaf"), "line_templates")
+    held = stored(lines.select(leaf, "content", "line").join(checked_broadcast(common), "leaf", "left_semi")
+                  .select("leaf", "content", F.xxhash64("line").alias("line_hash"), "line").distinct(), "line_templates")
+    for side in ("head", "tail"):
+        lines = lines.join(checked_broadcast(common.select(F.col("leaf").alias(side), F.lit(1).alias(f"{side}s"))),
+                           side, "left")
+    # A leaf of a short line fixes few tokens, so one alone says little.
+    shared = F.when(F.col("tokens") < 2 * LEADING_TOKENS, F.col("heads") + F.col("tails")).otherwise(
+        F.coalesce("heads", "tails")).isNotNull()
+    own = F.when(~shared, F.length("line")).otherwise(0)
     counting = (lines.groupBy("content").agg(F.sum(own).alias("own"), F.sum(F.length("line")).alias("all"))
                 .filter(F.col("own") >= F.col("all") * OWN_SHARE).select("content", F.lit(1).alias("counts")))
-    distinct = held.groupBy("leaf", "lead", "word", "line").agg(F.count(F.lit(1)).alias("n"))
-    # The leading tokens are those of the leaf; only the others need to be compared.
-    others = F.slice(F.split("line", " "), LEADING_TOKENS + 1, F.length("line") + 1)
-    tokens = distinct.select("leaf", "lead", "word", "line", "n", F.posexplode_outer(others).alias("at", "token"))
+
+    distinct = held.groupBy("leaf", "line_hash").agg(F.count(F.lit(1)).alias("n"), F.first("line").alias("line"))
+    tokens = stored(distinct.select("leaf", "line_hash", "n", F.posexplode(F.split(_masked(F.col("line")), " "))
+                                    .alias("at", "token")), "line_templates")
     constant = (tokens.groupBy("leaf", "at", "token").agg(F.sum("n").alias("support"))
-                .filter(F.col("support") >= least_texts).drop("support")
-                .withColumn("known", F.lit(True)))
-    masked = _masked(F.col("token"))
-    varies = F.col("known").isNull() & (masked == F.col("token"))
-    token = F.when(varies, F.lit(FIELD)).otherwise(masked)
-    templates = (tokens.join(constant, ["leaf", "at", "token"], "left")
-                 .groupBy("leaf", "lead", "word", "line")
-                 .agg(F.array_sort(F.collect_list(F.struct("at", token.alias("t")))).alias("ts"),
-                      F.sum(F.coalesce(varies, F.lit(False)).cast("int")).alias("words"))
-                 .select("leaf", "line", (F.col("word") + F.col("words")).alias("words"),
-                         F.array_join(F.concat(F.array("lead"), "ts.t"), " ").alias("template")))
+                .filter(F.col("support") >= least_texts).select("leaf", "at", "token", F.lit(1).alias("known")))
+    varies = F.col("known").isNull() & ~F.contains("token", F.lit(FIELD))
+    token = F.when(varies, F.lit(FIELD)).otherwise(F.col("token"))
     constants = F.size(F.filter(F.split(F.replace("template", F.lit(FIELD), F.lit("")), " "),
                                 lambda t: t.rlike(r"\p{L}")))
-    sound = templates.filter(constants >= F.greatest(F.lit(1), F.col("words") * CONSTANTS_PER_WORD))
-    found = stored(sound.select("leaf", "line", "template", F.xxhash64("leaf", "template").alias("key")),
-                   "line_templates")
-    recurring = (held.join(found, ["leaf", "line"]).select("key", "content").distinct()
-                 .join(counting, "content", "left").groupBy("key")
+    found = (tokens.join(constant, ["leaf", "at", "token"], "left")
+             .groupBy("leaf", "line_hash")
+             .agg(F.array_sort(F.collect_list(F.struct("at", token.alias("t")))).alias("ts"),
+                  F.sum(varies.cast("int")).alias("words"))
+             .select("leaf", "line_hash", "words", F.array_join("ts.t", " ").alias("template"))
+             .withColumn("constants", constants)
+             .filter(F.col("constants") >= F.greatest(F.lit(1), F.col("words") * CONSTANTS_PER_WORD)))
+    found = stored(found.drop("words"), "line_templates")
+    needed = F.greatest(F.lit(least_texts), F.lit(docs.count()) / F.pow(F.lit(RARER), F.col("constants") + 1))
+    recurring = (held.select("leaf", "line_hash", "content").join(found, ["leaf", "line_hash"])
+                 .select(F.xxhash64("template").alias("key"), "constants", "content").distinct()
+                 .join(counting, "content", "left").groupBy("key", "constants")
                  .agg(F.count("counts").alias("texts"), F.count(F.lit(1)).alias("all"))
-                 .filter((F.col("texts") >= least_texts) & (F.col("texts") >= F.col("all") * COUNTING_SHARE)))
-    return (found.join(recurring.drop("all"), "key")
-            .select(F.xxhash64("line").alias("line_hash"), "template", "texts").distinct())
+                 .filter((F.col("texts") >= needed) & (F.col("texts") >= F.col("all") * COUNTING_SHARE)))
+    return (found.withColumn("key", F.xxhash64("template")).join(recurring.select("key", "texts"), "key")
+            .select("line_hash", "template", "texts").distinct())
 
 
 def drop_recurring_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -130,7 +136,8 @@ def drop_recurring_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     Every row is returned; one that held nothing but such lines has an
     empty text, a null text stays null, and other lines keep their exact
     characters.  Lines without a constant word, such as rules and bare
-    numbers, are never templates.  Identical rows count as one document.
+    numbers, lines that open with a quotation mark or a dash, and texts that
+    are programs are left alone.  Identical rows count as one document.
     """
     found = recurring_templates(docs, doc_id, text, least_texts).select("line_hash").distinct()
     found = stored(found, "line_templates")

@@ -54,6 +54,48 @@ def test_short_lines_and_lines_with_several_fields_are_templates(spark):
         assert cleaned[doc_id].split("\n") == [lines[0], *lines[-2:]]
 
 
+def test_programs_and_speech_keep_their_lines_while_footers_go(spark):
+    rng = random.Random(10)
+    docs = []
+    for k in range(40):
+        name = prose(rng, 1).split()[0].lower()
+        docs.append("\n".join(["#include <stdio.h>", "int main(void)", "{", f'  puts("{name}");', "  return 0;", "}"]))
+        docs.append("\n".join([prose(rng, 2), '"Yes."', prose(rng, 2), '"I do not know," she said.', "— Non.",
+                               prose(rng, 1), f"Printed by the town office in {1900 + k}"]))
+    cleaned = texts_of(drop_recurring_lines(spark.createDataFrame([(k, t, "a") for k, t in enumerate(docs)], SCHEMA)))
+    for k, text in enumerate(docs):
+        assert cleaned[k] == (text.rsplit("\n", 1)[0] if k % 2 else text)
+
+
+def test_short_lines_must_recur_in_a_share_of_a_large_corpus(spark):
+    rng = random.Random(11)
+    docs = [(k, "\n".join([prose(rng, 1), *(["Indeed."] if k < 12 else []), *(["Read our terms of use"] if k < 24 else []),
+                           prose(rng, 1)]), "a") for k in range(1500)]
+    cleaned = texts_of(drop_recurring_lines(spark.createDataFrame(docs, SCHEMA)))
+    assert sum("Indeed." in t for t in cleaned.values()) == 12  # one in a hundred would be fifteen
+    assert not any("terms of use" in t for t in cleaned.values())
+
+
+def templates_by_brute_force(texts, least=10):
+    """Lines of templates whose only fields are numbers, counted text by text."""
+    found = {}
+    for text in set(texts):
+        for line in text.split("\n"):
+            template = " ".join("<*>" if any(c.isdigit() for c in t) else t for t in line.split(" "))
+            found.setdefault(template, set()).add(text)
+    needed = {t: max(least, len(texts) / 10 ** (1 + sum(any(map(str.isalpha, w)) for w in t.split(" ")))) for t in found}
+    return {t for t in found if len(found[t]) >= needed[t] and any(map(str.isalpha, t))}
+
+
+def test_number_templates_agree_with_a_count_text_by_text(spark):
+    rng = random.Random(12)
+    kinds = [f"{prose(rng, 1).split()[0]} {'%d '}{' '.join(prose(rng, 1).split()[:n])}" for n in range(1, 9)]
+    docs = [(k, "\n".join([prose(rng, 2), *(kind % rng.randrange(999) for n, kind in enumerate(kinds) if
+                                            rng.random() < n / 16), prose(rng, 3)]), "a") for k in range(60)]
+    found = {r["template"] for r in recurring_templates(spark.createDataFrame(docs, SCHEMA)).collect()}
+    assert found == templates_by_brute_force([t for _, t, _ in docs]) and 2 < len(found) < 8
+
+
 def test_boilerplate_cleaning_of_odd_rows(spark):
     docs = with_clashes(spark.createDataFrame(odd_rows(), SCHEMA))
     cleaned = drop_recurring_lines(docs)
