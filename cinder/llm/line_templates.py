@@ -48,62 +48,63 @@ CONSTANTS_PER_WORD = 3
 PROGRAM_LINES = 4
 
 FIELD = "<*>"
-SPEECH = r"^[\"“”„«»‘—–]"
+SPEECH = list('"“”„«»‘—–')
 STATEMENT_END = r"[;{}][ \t\r]*(?:\n|$)"
 
 
-def _masked(tokens: Column) -> Column:
+def _masked(line: Column) -> Column:
+    """A line with a field for every token that holds a digit."""
     # Scripts without blanks keep the words around a number.
-    return F.regexp_replace(tokens, r"(?<![!-~])[!-~]*\p{Nd}[!-~]*", FIELD)
+    return F.when(line.rlike(r"\p{Nd}"), F.regexp_replace(line, r"(?<![!-~])[!-~]*\p{Nd}[!-~]*", FIELD)).otherwise(line)
 
 
 def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """``doc_id, content, at, line`` for every line that may be boilerplate:
-    neither blank nor speech nor part of a program."""
-    whole = col(text).cast("string")
+    """Every line that may be boilerplate, neither blank nor speech nor part
+    of a program: its place (``doc_id, content, at``), itself (``line,
+    line_hash, size, tokens``) and its leaf in either tree (``head, tail``)."""
+    whole, line, tokens = col(text).cast("string"), F.col("line"), F.col("tokens")
     breaks = F.length(whole) - F.length(F.replace(whole, F.lit("\n"), F.lit("")))
-    return (docs.filter(F.regexp_count(whole, F.lit(STATEMENT_END)) * PROGRAM_LINES <= breaks)
-            .select(col(doc_id).alias("doc_id"), F.xxhash64(whole).alias("content"),
-                    F.posexplode(F.split(whole, "\n")).alias("at", "line"))
-            .withColumn("line", F.trim("line"))
-            .filter((F.col("line") != "") & ~F.col("line").rlike(SPEECH)))
-
-
-def _leaves(lines: DataFrame) -> DataFrame:
-    """``content, line, tokens`` and the line's leaf in either tree, ``head`` and ``tail``."""
-    line, tokens = F.col("line"), F.col("tokens")
+    lines = (docs.filter(F.regexp_count(whole, F.lit(STATEMENT_END)) * PROGRAM_LINES <= breaks)
+             .select(col(doc_id).alias("doc_id"), F.xxhash64(whole).alias("content"),
+                     F.posexplode(F.split(whole, "\n")).alias("at", "line"))
+             .withColumn("line", F.trim("line"))
+             .filter((line != "") & ~F.substring(line, 1, 1).isin(SPEECH))
+             .withColumn("size", F.length(line))
+             .withColumn("tokens", F.col("size") - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1))
     # A word may vary in either half of a line; up to three tokens leave no room for one.
     depth = F.when(tokens <= 3, tokens).otherwise(F.least(F.lit(LEADING_TOKENS), F.floor(tokens / 2))).cast("int")
-    sides = [F.xxhash64(F.lit(name), tokens, _masked(F.call_function("substring_index", line, F.lit(" "), count)))
+    sides = [F.xxhash64(F.lit(name), tokens, F.call_function("substring_index", _masked(line), F.lit(" "), count))
              .alias(name) for name, count in (("head", depth), ("tail", -depth))]
-    counted = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
-    return lines.withColumn("tokens", counted).select("content", "line", "tokens", *sides)
+    return stored(lines.select("*", F.xxhash64(line).alias("line_hash"), *sides), "line_templates")
 
 
 def recurring_templates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                         least_texts: int = LEAST_TEXTS) -> DataFrame:
     """Lines that belong to a recurring template: ``line_hash`` (of the
     trimmed line), ``template`` and the number of ``texts`` that count for it."""
-    lines = _leaves(_lines(docs, doc_id, text))
+    return _recurring(_lines(docs, doc_id, text), docs.count(), least_texts)
+
+
+def _recurring(lines: DataFrame, documents: int, least_texts: int) -> DataFrame:
     leaf = F.explode(F.array("head", "tail")).alias("leaf")
     # A leaf found in few texts holds no template: most lines end here.
     common = stored(lines.select(leaf, "content").distinct().groupBy("leaf").count()
                     .filter(F.col("count") >= least_texts).select("leaf"), "line_templates")
-    held = stored(lines.select(leaf, "content", "line").join(checked_broadcast(common), "leaf", "left_semi")
-                  .select("leaf", "content", F.xxhash64("line").alias("line_hash"), "line").distinct(), "line_templates")
+    held = stored(lines.select(leaf, "content", "line_hash", "line").join(checked_broadcast(common), "leaf", "left_semi")
+                  .distinct(), "line_templates")
     for side in ("head", "tail"):
         lines = lines.join(checked_broadcast(common.select(F.col("leaf").alias(side), F.lit(1).alias(f"{side}s"))),
                            side, "left")
     # A leaf of a short line fixes few tokens, so one alone says little.
     shared = F.when(F.col("tokens") < 2 * LEADING_TOKENS, F.col("heads") + F.col("tails")).otherwise(
         F.coalesce("heads", "tails")).isNotNull()
-    own = F.when(~shared, F.length("line")).otherwise(0)
-    counting = (lines.groupBy("content").agg(F.sum(own).alias("own"), F.sum(F.length("line")).alias("all"))
+    own = F.when(~shared, F.col("size")).otherwise(0)
+    counting = (lines.groupBy("content").agg(F.sum(own).alias("own"), F.sum("size").alias("all"))
                 .filter(F.col("own") >= F.col("all") * OWN_SHARE).select("content", F.lit(1).alias("counts")))
 
     distinct = held.groupBy("leaf", "line_hash").agg(F.count(F.lit(1)).alias("n"), F.first("line").alias("line"))
-    tokens = stored(distinct.select("leaf", "line_hash", "n", F.posexplode(F.split(_masked(F.col("line")), " "))
-                                    .alias("at", "token")), "line_templates")
+    tokens = distinct.select("leaf", "line_hash", "n", F.posexplode(F.split(_masked(F.col("line")), " "))
+                             .alias("at", "token"))
     constant = (tokens.groupBy("leaf", "at", "token").agg(F.sum("n").alias("support"))
                 .filter(F.col("support") >= least_texts).select("leaf", "at", "token", F.lit(1).alias("known")))
     varies = F.col("known").isNull() & ~F.contains("token", F.lit(FIELD))
@@ -118,7 +119,7 @@ def recurring_templates(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
              .withColumn("constants", constants)
              .filter(F.col("constants") >= F.greatest(F.lit(1), F.col("words") * CONSTANTS_PER_WORD)))
     found = stored(found.drop("words"), "line_templates")
-    needed = F.greatest(F.lit(least_texts), F.lit(docs.count()) / F.pow(F.lit(RARER), F.col("constants") + 1))
+    needed = F.greatest(F.lit(least_texts), F.lit(documents) / F.pow(F.lit(RARER), F.col("constants") + 1))
     recurring = (held.select("leaf", "line_hash", "content").join(found, ["leaf", "line_hash"])
                  .select(F.xxhash64("template").alias("key"), "constants", "content").distinct()
                  .join(counting, "content", "left").groupBy("key", "constants")
@@ -139,11 +140,10 @@ def drop_recurring_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     numbers, lines that open with a quotation mark or a dash, and texts that
     are programs are left alone.  Identical rows count as one document.
     """
-    found = recurring_templates(docs, doc_id, text, least_texts).select("line_hash").distinct()
-    found = stored(found, "line_templates")
+    lines = _lines(docs, doc_id, text)
+    found = stored(_recurring(lines, docs.count(), least_texts).select("line_hash").distinct(), "line_templates")
     gone = stored(
-        _lines(docs, doc_id, text).select("doc_id", "content", "at", F.xxhash64("line").alias("line_hash"))
-        .join(checked_broadcast(found), "line_hash", "left_semi")
+        lines.select("doc_id", "content", "at", "line_hash").join(checked_broadcast(found), "line_hash", "left_semi")
         .groupBy("doc_id", "content").agg(F.collect_set("at").alias("gone")), "line_templates")
     content, other, drop = (free_name(docs, n) for n in ("content", "other_id", "gone"))
     gone = gone.select(F.col("doc_id").alias(other), F.col("content").alias(content + "2"),
