@@ -2,9 +2,11 @@
 
 Every run of several consecutive sentences is hashed, runs are joined over
 all documents, and the sentences of every occurrence but the first are cut.
-A run starts at each sentence and takes the following ones until it has
-enough sentences and words, so runs of very short sentences, which recur by
-chance, never count.  Long stretches without an end mark are parted after
+The shortest runs with enough sentences and words are taken from each sentence
+on and up to each sentence, so a repeated passage is covered to its last word,
+and runs of very short sentences, which recur by chance, never count.  In
+scripts that put no blanks between words, such as Chinese or Thai, two
+characters count as a word.  Long stretches without an end mark are parted after
 words that a hash picks, so a passage is parted alike whatever stands before
 it, and an edited word only disturbs the parts around it.
 """
@@ -33,36 +35,49 @@ PART_EVERY = 8
 # A sentence ends at an end mark before white space, or at a line break.
 _SENTENCE = re.compile(rb"[^\n.!?]*+(?:[.!?]++(?!\s)[^\n.!?]*+)*+(?:[.!?]++|\n|$)\s*")
 _WORD = re.compile(rb"\s*\S+\s*")
+# Characters of scripts without blanks: Thai, Lao, Burmese, Khmer, Japanese and Chinese, in UTF-8.
+_CHARACTER = rb"(?:\xe0[\xb8-\xbb]|\xe1[\x80-\x82\x9e\x9f]|[\xe3-\xe9][\x80-\xbf])[\x80-\xbf]"
+_UNSPACED = re.compile(_CHARACTER)
+_CHARACTER_OR_WORD = re.compile(rb"\s*(?:%b|(?:(?!%b)\S)+)\s*" % (_CHARACTER, _CHARACTER))
+# Full-width end marks need no white space after them.
+_AFTER_WIDE_MARK = re.compile(rb"(?<=\xe3\x80\x82)|(?<=\xef\xbc[\x81\x9f])")
 
 
 def sentences(text: bytes | None) -> tuple[list[bytes], np.ndarray]:
     """The pieces of a text, which joined give it back, and their numbers of words."""
+    text = text or b""
+    unspaced = _UNSPACED.search(text) is not None
     pieces: list[bytes] = []
     sizes: list[int] = []
-    for piece in _SENTENCE.findall(text or b""):
-        words = piece.split()
-        if len(words) <= SENTENCE_WORDS:
-            if piece:
-                pieces.append(piece)
-                sizes.append(len(words))
-            continue
-        whole, start = _WORD.findall(piece), 0
-        for cut in [*(i for i, word in enumerate(words, 1) if crc32(word) % PART_EVERY == 0), len(words)]:
-            while start < cut:
-                end = min(start + SENTENCE_WORDS, cut)
-                pieces.append(b"".join(whole[start:end]))
-                sizes.append(end - start)
-                start = end
+
+    def add(piece: bytes, words: list[bytes]) -> None:
+        pieces.append(piece)
+        sizes.append(len(words) - (sum(map(bool, map(_UNSPACED.match, words))) // 2 if unspaced else 0))
+
+    for part in _AFTER_WIDE_MARK.split(text) if unspaced else [text]:
+        for piece in filter(None, _SENTENCE.findall(part)):
+            whole = _CHARACTER_OR_WORD.findall(piece) if unspaced else None
+            words = [w.strip() for w in whole] if unspaced else piece.split()
+            if len(words) <= SENTENCE_WORDS:
+                add(piece, words)
+                continue
+            whole, start = whole or _WORD.findall(piece), 0
+            for cut in [*(i for i, word in enumerate(words, 1) if crc32(word) % PART_EVERY == 0), len(words)]:
+                while start < cut:
+                    end = min(start + SENTENCE_WORDS, cut)
+                    add(b"".join(whole[start:end]), words[start:end])
+                    start = end
     return pieces, np.array(sizes, np.int64)
 
 
-def spans(sizes: np.ndarray, least_sentences: int, least_words: int) -> np.ndarray:
-    """For each sentence the end (exclusive) of the run that starts there;
-    runs that the text is too short for are left out."""
-    total = np.concatenate(([0], np.cumsum(sizes)))
-    ends = np.searchsorted(total, total[:-1] + least_words)
-    ends = np.maximum(ends, np.arange(len(sizes)) + least_sentences)
-    return ends[ends <= len(sizes)]
+def spans(sizes: np.ndarray, least_sentences: int, least_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends (exclusive) of the shortest runs that begin or end at each sentence."""
+    count = len(sizes)
+    total, at = np.concatenate(([0], np.cumsum(sizes))), np.arange(count)
+    ends = np.maximum(np.searchsorted(total, total[:-1] + least_words), at + least_sentences)
+    starts = np.minimum(np.searchsorted(total, total[1:] - least_words, side="right"), at + 2 - least_sentences) - 1
+    runs = np.concatenate(((at * (count + 1) + ends)[ends <= count], (starts * (count + 1) + at + 1)[starts >= 0]))
+    return np.divmod(np.unique(runs), count + 1)
 
 
 def _span_rows(docs: DataFrame, least_sentences: int, least_words: int) -> DataFrame:
@@ -74,13 +89,13 @@ def _span_rows(docs: DataFrame, least_sentences: int, least_words: int) -> DataF
                 rows, starts, lengths, hashes = [], [], [], []
                 for row, text in enumerate(texts[first:first + 500], first):
                     pieces, sizes = sentences(text)
-                    ends = spans(sizes, least_sentences, least_words)
+                    begins, ends = spans(sizes, least_sentences, least_words)
                     # A run is known by its words alone: white space may differ between copies.
                     plain = [b" ".join(p.split()) for p in pieces]
-                    hashes += [xxhash.xxh64_intdigest(b" ".join(plain[a:b])) for a, b in enumerate(ends)]
+                    hashes += [xxhash.xxh64_intdigest(b" ".join(plain[a:b])) for a, b in zip(begins, ends)]
                     rows.append(np.full(len(ends), row))
-                    starts.append(np.arange(len(ends)))
-                    lengths.append(ends - np.arange(len(ends)))
+                    starts.append(begins)
+                    lengths.append(ends - begins)
                 taken = pa.array(np.concatenate(rows))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(taken), batch.column(1).take(taken),
@@ -155,7 +170,7 @@ def _cut(df: DataFrame, text: str, repeated: str, into: str) -> DataFrame:
             struct = pa.StructArray.from_arrays(
                 [pa.array([c[k] for c in counts], pa.int64()) for k in (0, 1)], names=["n_sentences", "n_removed"])
             columns = [c for i, c in enumerate(batch.columns) if i != at]
-            columns[whole] = pa.array(texts, pa.binary()).cast(pa.string())
+            columns[whole] = pa.array(texts, pa.binary()).view(pa.string())  # bytes that are no UTF-8 stay as they are
             yield pa.RecordBatch.from_arrays([*columns, struct], names=names)
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema.fields)

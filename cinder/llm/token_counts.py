@@ -71,7 +71,8 @@ def section_tokens(docs: DataFrame, ranks: dict[bytes, int], text: str = "text",
 
     ``starts`` names a column of increasing character positions at which
     sections start, the first being 0; without it every line is a section.
-    A null or empty text has no tokens and no sections by lines.
+    A null or empty text has no tokens and no sections by lines; bytes that
+    are no UTF-8 count as replacement characters.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
     given = free_name(docs, "joined")
@@ -82,6 +83,7 @@ def section_tokens(docs: DataFrame, ranks: dict[bytes, int], text: str = "text",
         def one(text: bytes | None, begins: np.ndarray | None) -> tuple[int, list[int], int]:
             if not text:
                 return 0, [0] * len(begins if begins is not None else ()), 0
+            text = text.decode("utf-8", "replace").encode()
             begins = line_starts(text) if begins is None else begins
             first, last = encoder.spans(text)
             section = np.searchsorted(begins, (first + last) // 2, "right") - 1

@@ -1,7 +1,8 @@
 import random
+import re
 
 from cinder.llm.line_templates import drop_recurring_lines, recurring_templates
-from cinder.llm.sentence_spans import remove_repeated_sentences, sentences, spans
+from cinder.llm.sentence_spans import remove_repeated_sentences, sentences
 
 from .samples import SCHEMA, odd_rows, prose, with_clashes
 
@@ -115,17 +116,18 @@ def test_sentences_join_to_the_text():
 
 
 def by_brute_force(docs):
-    """Every span of every document in order; those seen before are cut."""
-    seen, left = {}, {}
+    """Every run of three sentences and sixteen words or more, of any length, in order; those seen before are cut."""
+    seen, left = set(), {}
     for doc_id, text in sorted(docs):
-        pieces, sizes = sentences(text.encode())
+        pieces = re.findall(r"\n|[^.\n]+(?:\.\s*|\n|$)", text)
         gone = set()
-        for start, end in enumerate(spans(sizes, 3, 16)):
-            key = " ".join(" ".join(p.decode().split()) for p in pieces[start:end])
-            if key in seen:
-                gone.update(range(start, end))
-            seen.setdefault(key, doc_id)
-        left[doc_id] = b"".join(p for i, p in enumerate(pieces) if i not in gone).decode()
+        for start in range(len(pieces)):
+            runs = [" ".join("".join(pieces[start:end]).split()) for end in range(start + 3, len(pieces) + 1)]
+            for end, run in enumerate(runs, start + 3):
+                if run in seen and len(run.split()) >= 16:
+                    gone.update(range(start, end))
+            seen.update(runs)
+        left[doc_id] = "".join(p for i, p in enumerate(pieces) if i not in gone)
     return left
 
 
@@ -144,6 +146,28 @@ def test_repeated_passages_are_cut_after_their_first_occurrence(spark):
         assert sum(passage[40:-40] in t for t in cleaned.values()) == 1
 
 
+def test_copies_go_to_the_last_word_in_any_script(spark):
+    rng = random.Random(13)
+
+    def text_of(first, size, mark):
+        return "".join("".join(chr(first + rng.randrange(size)) for _ in range(25)) + mark for _ in range(12))
+
+    short_end = f"{' '.join('abcdefghijkl')}. {' '.join('mnopq')}. End. Now."
+    texts = [text_of(0x4E00, 3000, "。"), text_of(0x0E01, 46, " "), short_end]
+    others = [text_of(0x4E00, 3000, "。"), text_of(0x0E01, 46, " "), "One more. " + prose(rng, 3)]
+    docs = [*enumerate(texts), *enumerate(texts, 10), *enumerate(others, 20),
+            *((30 + k, f"{other}\n{text}") for k, (text, other) in enumerate(zip(texts, others)))]
+    cleaned = texts_of(remove_repeated_sentences(spark.createDataFrame(docs, "doc_id bigint, text string")))
+    assert [cleaned[k] for k in (0, 1, 2, 20, 21, 22)] == texts + others
+    assert [cleaned[k].strip() for k in (10, 11, 12, 30, 31, 32)] == [""] * 6
+
+
+def test_passage_removal_keeps_bytes_that_are_no_text(spark):
+    docs = spark.sql("SELECT id AS doc_id, CAST(unhex('41FF2042E4') AS string) AS text FROM range(3)")
+    cleaned = remove_repeated_sentences(docs)
+    assert {bytes(r[0]) for r in cleaned.selectExpr("CAST(text AS binary)").collect()} == {bytes.fromhex("41FF2042E4")}
+
+
 def test_passage_removal_of_odd_rows(spark):
     docs = with_clashes(spark.createDataFrame(odd_rows(), SCHEMA))
     cleaned = remove_repeated_sentences(docs)

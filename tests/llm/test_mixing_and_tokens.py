@@ -92,3 +92,9 @@ def test_tokens_of_odd_rows(spark):
     whole = spark.createDataFrame([(prose(rng, 5) + "\n" + prose(rng, 2),)], "text string")
     tokens = section_tokens(whole, ranks_of(spark)).first()["tokens"]
     assert sum(tokens["per_section"]) == tokens["n_tokens"] > 0
+
+
+def test_tokens_of_bytes_that_are_no_text(spark):
+    docs = spark.sql("SELECT CAST(unhex('41FF0A42E4') AS string) AS text")
+    tokens = section_tokens(docs, ranks_of(spark)).first()["tokens"]
+    assert sum(tokens["per_section"]) == tokens["n_tokens"] > 0 and len(tokens["per_section"]) == 2
