@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import sqrt
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorIndexer
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +13,15 @@ from cinder.ml import evaluation as ev
 from cinder.ml import features as fe
 from cinder.ml import models
 from cinder.operators import sampling
-from cinder.plans.rentals import LEAKING, SLOTS, rentals
+from cinder.plans.rentals import DATE_FORMAT, LEAKING, SLOTS, rentals
 from cinder.session import run_folder
 
 # Boosting grid searched by cross-validation on RMSE: depth x rounds.
 DEMAND_GRID = {"maxDepth": (2, 5), "maxIter": (10, 100)}
 SPLIT_SEED = 42
+# Months that only teach, and training rows that one task of a fit takes.
+FIRST_MONTHS = 12
+TASK_ROWS = 50_000
 
 
 def rental_demand_regression(spark: SparkSession, sf_dir: str, max_categories: int = 4,
@@ -52,3 +57,43 @@ def rental_demand_regression(spark: SparkSession, sf_dir: str, max_categories: i
                "n_train": train.count(), "n_test": scored.count()}
     train.unpersist()
     return ev.metric_rows(spark, metrics)
+
+
+def rental_demand_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Forecast errors of every month after the first twelve, from models
+    that know earlier months only."""
+    return backtest_by_month(rentals(spark, sf_dir))
+
+
+def backtest_by_month(hours: DataFrame, first_months: int = FIRST_MONTHS, rounds: int = 20,
+                      depth: int = 5) -> DataFrame:
+    """``month, n_train, n_test, rmse, rmse_mean`` for each forecast month.
+
+    Boosted trees are fitted on all rows before the month and predict all
+    rows of the month; ``rmse_mean`` is the error of the training rows' mean.
+    Rows without a proper date or count are left out, and a missing measure
+    is a value of its own below all others.  Training rows are dealt and
+    sorted by their number, so later months can't change how a model bins
+    or sums them.  The months are fitted one after another, each over all tasks.
+    """
+    dated = F.col("dteday").rlike(r"^\d{4}-\d{2}-\d{2}$") & F.try_to_date("dteday", DATE_FORMAT).isNotNull()
+    rows = hours.where(dated & F.col("cnt").isNotNull()).select(
+        F.substring("dteday", 1, 7).alias("month"), "instant", F.col("cnt").cast("double").alias("label"),
+        *[F.coalesce(F.col(c).cast("double"), F.lit(-1.0)).alias(c) for c in SLOTS])
+    rows = fe.assembler(list(SLOTS), "features").transform(rows).select("month", "instant", "label", "features").persist()
+    months = rows.groupBy("month").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("total"),
+                                       F.sum(F.col("label") ** 2).alias("squares")).orderBy("month").collect()
+    found, n_train, total = [], 0, 0.0
+    for at, month in enumerate(months):
+        if at >= first_months:
+            train = (rows.where(F.col("month") < month["month"]).repartition(-(-n_train // TASK_ROWS), "instant")
+                     .sortWithinPartitions("instant", "month", "label"))
+            model = models.boosted_regressor(rounds, depth).fit(train)
+            mean = total / n_train
+            spread = (month["squares"] - 2 * mean * month["total"]) / month["n"] + mean ** 2
+            found.append((month["month"], n_train, month["n"],
+                          ev.rmse(model.transform(rows.where(F.col("month") == month["month"]))), sqrt(max(spread, 0.0))))
+        n_train, total = n_train + month["n"], total + month["total"]
+    rows.unpersist()
+    return hours.sparkSession.createDataFrame(
+        found, "month string, n_train bigint, n_test bigint, rmse double, rmse_mean double")

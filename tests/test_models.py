@@ -1,8 +1,9 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
-from cinder.plans import bank_models, claims, rental_models, tumor_models
+from cinder.plans import bank_models, claims, rental_models, rentals, tumor_models
 from tests.conftest import data_dir
 from tests.oracle import assert_matches_sql
 
@@ -63,6 +64,23 @@ def test_rental_regression_laws(spark):
     assert m["rmse_test"] <= 0.6 * m["rmse_mean_baseline"]
 
 
+def test_rental_backtest_learns_from_earlier_months_only(spark):
+    found = rental_models.rental_demand_backtest(spark, data_dir("sf0.01")).orderBy("month").collect()
+    hours = rentals.rentals(spark, data_dir("sf0.01"))
+    assert len(found) == hours.selectExpr("substring(dteday, 1, 7)").distinct().count() - 12
+    for before, after in zip(found, found[1:]):
+        assert after["n_train"] == before["n_train"] + before["n_test"]
+    assert all(r["rmse"] <= 0.8 * r["rmse_mean"] for r in found if r["n_train"] >= 1000 and r["n_test"] >= 100)
+
+    start = hours.where("dteday < '2011-05'")
+    changed = start.withColumn("cnt", F.when(F.col("dteday") >= "2011-04", 9 * F.col("cnt")).otherwise(F.col("cnt")))
+    odd = start.limit(1).withColumn("dteday", F.lit("2011-2-30"))
+    plain, other = (rental_models.backtest_by_month(df, first_months=2, rounds=3).collect()
+                    for df in (start, changed.union(odd)))
+    assert plain[0] == other[0] and plain[1] != other[1] and len(plain) == len(other) == 2
+    assert rental_models.backtest_by_month(start.limit(0)).count() == 0
+
+
 def test_tumor_models(spark):
     d = data_dir("sf0.01")
     pca = _metrics(tumor_models.tumor_pca_logistic(spark, d))
