@@ -36,17 +36,22 @@ PART_EVERY = 8
 _SENTENCE = re.compile(rb"[^\n.!?]*+(?:[.!?]++(?!\s)[^\n.!?]*+)*+(?:[.!?]++|\n|$)\s*")
 _WORD = re.compile(rb"\s*\S+\s*")
 # Characters of scripts without blanks: Thai, Lao, Burmese, Khmer, Japanese and Chinese, in UTF-8.
-_CHARACTER = rb"(?:\xe0[\xb8-\xbb]|\xe1[\x80-\x82\x9e\x9f]|[\xe3-\xe9][\x80-\xbf])[\x80-\xbf]"
+_CHARACTER = (rb"[\xe0\xe1\xe3-\xe9]"
+              rb"(?:(?<=\xe0)[\xb8-\xbb]|(?<=\xe1)[\x80-\x82\x9e\x9f]|(?<=[\xe3-\xe9])[\x80-\xbf])[\x80-\xbf]")
 _UNSPACED = re.compile(_CHARACTER)
 _CHARACTER_OR_WORD = re.compile(rb"\s*(?:%b|(?:(?!%b)\S)+)\s*" % (_CHARACTER, _CHARACTER))
 # Full-width end marks need no white space after them.
 _AFTER_WIDE_MARK = re.compile(rb"(?<=\xe3\x80\x82)|(?<=\xef\xbc[\x81\x9f])")
 
 
+def _is_unspaced(text: bytes) -> bool:
+    return not text.isascii() and _UNSPACED.search(text) is not None
+
+
 def sentences(text: bytes | None) -> tuple[list[bytes], np.ndarray]:
     """The pieces of a text, which joined give it back, and their numbers of words."""
     text = text or b""
-    unspaced = _UNSPACED.search(text) is not None
+    unspaced = _is_unspaced(text)
     pieces: list[bytes] = []
     sizes: list[int] = []
 
@@ -80,6 +85,18 @@ def spans(sizes: np.ndarray, least_sentences: int, least_words: int) -> tuple[np
     return np.divmod(np.unique(runs), count + 1)
 
 
+def _plain(text: bytes, pieces: list[bytes], sizes: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """The text with one blank between words, and where in it each piece starts."""
+    if _is_unspaced(text):
+        parts = [b" ".join(piece.split()) for piece in pieces]
+        firsts = np.arange(len(pieces) + 1)
+    else:
+        parts = text.split()
+        firsts = np.concatenate(([0], np.cumsum(sizes)))
+    starts = np.concatenate(([0], np.cumsum([len(part) + 1 if part else 0 for part in parts], dtype=np.int64)))
+    return b" ".join(filter(None, parts)), starts[firsts]
+
+
 def _span_rows(docs: DataFrame, least_sentences: int, least_words: int) -> DataFrame:
     """``doc_id, content, at, size, span``: one row per run of sentences."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,8 +108,9 @@ def _span_rows(docs: DataFrame, least_sentences: int, least_words: int) -> DataF
                     pieces, sizes = sentences(text)
                     begins, ends = spans(sizes, least_sentences, least_words)
                     # A run is known by its words alone: white space may differ between copies.
-                    plain = [b" ".join(p.split()) for p in pieces]
-                    hashes += [xxhash.xxh64_intdigest(b" ".join(plain[a:b])) for a, b in zip(begins, ends)]
+                    plain, places = _plain(text or b"", pieces, sizes)
+                    hashes += [xxhash.xxh64_intdigest(plain[a:b - 1])
+                               for a, b in zip(places[begins].tolist(), places[ends].tolist())]
                     rows.append(np.full(len(ends), row))
                     starts.append(begins)
                     lengths.append(ends - begins)
