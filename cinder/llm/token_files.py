@@ -62,7 +62,7 @@ class PieceEncoder:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _learn(self, pieces: set[str]) -> None:
-        new = pieces - self.known.keys()
+        new = pieces.difference(self.known)
         if len(self.known) + len(new) > CACHED_PIECES:
             self.known = {p: self.known[p] for p in pieces - new}
         # Together, such pieces make a text in which only their first tokens start with a blank.
