@@ -48,30 +48,63 @@ def _is_unspaced(text: bytes) -> bool:
     return not text.isascii() and _UNSPACED.search(text) is not None
 
 
-def sentences(text: bytes | None) -> tuple[list[bytes], np.ndarray]:
-    """The pieces of a text, which joined give it back, and their numbers of words."""
+def _parted(text: bytes | None) -> tuple[list[bytes], list[bytes], list[int]]:
+    """The pieces of a text, the same with one blank between words, and their numbers of words."""
     text = text or b""
-    unspaced = _is_unspaced(text)
+    if _is_unspaced(text):
+        return _parted_unspaced(text)
     pieces: list[bytes] = []
+    plain: list[bytes] = []
     sizes: list[int] = []
+    for piece in filter(None, _SENTENCE.findall(text)):
+        words = piece.split()
+        joined = b" ".join(words)
+        if len(words) <= SENTENCE_WORDS:
+            pieces.append(piece)
+            plain.append(joined)
+            sizes.append(len(words))
+            continue
+        # Where single blanks part the words, lengths tell where to cut.
+        whole = None if piece.startswith(joined) else _WORD.findall(piece)
+        at = 0
+        for start, end in _cuts(words):
+            joined = b" ".join(words[start:end])
+            after = len(piece) if end == len(words) else at + len(joined) + 1
+            pieces.append(b"".join(whole[start:end]) if whole else piece[at:after])
+            plain.append(joined)
+            sizes.append(end - start)
+            at = after
+    return pieces, plain, sizes
+
+
+def _parted_unspaced(text: bytes) -> tuple[list[bytes], list[bytes], list[int]]:
+    pieces: list[bytes] = []
+    sizes: list[int] = []
+    for part in _AFTER_WIDE_MARK.split(text):
+        for piece in filter(None, _SENTENCE.findall(part)):
+            whole = _CHARACTER_OR_WORD.findall(piece)
+            words = [w.strip() for w in whole]
+            short = len(words) <= SENTENCE_WORDS
+            for start, end in [(0, len(words))] if short else _cuts(words):
+                pieces.append(piece if short else b"".join(whole[start:end]))
+                sizes.append(end - start - sum(map(bool, map(_UNSPACED.match, words[start:end]))) // 2)
+    return pieces, [b" ".join(piece.split()) for piece in pieces], sizes
+
+
+def _cuts(words: list[bytes]) -> list[tuple[int, int]]:
+    """Where a long sentence is parted: after words picked by a hash, or at the greatest length."""
+    found, start = [], 0
+    for cut in [*[i for i, word in enumerate(words, 1) if not crc32(word) % PART_EVERY], len(words)]:
+        while start < cut:
+            end = min(start + SENTENCE_WORDS, cut)
+            found.append((start, end))
+            start = end
+    return found
 
-    def add(piece: bytes, words: list[bytes]) -> None:
-        pieces.append(piece)
-        sizes.append(len(words) - (sum(map(bool, map(_UNSPACED.match, words))) // 2 if unspaced else 0))
 
-    for part in _AFTER_WIDE_MARK.split(text) if unspaced else [text]:
-        for piece in filter(None, _SENTENCE.findall(part)):
-            whole = _CHARACTER_OR_WORD.findall(piece) if unspaced else None
-            words = [w.strip() for w in whole] if unspaced else piece.split()
-            if len(words) <= SENTENCE_WORDS:
-                add(piece, words)
-                continue
-            whole, start = whole or _WORD.findall(piece), 0
-            for cut in [*(i for i, word in enumerate(words, 1) if crc32(word) % PART_EVERY == 0), len(words)]:
-                while start < cut:
-                    end = min(start + SENTENCE_WORDS, cut)
-                    add(b"".join(whole[start:end]), words[start:end])
-                    start = end
+def sentences(text: bytes | None) -> tuple[list[bytes], np.ndarray]:
+    """The pieces of a text, which joined give it back, and their numbers of words."""
+    pieces, _, sizes = _parted(text)
     return pieces, np.array(sizes, np.int64)
 
 
@@ -85,18 +118,6 @@ def spans(sizes: np.ndarray, least_sentences: int, least_words: int) -> tuple[np
     return np.divmod(np.unique(runs), count + 1)
 
 
-def _plain(text: bytes, pieces: list[bytes], sizes: np.ndarray) -> tuple[bytes, np.ndarray]:
-    """The text with one blank between words, and where in it each piece starts."""
-    if _is_unspaced(text):
-        parts = [b" ".join(piece.split()) for piece in pieces]
-        firsts = np.arange(len(pieces) + 1)
-    else:
-        parts = text.split()
-        firsts = np.concatenate(([0], np.cumsum(sizes)))
-    starts = np.concatenate(([0], np.cumsum([len(part) + 1 if part else 0 for part in parts], dtype=np.int64)))
-    return b" ".join(filter(None, parts)), starts[firsts]
-
-
 def _span_rows(docs: DataFrame, least_sentences: int, least_words: int) -> DataFrame:
     """``doc_id, content, at, size, span``: one row per run of sentences."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,10 +126,11 @@ def _span_rows(docs: DataFrame, least_sentences: int, least_words: int) -> DataF
             for first in range(0, len(texts), 500):
                 rows, starts, lengths, hashes = [], [], [], []
                 for row, text in enumerate(texts[first:first + 500], first):
-                    pieces, sizes = sentences(text)
-                    begins, ends = spans(sizes, least_sentences, least_words)
+                    _, parts, sizes = _parted(text)
+                    begins, ends = spans(np.array(sizes, np.int64), least_sentences, least_words)
                     # A run is known by its words alone: white space may differ between copies.
-                    plain, places = _plain(text or b"", pieces, sizes)
+                    plain = b" ".join(filter(None, parts))
+                    places = np.cumsum([0, *[len(part) + 1 if part else 0 for part in parts]])
                     hashes += [xxhash.xxh64_intdigest(plain[a:b - 1])
                                for a, b in zip(places[begins].tolist(), places[ends].tolist())]
                     rows.append(np.full(len(ends), row))
