@@ -2,8 +2,9 @@
 
 A prefix-filtered containment join.  Every window of an item must occur
 whole, so one of its words is enough as join prefix: the rarest one, by
-counts over all documents.  Only where a document has such a word are the
-length and position bounds tested and the window compared word by word.
+counts over all documents.  Only where a document has such a word, and room for
+the window around it, is the window looked up by its hash and compared word by
+word.  The time for a text grows with its length, however often words recur.
 
 Items are joined in blocks of a bounded number of text bytes, so a
 benchmark of any size is searched with bounded memory per task.
@@ -11,11 +12,14 @@ benchmark of any size is searched with bounded memory per task.
 
 from __future__ import annotations
 
+from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,45 +58,68 @@ def word_counts(docs: DataFrame, text: str, wanted: set[bytes]) -> dict[bytes, i
     return {bytes(r["word"]): r["n"] for r in counted.groupBy("word").agg(F.sum("n").alias("n")).collect()}
 
 
+def _hash(words: list[bytes]) -> int:
+    return xxhash.xxh64_intdigest(b" ".join(words))
+
+
 class PassageIndex:
-    """Windows of benchmark items, reached through their rarest words."""
+    """Windows of benchmark items, reached through their rarest words.
+
+    ``around`` tells for each such word how many words a window has before it
+    and in all.  ``hashes`` holds the hashes of all windows in order, ``item``
+    and ``start`` where they stand; a window that recurs in its item is held once.
+    """
 
     def __init__(self, items: list[tuple[str | None, list[bytes]]], counts: dict[bytes, int],
                  window: int) -> None:
-        self.items = items
-        self.window = window
-        places: dict[bytes, set[tuple[int, int]]] = defaultdict(set)
-        for k, (_, words) in enumerate(items):
+        shared: dict[bytes, bytes] = {}
+        self.items = [(one, [shared.setdefault(w, w) for w in words]) for one, words in items]
+        around: dict[bytes, set[tuple[int, int]]] = defaultdict(set)
+        hashes, places = array("Q"), (array("I"), array("I"))
+        for k, (_, words) in enumerate(self.items):
             size = min(window, len(words))
+            ranks = [(counts.get(w, 0), w) for w in words]
+            own: dict[int, int] = {}
             for start in range(len(words) - size + 1 if words else 0):
-                at = min(range(start, start + size), key=lambda i: (counts.get(words[i], 0), words[i], i))
-                places[words[at]].add((k, at))
-        self.places = {word: sorted(found) for word, found in places.items()}
+                known = _hash(words[start:start + size])
+                first = own.setdefault(known, start)
+                if first < start and words[first:first + size] == words[start:start + size]:
+                    continue
+                part = ranks[start:start + size]
+                before = part.index(min(part))
+                around[words[start + before]].add((before, size))
+                hashes.append(known)
+                places[0].append(k)
+                places[1].append(start)
+        self.around = {word: sorted(found) for word, found in around.items()}
+        values = np.array(hashes, np.uint64)
+        order = np.argsort(values, kind="stable")
+        self.hashes = values[order]
+        self.item, self.start = (np.array(p, np.uint32)[order] for p in places)
 
     def search(self, words: list[bytes]) -> tuple[set[int], set[int]]:
         """Positions of ``words`` inside an occurring window, and the items that have one."""
-        places, total = self.places, len(words)
+        around, total = self.around, len(words)
+        spans = [(at - before, size) for at, word in enumerate(words) if word in around
+                 for before, size in around[word] if before <= at <= total - size + before]
         hit: set[int] = set()
         found: set[int] = set()
-        compared: dict[tuple[int, int], int] = {}
-        for at in [i for i, word in enumerate(words) if word in places]:
-            for k, own in places[words[at]]:
-                passage = self.items[k][1]
-                needed = min(self.window, len(passage))
-                if min(at, own) + min(total - at, len(passage) - own) < needed:
-                    continue  # too near an end of the document for any window
-                if compared.get((k, at - own), -1) >= at:
-                    continue  # already inside a compared run on this alignment
-                left = right = 0
-                while left < min(at, own) and words[at - left - 1] == passage[own - left - 1]:
-                    left += 1
-                while (right + 1 < min(total - at, len(passage) - own)
-                       and words[at + right + 1] == passage[own + right + 1]):
-                    right += 1
-                compared[k, at - own] = at + right
-                if left + right + 1 >= needed:
-                    hit.update(range(at - left, at + right + 1))
-                    found.add(k)
+        if not spans:
+            return hit, found
+        wanted = np.array([_hash(words[start:start + size]) for start, size in spans], np.uint64)
+        first, last = (np.searchsorted(self.hashes, wanted, side) for side in ("left", "right"))
+        seen: dict[int, list[bytes]] = {}
+        for i in np.flatnonzero(first < last).tolist():
+            start, size = spans[i]
+            passage = words[start:start + size]
+            if seen.get(int(first[i])) != passage:
+                same = [k for k, at in zip(self.item[first[i]:last[i]].tolist(), self.start[first[i]:last[i]].tolist())
+                        if self.items[k][1][at:at + size] == passage]
+                if not same:
+                    continue
+                found.update(same)
+                seen[int(first[i])] = passage
+            hit.update(range(start, start + size))
         return hit, found
 
 

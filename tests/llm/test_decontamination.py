@@ -2,7 +2,7 @@ import hashlib
 import random
 import re
 
-from cinder.llm.decontamination import contamination, remove_contaminated
+from cinder.llm.decontamination import PassageIndex, contamination, remove_contaminated
 from cinder.llm.queries import benchmark_contamination
 from tests.conftest import data_dir
 
@@ -52,6 +52,23 @@ def test_finds_the_same_words_as_brute_force(spark):
     assert any(hit for _, hit, _ in expected.values())
 
 
+def test_repetitive_texts_take_time_in_proportion_to_their_length():
+    looked_up = 0
+
+    class Words(list):
+        """Counts the words that are taken out for a comparison."""
+
+        def __getitem__(self, at):
+            nonlocal looked_up
+            looked_up += at.stop - at.start if isinstance(at, slice) else 1
+            return super().__getitem__(at)
+
+    index = PassageIndex([("song", [b"la"] * 2_000), ("other", [b"la"] * 12)], {b"la": 1}, 10)
+    hit, found = index.search(Words([b"la"] * 20_000))
+    assert len(hit) == 20_000 and found == {0, 1}
+    assert looked_up <= 20 * 20_000
+
+
 def test_blocks_of_items_add_up(spark, monkeypatch):
     rng = random.Random(5)
     items = [(k, prose(rng, 2)) for k in range(12)]
