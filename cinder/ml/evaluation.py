@@ -7,9 +7,11 @@ they run where the rows are; only the resulting numbers reach the driver.
 from __future__ import annotations
 
 import math
-from typing import Sequence
+from typing import Iterable, Iterator, Sequence
 
-from pyspark.ml.evaluation import (BinaryClassificationEvaluator,
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.evaluation import (BinaryClassificationEvaluator, Evaluator,
                                    MulticlassClassificationEvaluator, RegressionEvaluator)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -21,10 +23,40 @@ def positive_score(col: str = "probability") -> Column:
     return vector_to_array(F.col(col))[1]
 
 
+def _stretch_area(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum up one stretch of rising scores: its lowest score, its rows of
+    either label and its pairs that are in the right order, ties as halves."""
+    low, no, yes, pairs = None, 0.0, 0.0, 0.0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        low = batch["score"][0].as_py() if low is None else low
+        here_no, here_yes = (batch[c].to_numpy().astype("float64") for c in ("no", "yes"))
+        pairs += float(here_yes @ (no + np.cumsum(here_no) - here_no / 2))
+        no, yes = no + float(here_no.sum()), yes + float(here_yes.sum())
+    if low is not None:
+        yield pa.RecordBatch.from_pydict({"low": [low], "no": [no], "yes": [yes], "pairs": [pairs]})
+
+
 def auc_roc(scored: DataFrame, label: str = "label", score: str = "rawPrediction") -> float:
-    """Exact area under the ROC curve (no score binning)."""
-    return BinaryClassificationEvaluator(labelCol=label, rawPredictionCol=score,
-                                         metricName="areaUnderROC", numBins=0).evaluate(scored)
+    """Exact area under the ROC curve (no score binning): the share of pairs
+    of rows with different labels that the score puts in the right order.
+
+    Equal scores are counted together; tasks then sum up stretches of the
+    ordered scores, and only those sums reach the driver.
+    """
+    counts = (scored.select(positive_score(score).alias("score"), (F.col(label) > 0.5).alias("yes"))
+              .groupBy("score").agg(F.count_if(~F.col("yes")).alias("no"), F.count_if("yes").alias("yes")))
+    stretches = (counts.repartitionByRange("score").sortWithinPartitions("score")
+                 .mapInArrow(_stretch_area, "low double, no double, yes double, pairs double"))
+    no = yes = pairs = 0.0
+    for r in sorted(stretches.collect(), key=lambda r: (math.isnan(r["low"]), r["low"])):
+        pairs += r["pairs"] + no * r["yes"]
+        no, yes = no + r["no"], yes + r["yes"]
+    if no and yes:
+        return pairs / (no * yes)
+    # With one label the curve runs along an edge, and with no rows along the diagonal.
+    return 1.0 if yes else 0.0 if no else 0.5
 
 
 def auc_pr(scored: DataFrame, label: str = "label", score: str = "rawPrediction") -> float:
@@ -33,8 +65,19 @@ def auc_pr(scored: DataFrame, label: str = "label", score: str = "rawPrediction"
                                          metricName="areaUnderPR", numBins=0).evaluate(scored)
 
 
-def roc_evaluator(label: str = "label") -> BinaryClassificationEvaluator:
-    return BinaryClassificationEvaluator(labelCol=label, metricName="areaUnderROC", numBins=0)
+class RocArea(Evaluator):
+    """``auc_roc`` of raw predictions, for tuning."""
+
+    def __init__(self, label: str = "label"):
+        super().__init__()
+        self.label = label
+
+    def _evaluate(self, dataset: DataFrame) -> float:
+        return auc_roc(dataset, self.label)
+
+
+def roc_evaluator(label: str = "label") -> RocArea:
+    return RocArea(label)
 
 
 def rmse_evaluator(label: str = "label") -> RegressionEvaluator:
