@@ -1,4 +1,4 @@
-"""The exact ROC area that models are chosen by."""
+"""Cross-validation and the exact ROC area it chooses by."""
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -6,6 +6,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from cinder.ml import evaluation as ev
+from cinder.ml import models
 
 
 @pytest.fixture(scope="module")
@@ -30,3 +31,17 @@ def test_roc_area_equals_the_curve(rows):
     for part in ("label = 1", "label = 0", "label = 2"):
         scored = _scored(data.where(part), first)
         assert ev.auc_roc(scored) == {"label = 1": 1.0, "label = 0": 0.0, "label = 2": 0.5}[part]
+
+
+@pytest.mark.parametrize("build, evaluator", [
+    (models.boosted_classifier, ev.roc_evaluator), (models.boosted_regressor, ev.rmse_evaluator)])
+def test_first_rounds_equal_a_shorter_fit(rows, build, evaluator):
+    longer, shorter = build(6, 2).fit(rows), build(2, 2).fit(rows)
+    assert evaluator().evaluate(models.first_rounds(longer, rows, 2)) == pytest.approx(
+        evaluator().evaluate(shorter.transform(rows)), abs=1e-12)
+
+
+def test_too_few_rows_for_the_folds(rows):
+    lr = models.logistic()
+    with pytest.raises(ValueError, match="folds"):
+        models.cross_validate(lr, models.grid(lr, regParam=(0.1,)), rows.limit(1), folds=2)
