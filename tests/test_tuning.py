@@ -41,6 +41,17 @@ def test_first_rounds_equal_a_shorter_fit(rows, build, evaluator):
         evaluator().evaluate(shorter.transform(rows)), abs=1e-12)
 
 
+def test_boosting_fits_each_depth_once_a_fold(rows, monkeypatch):
+    booster, fitted = models.boosted_regressor(), []
+    fit = type(booster).fit
+    monkeypatch.setattr(type(booster), "fit", lambda self, df, params=None: fitted.append(params) or fit(self, df, params))
+    points = models.grid(booster, maxDepth=(1, 2), maxIter=(1, 3))
+    model, metrics, best = models.cross_validate(booster, points, rows, evaluator=ev.rmse_evaluator(), folds=2)
+    assert len(fitted) == 2 * 2 + 1
+    assert metrics[best] == min(metrics) and len(set(metrics)) == 4
+    assert model.bestModel.getNumTrees == points[best][booster.maxIter]
+
+
 def test_too_few_rows_for_the_folds(rows):
     lr = models.logistic()
     with pytest.raises(ValueError, match="folds"):
