@@ -52,6 +52,17 @@ def test_boosting_fits_each_depth_once_a_fold(rows, monkeypatch):
     assert model.bestModel.getNumTrees == points[best][booster.maxIter]
 
 
+def test_boosting_deals_rows_to_few_tasks(rows, monkeypatch):
+    booster, tasks = models.boosted_regressor(2, 1), []
+    fit = type(booster).fit
+    monkeypatch.setattr(models, "BOOSTED_TASK_ROWS", 250)
+    monkeypatch.setattr(type(booster), "fit", lambda self, df, params=None: tasks.append(df.rdd.getNumPartitions()) or fit(self, df, params))
+    found = [models.cross_validate(booster, models.grid(booster, maxDepth=(1, 2)), rows.repartition(n), evaluator=ev.rmse_evaluator(),
+                                   folds=2)[1] for n in (1, 20)]
+    assert set(tasks) == {3}
+    assert found[0] == pytest.approx(found[1], abs=1e-12)
+
+
 def test_too_few_rows_for_the_folds(rows):
     lr = models.logistic()
     with pytest.raises(ValueError, match="folds"):
