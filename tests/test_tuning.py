@@ -63,6 +63,17 @@ def test_boosting_deals_rows_to_few_tasks(rows, monkeypatch):
     assert found[0] == pytest.approx(found[1], abs=1e-12)
 
 
+def test_a_logistic_fit_that_settles_serves_higher_limits(rows, monkeypatch):
+    lr, fitted = models.logistic(), []
+    points = models.grid(lr, regParam=(0.01, 5.0), elasticNetParam=(1.0,), maxIter=(1, 3, 6))
+    fit = type(lr).fit
+    one_by_one = [models.cross_validate(lr, [p], rows, folds=2)[1][0] for p in points]
+    monkeypatch.setattr(type(lr), "fit", lambda self, df, params=None: fitted.append(params) or fit(self, df, params))
+    assert models.cross_validate(lr, points, rows, folds=2)[1] == one_by_one
+    # The heavy penalty leaves no weights, so one fit a fold serves its three limits.
+    assert len(fitted) == 2 * (3 + 1) + 1
+
+
 def test_too_few_rows_for_the_folds(rows):
     lr = models.logistic()
     with pytest.raises(ValueError, match="folds"):
