@@ -17,14 +17,13 @@ little-endian.  A line break ends the file.
 
 from __future__ import annotations
 
-import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -38,48 +37,96 @@ HEAD = struct.Struct(">8s5Q")
 BLOCK = 512
 # Tokens of a file; a longer text has a file of its own.
 FILE_TOKENS = 16_000_000
-# Pieces whose ids a worker remembers.
-CACHED_PIECES = 500_000
+# Pieces whose ids a worker remembers, and bytes that they and their ids may take.
+CACHED_PIECES = 1_000_000
+CACHED_BYTES = 64 << 20
+# New pieces that are encoded together.
+JOINT_PIECES = 10_000
 # Bytes of ids in an outgoing Arrow batch.
 BATCH_BYTES = 16 << 20
 # Texts that are parted into pieces at a time.
-TEXTS = 256
+TEXTS = 1_024
 
-# A single blank between two other characters always starts a new token in
-# byte-level vocabularies, so the pieces between such blanks can be encoded alone.
-PIECE_START = re.compile(r" (?<=\S )(?=\S)")
+
+def _endings(belongs: Callable[[str], bool], stop: int) -> np.ndarray:
+    """Whether two bytes of a text end in such a character below ``stop``."""
+    found = np.zeros((256, 256), bool)
+    for character in filter(belongs, map(chr, range(stop))):
+        *before, last = character.encode()
+        found[before[-1:] or slice(None), last] = True
+    return found
+
+
+BLANK_END = _endings(str.isspace, 0x3001)
+LETTER_END = _endings(str.isalpha, 0x800)
+
+
+def _from_offsets(offsets: np.ndarray, data: bytes | np.ndarray, kind: pa.DataType) -> pa.Array:
+    """Strings or binaries that lie one after another in ``data``."""
+    buffers = [None, pa.py_buffer(offsets.astype("<i8")), pa.py_buffer(data)]
+    return pa.Array.from_buffers(kind, len(offsets) - 1, buffers)
 
 
 class PieceEncoder:
-    """Ids of whole texts, as little-endian 32-bit numbers; recurring pieces are encoded once."""
+    """Ids of whole texts, as little-endian 32-bit numbers; recurring pieces are encoded once.
+
+    In byte-level vocabularies a space after any other character than a blank
+    always starts a new token, and so does a stop after a letter.  Texts are
+    parted there and each piece is encoded alone.
+    """
 
     def __init__(self, vocabulary: str) -> None:
-        self.tokenizer, self.known = Tokenizer.from_str(vocabulary), {}
+        self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.known, self.found = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
         size = self.tokenizer.get_vocab_size()
         self.blank_first = np.array([(self.tokenizer.id_to_token(i) or "").startswith("\u0120") for i in range(size)])
+        added = "".join(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
+        self.stops = np.isin(np.arange(256), [ord(c) for c in ".,;:!?\n" if c not in added])
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def _learn(self, pieces: set[str]) -> None:
-        new = pieces.difference(self.known)
-        if len(self.known) + len(new) > CACHED_PIECES:
-            self.known = {p: self.known[p] for p in pieces - new}
-        # Together, such pieces make a text in which only their first tokens start with a blank.
-        plain = [p for p in new if " " not in p and not p[-1].isspace()]
-        if plain:
-            ids = self._encode(" " + " ".join(plain))
-            starts = np.flatnonzero(self.blank_first[ids]) * 4
-            together, ends = ids.tobytes(), [*starts[1:].tolist(), len(ids) * 4]
-            self.known.update((p, together[a:b]) for p, a, b in zip(plain, starts.tolist(), ends, strict=True))
-        self.known.update((p, self._encode(" " + p).tobytes()) for p in new.difference(plain))
-
-    def ids(self, texts: list[str]) -> list[bytes]:
-        parted = [PIECE_START.split(t) for t in texts]
-        firsts = [p.pop(0) for p in parted]
-        self._learn(set(chain.from_iterable(parted)))
-        return [self._encode(first).tobytes() + b"".join(map(self.known.__getitem__, later))
-                for first, later in zip(firsts, parted)]
+    def _encode_joined(self, pieces: list[str]) -> pa.Array:
+        """Ids of pieces whose only space comes first: no other token of their joined text starts with one."""
+        ids = self._encode("".join(pieces))
+        starts = np.flatnonzero(self.blank_first[ids])
+        if len(starts) != len(pieces):
+            raise ValueError("the vocabulary joins words across spaces")
+        return _from_offsets(np.append(starts, len(ids)) * 4, ids, pa.large_binary())
+
+    def _learn(self, pieces: pa.Array) -> None:
+        places = pc.index_in(pieces, self.known)
+        new = pieces.filter(places.is_null())
+        if len(self.known) + len(new) > CACHED_PIECES or self.known.nbytes + self.found.nbytes > CACHED_BYTES:
+            met = places.drop_null()
+            self.known, self.found = self.known.take(met), self.found.take(met)
+        joined, alone = [], []
+        for p in new.to_numpy(zero_copy_only=False):
+            (joined if p[0] == " " and p.count(" ") == 1 and not p[-1].isspace() else alone).append(p)
+        found = [self._encode_joined(joined[at:at + JOINT_PIECES]) for at in range(0, len(joined), JOINT_PIECES)]
+        found.append(pa.array([self._encode(p).tobytes() for p in alone], pa.large_binary()))
+        self.known = pa.concat_arrays([self.known, pa.array(joined + alone, pa.large_string())])
+        self.found = pa.concat_arrays([self.found, *found])
+
+    def ids(self, texts: list[str] | pa.Array) -> list[bytes]:
+        texts = pa.array(texts, pa.large_string()) if isinstance(texts, list) else texts.cast(pa.large_string())
+        _, ends, data = texts.buffers()
+        ends = np.frombuffer(ends, "<i8")[texts.offset:texts.offset + len(texts) + 1]
+        data = np.frombuffer(data or b"", "u1")[ends[0]:ends[-1]]
+        ends = ends - ends[0]
+        spaces, stops = np.flatnonzero(data == 0x20), np.flatnonzero(self.stops[data])
+        starts = np.zeros(len(data) + 1, bool)
+        starts[spaces[~BLANK_END[data[spaces - 2], data[spaces - 1]]]] = True
+        starts[stops[LETTER_END[data[stops - 2], data[stops - 1]]]] = True
+        starts[ends] = True
+        starts = np.flatnonzero(starts)
+        pieces = _from_offsets(starts, data, pa.large_string()).dictionary_encode()
+        self._learn(pieces.dictionary)
+        found = self.found.take(pc.index_in(pieces.dictionary, self.known)).take(pieces.indices)
+        _, places, content = found.buffers()
+        cuts = np.frombuffer(places, "<i8")[np.searchsorted(starts, ends)].tolist()
+        content = memoryview(content or b"")
+        return [bytes(content[a:b]) for a, b in zip(cuts, cuts[1:])]
 
 
 @lru_cache(maxsize=1)
@@ -186,7 +233,7 @@ def write_token_files(docs: DataFrame, vocabulary: str, folder: str, end_id: int
 
         parts = (batch.slice(at, TEXTS) for batch in batches for at in range(0, len(batch), TEXTS))
         for part in parts:
-            for one, found in zip(part.column(0).to_pylist(), encoder.ids(part.column(1).to_pylist())):
+            for one, found in zip(part.column(0).to_pylist(), encoder.ids(part.column(1))):
                 found += end
                 if pieces and size + len(found) // 4 > file_tokens:
                     yield packed()

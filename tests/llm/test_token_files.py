@@ -39,6 +39,18 @@ def test_pieces_give_the_tokens_of_the_whole_text(monkeypatch):
             assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_a_known_word_is_not_encoded_again_beside_a_stop(monkeypatch):
+    rng, tokenizer, encoder = random.Random(44), Tokenizer.from_str(VOCABULARY), PieceEncoder(VOCABULARY)
+    words, stops = ["So", "été", "don't", "x2", "漢", "Ωmega"], [*".,;:!?\n", "...", "\n\n", "?!", ". ", ""]
+    texts = [" ".join(rng.choice(words) + rng.choice(stops) for _ in range(9)) for _ in range(300)]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.ids(texts)] == [
+        tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    encoder.ids(["One. Two, three! two"])
+    encoded = []
+    monkeypatch.setattr(encoder, "_encode", lambda text: encoded.append(text))
+    assert len(encoder.ids(["One, two. Two three, two!"])[0]) > 0 and not encoded
+
+
 def expected(rows):
     """``doc_id, start, ids`` in order, encoded text by text."""
     tokenizer, at, found = Tokenizer.from_str(VOCABULARY), 0, []
