@@ -68,6 +68,7 @@ def train_income_model(spark: SparkSession, df: DataFrame, run: str, folds: int
         [(i, float(w)) for i, w in enumerate(best.coefficients.toArray())],
         "slot int, weight double")
     layout.join(weights, "slot").write.parquet(f"{run}/coefficients")
+    te = te.select("label", "features").persist()
     metrics = {
         "auc_test": ev.auc_roc(best.transform(te)),
         "auc_train": ev.auc_roc(best.transform(tr)),
@@ -75,6 +76,7 @@ def train_income_model(spark: SparkSession, df: DataFrame, run: str, folds: int
         "best_reg": best.getRegParam(), "best_mix": best.getElasticNetParam(),
     }
     tr.unpersist()
+    te.unpersist()
     return metrics, f"{run}/model"
 
 

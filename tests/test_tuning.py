@@ -1,5 +1,7 @@
 """Cross-validation and the exact ROC area it chooses by."""
 
+import threading
+
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -63,6 +65,36 @@ def test_boosting_deals_rows_to_few_tasks(rows, monkeypatch):
     assert found[0] == pytest.approx(found[1], abs=1e-12)
 
 
+def test_logistic_fits_take_even_tasks(spark, rows, monkeypatch):
+    lr, sizes = models.logistic(), []
+    # Half of the rows are copies of one row, and all lie in one part.
+    copies = rows.limit(1).crossJoin(spark.range(600)).select("label", "features")
+    fit = type(lr).fit
+    monkeypatch.setattr(models, "TASK_ROWS", 300, raising=False)
+    monkeypatch.setattr(type(lr), "fit", lambda self, df, params=None: sizes.append(
+        [r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect()]) or fit(self, df, params))
+    models.cross_validate(lr, models.grid(lr, regParam=(0.1,)), rows.union(copies).coalesce(1), folds=2)
+    assert sizes[-1] == pytest.approx([300] * 4, abs=5)
+
+
+def test_parallel_fits_keep_their_own_thread_properties(spark, rows, monkeypatch):
+    lr, kept, both = models.logistic(), [], threading.Barrier(2, timeout=60)
+    fit, sc = type(lr).fit, spark.sparkContext
+
+    def marked(self, df, params=None):
+        if threading.current_thread() is not threading.main_thread():
+            name = threading.current_thread().name
+            both.wait()
+            sc.setLocalProperty("cinder.test", name)
+            both.wait()
+            kept.append(sc.getLocalProperty("cinder.test") == name)
+        return fit(self, df, params)
+
+    monkeypatch.setattr(type(lr), "fit", marked)
+    models.cross_validate(lr, models.grid(lr, regParam=(0.1,)), rows, folds=2)
+    assert kept == [True, True]
+
+
 def test_a_logistic_fit_that_settles_serves_higher_limits(rows, monkeypatch):
     lr, fitted = models.logistic(), []
     points = models.grid(lr, regParam=(0.01, 5.0), elasticNetParam=(1.0,), maxIter=(1, 3, 6))
